@@ -59,3 +59,74 @@ def refresh_jobs_report(spark: SparkSession, root: str, flat_table: str = "jobs_
                     recent_table: J.recent_job_runs(jobs, runs, k).withColumn("rank", F.col("rank").cast("int"))},
                    out_root)
     return spark.table(flat_table)
+
+
+# Plain-SQL statements of the same results over the raw tables (DuckDB dialect) --------------
+
+JOBS_FLAT_SQL = """
+SELECT job_id,
+  coalesce(nullif(settings.name, ''), 'Unnamed Job') AS job_name,
+  epoch_ms(nullif(created_time, 0)) AS created_time,
+  creator_user_name,
+  settings.run_as.user_name AS run_as_user_name,
+  settings.max_concurrent_runs AS max_concurrent_runs,
+  settings.timeout_seconds AS timeout_seconds,
+  settings.schedule.quartz_cron_expression AS schedule,
+  settings.email_notifications IS NOT NULL AS email_notifications,
+  settings.webhook_notifications IS NOT NULL AS webhook_notifications,
+  coalesce(settings.continuous.enabled, false) AS continuous,
+  CASE WHEN cardinality(settings.tags) > 0
+       THEN to_json(map_from_entries(list_sort(map_entries(settings.tags))))::VARCHAR END AS tags
+FROM jobs
+"""
+
+JOB_STATS_SQL = f"""
+WITH f AS ({JOBS_FLAT_SQL})
+SELECT count(*) AS total_jobs, count_if(schedule IS NOT NULL) AS scheduled_jobs,
+       count_if(continuous) AS continuous_jobs, count_if(email_notifications) AS email_jobs,
+       count_if(webhook_notifications) AS webhook_jobs
+FROM f
+"""
+
+JOB_RUN_DURATIONS_SQL = """
+SELECT job_id, run_id, run_name, state.life_cycle_state AS life_cycle_state,
+       state.result_state AS result_state,
+       epoch_ms(nullif(start_time, 0)) AS start_time, epoch_ms(nullif(end_time, 0)) AS end_time,
+       CASE WHEN start_time IS NOT NULL AND start_time <> 0 AND end_time IS NOT NULL AND end_time <> 0
+            THEN (end_time - start_time) / 1000.0 END AS duration_seconds
+FROM (SELECT DISTINCT * FROM job_runs)
+"""
+
+RECENT_JOB_RUNS_SQL = f"""
+WITH f AS ({JOBS_FLAT_SQL}),
+ r AS (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY start_time DESC NULLS LAST, run_id DESC) AS rk
+       FROM (SELECT DISTINCT * FROM job_runs))
+SELECT f.job_id, f.job_name, coalesce(f.schedule, 'Manual') AS schedule, r.run_id, CAST(r.rk AS INTEGER) AS rank,
+       CASE WHEN r.run_id IS NOT NULL AND r.state IS NULL THEN 'UNKNOWN' ELSE r.state.life_cycle_state END
+         AS life_cycle_state,
+       CASE WHEN r.run_id IS NOT NULL AND r.state IS NULL THEN 'UNKNOWN' ELSE r.state.result_state END
+         AS result_state,
+       epoch_ms(nullif(r.start_time, 0)) AS start_time, epoch_ms(nullif(r.end_time, 0)) AS end_time
+FROM f LEFT JOIN r ON r.job_id = f.job_id AND r.rk <= 5
+"""
+
+JOB_HEALTH_SQL = f"""
+WITH f AS ({JOBS_FLAT_SQL}),
+ r AS (SELECT job_id, state.result_state AS rs, start_time FROM (SELECT DISTINCT * FROM job_runs)),
+ a AS (SELECT job_id, count(*) AS total_runs, count(rs) AS finished_runs,
+              count_if(rs = 'SUCCESS') AS succeeded_runs, count_if(rs IN ('FAILED', 'TIMEDOUT')) AS failed_runs,
+              max(start_time) FILTER (WHERE rs IN ('FAILED', 'TIMEDOUT') AND start_time <> 0) AS lf
+       FROM r GROUP BY job_id)
+SELECT f.job_id, f.job_name, coalesce(a.total_runs, 0) AS total_runs, coalesce(a.finished_runs, 0) AS finished_runs,
+       coalesce(a.succeeded_runs, 0) AS succeeded_runs, coalesce(a.failed_runs, 0) AS failed_runs,
+       a.succeeded_runs / nullif(a.finished_runs, 0) AS success_rate, epoch_ms(a.lf) AS last_failure
+FROM f LEFT JOIN a USING (job_id)
+"""
+
+ORPHAN_JOB_RUNS_SQL = """
+SELECT job_id, count(*) AS run_count,
+       epoch_ms(min(nullif(start_time, 0))) AS first_start, epoch_ms(max(nullif(start_time, 0))) AS last_start
+FROM (SELECT DISTINCT * FROM job_runs)
+WHERE job_id NOT IN (SELECT job_id FROM jobs)
+GROUP BY job_id
+"""

@@ -92,3 +92,79 @@ def refresh_models_table(spark: SparkSession, root: str, table: str = "models_wi
     publish_table(spread(wide, M.STANDARD_COLUMNS,
                          [("metrics", dataset_cols + general_cols), ("params", param_cols)]), table, out_root)
     return wide
+
+
+# Plain-SQL statements of the same results over the raw tables (DuckDB dialect) --------------
+
+MODEL_INFO_SQL = """
+SELECT model_id, name AS model_name, 'mlflow' AS catalog_name, 'logged_models' AS schema_name,
+       epoch_ms(nullif(creation_timestamp, 0)) AS creation_timestamp,
+       epoch_ms(nullif(last_updated_timestamp, 0)) AS last_updated_timestamp,
+       user_id, coalesce(description, '') AS description
+FROM logged_models
+"""
+
+MODEL_METRIC_ENTRIES_SQL = """
+SELECT model_id, CAST(i - 1 AS INTEGER) AS position, struct_extract(m, 'dataset_name') AS dataset_name,
+       struct_extract(m, 'key') AS key, struct_extract(m, 'value') AS value, struct_extract(m, 'step') AS step
+FROM (SELECT model_id, unnest(metrics) AS m, generate_subscripts(metrics, 1) AS i FROM logged_models)
+"""
+
+OBSERVED_MODEL_KEYS_SQL = """
+SELECT DISTINCT 'metric' AS kind, nullif(struct_extract(m, 'dataset_name'), '') AS dataset_name,
+       struct_extract(m, 'key') AS key
+FROM (SELECT unnest(metrics) AS m FROM logged_models) WHERE struct_extract(m, 'key') IS NOT NULL
+UNION
+SELECT DISTINCT 'param', NULL, struct_extract(p, 'key')
+FROM (SELECT unnest(params) AS p FROM logged_models) WHERE struct_extract(p, 'key') IS NOT NULL
+"""
+
+_LAST_METRIC_VALUES = """
+SELECT model_id, experiment_id, ds AS dataset_name, k AS key,
+       CASE WHEN ds IS NULL THEN k ELSE ds || '_' || k END AS name, arg_max_null(v, i) AS value
+FROM (SELECT model_id, experiment_id, i, nullif(struct_extract(m, 'dataset_name'), '') AS ds,
+             struct_extract(m, 'key') AS k, struct_extract(m, 'value') AS v
+      FROM (SELECT model_id, experiment_id, unnest(metrics) AS m, generate_subscripts(metrics, 1) AS i
+            FROM logged_models)
+      WHERE struct_extract(m, 'key') IS NOT NULL)
+GROUP BY model_id, experiment_id, ds, k
+"""
+
+PIVOT_MODEL_METRICS_SQL = f"""
+WITH l AS ({_LAST_METRIC_VALUES})
+SELECT m.model_id,
+       coalesce(map_from_entries(list(struct_pack(k := l.name, v := l.value)) FILTER (WHERE l.name IS NOT NULL)),
+                MAP {{}}::MAP(VARCHAR, DOUBLE)) AS metrics
+FROM logged_models m LEFT JOIN l USING (model_id) GROUP BY m.model_id
+"""
+
+PIVOT_MODEL_PARAMS_SQL = """
+WITH e AS (SELECT model_id, struct_extract(p, 'key') AS k, struct_extract(p, 'value') AS v, i
+           FROM (SELECT model_id, unnest(params) AS p, generate_subscripts(params, 1) AS i FROM logged_models)
+           WHERE struct_extract(p, 'key') IS NOT NULL),
+ l AS (SELECT model_id, 'param_' || k AS name, arg_max_null(v, i) AS value FROM e GROUP BY model_id, k)
+SELECT m.model_id,
+       coalesce(map_from_entries(list(struct_pack(k := l.name, v := l.value)) FILTER (WHERE l.name IS NOT NULL)),
+                MAP {}::MAP(VARCHAR, VARCHAR)) AS params
+FROM logged_models m LEFT JOIN l USING (model_id) GROUP BY m.model_id
+"""
+
+DATASET_METRICS_SUMMARY_SQL = f"""
+WITH n AS (SELECT DISTINCT CASE WHEN dataset_name IS NULL THEN key ELSE dataset_name || '_' || key END AS full_name
+           FROM ({OBSERVED_MODEL_KEYS_SQL}) WHERE kind = 'metric'),
+ c AS (SELECT full_name, instr(full_name, '_') > 0
+              AND lower(split_part(full_name, '_', 1)) IN ('train', 'validation', 'val', 'test', 'eval', 'evaluation')
+              AS known FROM n)
+SELECT full_name,
+       CASE WHEN known THEN split_part(full_name, '_', 1) ELSE 'general' END AS dataset,
+       CASE WHEN known THEN substr(full_name, instr(full_name, '_') + 1) ELSE full_name END AS metric_name
+FROM c
+"""
+
+BEST_MODEL_PER_DATASET_METRIC_SQL = f"""
+WITH l AS ({_LAST_METRIC_VALUES}),
+ r AS (SELECT *, row_number() OVER (PARTITION BY experiment_id, dataset_name, key
+                                    ORDER BY value DESC, model_id) AS rn
+       FROM l WHERE value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value))
+SELECT experiment_id, dataset_name, key, model_id, value FROM r WHERE rn = 1
+"""

@@ -136,3 +136,79 @@ def spine_from_definition(spark: SparkSession, root: str, definition: str, view:
     use_utc(spark)
     register_views(spark, root, "training_labels")
     return spine(spark, definition, view=view)
+
+
+# Plain-SQL statements of the same results over the raw tables (DuckDB dialect) --------------
+
+REGISTRY_LISTING_SQL = """
+SELECT id, project_id, name, sql_definition,
+       CAST(row_number() OVER (ORDER BY name, id) AS INTEGER) AS position
+FROM eol_definitions
+"""
+
+NEWEST_PER_KEY_SQL = """
+SELECT max(id) AS id, name, description, catalog, schema, git_url, training_notebook
+FROM projects GROUP BY name, description, catalog, schema, git_url, training_notebook
+"""
+
+_CLEAN = ("list_filter(list_transform(coalesce(features, []::VARCHAR[]), lambda x: "
+          "regexp_replace(x, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), "
+          "lambda x: x IS NOT NULL AND x <> '')")
+
+CLEAN_LOOKUP_FEATURES_SQL = f"""
+SELECT id, {_CLEAN} AS features_clean FROM feature_lookups
+"""
+
+LOOKUP_ADD_TABLE_SQL = """
+SELECT id, CASE WHEN list_contains(coalesce(features, []::VARCHAR[]), 'ml.recsys.customer_features')
+                THEN coalesce(features, []::VARCHAR[])
+                ELSE list_append(coalesce(features, []::VARCHAR[]), 'ml.recsys.customer_features') END
+       AS features_new
+FROM feature_lookups
+"""
+
+LOOKUP_REMOVE_AT_SQL = """
+SELECT id, list_filter(coalesce(features, []::VARCHAR[]), lambda x, i: i <> 1) AS features_new
+FROM feature_lookups
+"""
+
+LOOKUP_LINEAGE_SQL = f"""
+WITH c AS (SELECT *, {_CLEAN} AS t FROM feature_lookups),
+ e AS (SELECT id, name, project_id, eol_id,
+              unnest(CASE WHEN len(t) = 0 THEN [NULL] ELSE t END) AS table_name,
+              unnest(CASE WHEN len(t) = 0 THEN [NULL] ELSE range(len(t)) END) AS position
+       FROM c)
+SELECT e.id AS lookup_id, e.name AS lookup_name, e.project_id, p.name AS project_name, e.eol_id,
+       d.name AS eol_name, d.id IS NOT NULL AS spine_resolved, CAST(e.position AS INTEGER) AS position,
+       e.table_name, string_split(e.table_name, '.')[1] AS catalog_name,
+       string_split(e.table_name, '.')[2] AS schema_name, string_split(e.table_name, '.')[3] AS table_short
+FROM e LEFT JOIN projects p ON p.id = e.project_id LEFT JOIN eol_definitions d ON d.id = e.eol_id
+"""
+
+_BLANK = "regexp_replace({c}, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') = ''"
+
+VALIDATE_REGISTRY_SQL = f"""
+SELECT 'projects' AS table_name, id,
+  CASE WHEN id IS NULL OR name IS NULL OR description IS NULL OR catalog IS NULL OR schema IS NULL
+            OR git_url IS NULL OR training_notebook IS NULL THEN 'missing'
+       WHEN {_BLANK.format(c='name')} THEN 'empty' END AS reason
+FROM projects
+UNION ALL
+SELECT 'eol_definitions', id,
+  CASE WHEN id IS NULL OR project_id IS NULL OR name IS NULL OR sql_definition IS NULL THEN 'missing'
+       WHEN {_BLANK.format(c='name')} OR {_BLANK.format(c='sql_definition')} THEN 'empty'
+       WHEN project_id NOT IN (SELECT id FROM projects WHERE id IS NOT NULL) THEN 'unknown_project' END
+FROM eol_definitions
+UNION ALL
+SELECT 'feature_lookups', id,
+  CASE WHEN id IS NULL OR project_id IS NULL OR name IS NULL THEN 'missing'
+       WHEN {_BLANK.format(c='name')} THEN 'empty'
+       WHEN project_id NOT IN (SELECT id FROM projects WHERE id IS NOT NULL) THEN 'unknown_project'
+       WHEN eol_id IS NOT NULL AND eol_id NOT IN (SELECT id FROM eol_definitions WHERE id IS NOT NULL)
+            THEN 'unknown_spine' END
+FROM feature_lookups
+"""
+
+VALIDATE_REGISTRY_REPORT_SQL = f"""
+SELECT table_name, id, reason IS NULL AS valid, reason FROM ({VALIDATE_REGISTRY_SQL})
+"""

@@ -215,3 +215,198 @@ def compact_metric_log(spark: SparkSession, root: str, table: str = "run_metrics
         "finished_at_ms bigint")
     append_rows(record, records_table)
     return spark.table(table)
+
+
+# Plain-SQL statements of the same results over the raw tables (DuckDB dialect) --------------
+
+RUN_STATE_SQL = """
+SELECT run_id,
+  arg_max(experiment_id, event_seq) FILTER (WHERE experiment_id IS NOT NULL) AS experiment_id,
+  arg_max(run_name, event_seq) FILTER (WHERE run_name IS NOT NULL) AS run_name,
+  arg_max(status, event_seq) FILTER (WHERE status IS NOT NULL AND status <> '') AS status,
+  arg_max(start_time, event_seq) FILTER (WHERE start_time IS NOT NULL) AS start_time,
+  arg_max(end_time, event_seq) FILTER (WHERE end_time IS NOT NULL
+                                        AND (end_time <> 0 OR event_type = 'create')) AS end_time,
+  arg_max(tags, event_seq) FILTER (WHERE tags IS NOT NULL) AS tags
+FROM run_events
+GROUP BY run_id
+HAVING bool_or(event_type = 'create')
+"""
+
+LATEST_METRICS_SQL = """
+SELECT run_id, key, value, step, "timestamp" FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY run_id, key
+    ORDER BY coalesce(step, 0) DESC, coalesce("timestamp", 0) DESC, value DESC,
+             (step IS NOT NULL) DESC, ("timestamp" IS NOT NULL) DESC) AS rn
+  FROM run_metrics) WHERE rn = 1
+"""
+
+CURRENT_PARAMS_SQL = """
+SELECT run_id, key, arg_max(value, seq) AS value, count(DISTINCT value) > 1 AS conflicting
+FROM run_params GROUP BY run_id, key
+"""
+
+RUN_INFO_SQL = f"""
+WITH s AS ({RUN_STATE_SQL})
+SELECT run_name, run_id, status, epoch_ms(start_time) AS start_time,
+       epoch_ms(nullif(end_time, 0)) AS end_time
+FROM s
+"""
+
+FORMAT_RUN_TIMES_SQL = f"""
+WITH s AS ({RUN_STATE_SQL})
+SELECT run_id,
+  coalesce(strftime(epoch_ms(nullif(start_time, 0)), '%Y-%m-%d %H:%M:%S'), 'N/A') AS start_text,
+  coalesce(strftime(epoch_ms(nullif(end_time, 0)), '%Y-%m-%d %H:%M:%S'), 'N/A') AS end_text
+FROM s
+"""
+
+PIVOT_RUN_METRICS_SQL = f"""
+WITH l AS ({LATEST_METRICS_SQL})
+SELECT run_id, map_from_entries(list(struct_pack(k := 'metric_' || key, v := value))) AS metrics
+FROM l GROUP BY run_id
+"""
+
+PIVOT_RUN_PARAMS_SQL = f"""
+WITH p AS ({CURRENT_PARAMS_SQL})
+SELECT run_id, map_from_entries(list(struct_pack(k := 'param_' || key, v := value))) AS params
+FROM p GROUP BY run_id
+"""
+
+RUNS_WIDE_SQL = f"""
+WITH s AS ({RUN_STATE_SQL}),
+     m AS ({PIVOT_RUN_METRICS_SQL}),
+     p AS ({PIVOT_RUN_PARAMS_SQL})
+SELECT s.run_id, s.experiment_id, s.run_name, s.status, epoch_ms(s.start_time) AS start_time,
+       epoch_ms(nullif(s.end_time, 0)) AS end_time,
+       coalesce(m.metrics, MAP {{}}::MAP(VARCHAR, DOUBLE)) AS metrics,
+       coalesce(p.params, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS params
+FROM s LEFT JOIN m USING (run_id) LEFT JOIN p USING (run_id)
+"""
+
+WIDE_COLUMN_FAMILIES_SQL = f"""
+WITH s AS ({RUN_STATE_SQL})
+SELECT DISTINCT 'metric_' || key AS column_name, 'metric' AS family, key AS source_key
+FROM run_metrics WHERE run_id IN (SELECT run_id FROM s)
+UNION ALL
+SELECT DISTINCT 'param_' || key, 'param', key
+FROM run_params WHERE run_id IN (SELECT run_id FROM s)
+"""
+
+METRICS_TIMELINE_SQL = f"""
+WITH s AS ({RUN_STATE_SQL}), l AS ({LATEST_METRICS_SQL})
+SELECT epoch_ms(s.start_time) AS start_time, l.key AS metric_name, l.value AS metric_value,
+       s.run_name, s.run_id
+FROM l JOIN s USING (run_id)
+WHERE l.value IS NOT NULL AND NOT isnan(l.value)
+"""
+
+EXPERIMENT_SUMMARY_SQL = f"""
+WITH s AS ({RUN_STATE_SQL})
+SELECT e.experiment_id, e.name AS experiment_name,
+  count(s.run_id) AS total_runs,
+  count_if(s.status = 'FINISHED') AS completed_runs,
+  count_if(s.status = 'FAILED') AS failed_runs,
+  count_if(s.status = 'RUNNING') AS running_runs,
+  epoch_ms(min(s.start_time)) AS first_start,
+  epoch_ms(max(s.start_time)) AS last_start
+FROM experiments e LEFT JOIN s ON s.experiment_id = e.experiment_id
+GROUP BY e.experiment_id, e.name
+"""
+
+BROWSE_RUNS_SQL = f"""
+WITH s AS ({RUN_STATE_SQL}), f AS (SELECT * FROM s WHERE status = 'FAILED')
+SELECT CAST(row_number() OVER (ORDER BY start_time DESC NULLS LAST, run_id) AS INTEGER) AS position,
+       run_id, run_name, status, epoch_ms(start_time) AS start_time,
+       epoch_ms(nullif(end_time, 0)) AS end_time, (SELECT count(*) FROM f) AS total_matching
+FROM f ORDER BY start_time DESC NULLS LAST, run_id LIMIT 50
+"""
+
+BEST_RUN_PER_EXPERIMENT_SQL = f"""
+WITH s AS ({RUN_STATE_SQL}), l AS ({LATEST_METRICS_SQL}),
+ c AS (SELECT s.experiment_id, s.run_id, s.run_name, l.value FROM l JOIN s USING (run_id)
+       WHERE l.key = 'val_loss' AND l.value IS NOT NULL AND NOT isnan(l.value) AND NOT isinf(l.value)),
+ r AS (SELECT *, row_number() OVER (PARTITION BY experiment_id ORDER BY value, run_id) AS rn,
+              count(*) OVER (PARTITION BY experiment_id) AS candidates FROM c)
+SELECT r.experiment_id, e.name AS experiment_name, r.run_id, r.run_name, r.value, r.candidates
+FROM r JOIN experiments e ON e.experiment_id = r.experiment_id WHERE rn = 1
+"""
+
+RUN_LEADERBOARD_SQL = f"""
+WITH s AS ({RUN_STATE_SQL}), l AS ({LATEST_METRICS_SQL}),
+ c AS (SELECT s.run_id, s.experiment_id, s.run_name, l.value FROM l JOIN s USING (run_id)
+       WHERE l.key = 'val_accuracy' AND l.value IS NOT NULL AND NOT isnan(l.value) AND NOT isinf(l.value))
+SELECT CAST(row_number() OVER (ORDER BY value DESC, run_id) AS INTEGER) AS rank, run_id, experiment_id,
+       run_name, value
+FROM c ORDER BY value DESC, run_id LIMIT 10
+"""
+
+PARAM_EFFECT_SUMMARY_SQL = f"""
+WITH s AS ({RUN_STATE_SQL}), l AS ({LATEST_METRICS_SQL}), p AS ({CURRENT_PARAMS_SQL})
+SELECT p.value AS param_value, count(*) AS runs, avg(l.value) AS mean_value, min(l.value) AS min_value
+FROM s JOIN p ON p.run_id = s.run_id AND p.key = 'optimizer'
+       JOIN l ON l.run_id = s.run_id AND l.key = 'val_loss'
+WHERE s.status = 'FINISHED' AND l.value IS NOT NULL AND NOT isnan(l.value) AND NOT isinf(l.value)
+GROUP BY p.value
+"""
+
+METRIC_HISTORY_STATS_SQL = """
+WITH d AS (SELECT DISTINCT run_id, key, value, step, "timestamp" FROM run_metrics)
+SELECT run_id, key, count(*) AS rows, count_if(isnan(value)) AS nan_rows,
+  count_if(NOT isnan(value) AND NOT isinf(value)) AS finite_rows,
+  min(value) FILTER (WHERE NOT isnan(value) AND NOT isinf(value)) AS min_value,
+  max(value) FILTER (WHERE NOT isnan(value) AND NOT isinf(value)) AS max_value,
+  min(step) AS first_step, max(step) AS last_step, max("timestamp") AS last_timestamp
+FROM d GROUP BY run_id, key
+"""
+
+TOP_LOGGING_RUNS_SQL = """
+WITH c AS (SELECT run_id, count(*) AS rows, count(DISTINCT key) AS distinct_keys
+           FROM run_metrics GROUP BY run_id)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, run_id) AS INTEGER) AS rank, run_id, rows, distinct_keys
+FROM c ORDER BY rows DESC, run_id LIMIT 20
+"""
+
+RUN_DURATION_BY_EXPERIMENT_SQL = f"""
+WITH s AS ({RUN_STATE_SQL}),
+ d AS (SELECT experiment_id, (end_time - start_time) / 1000.0 AS secs FROM s
+       WHERE status = 'FINISHED' AND start_time IS NOT NULL AND start_time <> 0
+         AND end_time IS NOT NULL AND end_time <> 0)
+SELECT d.experiment_id, e.name AS experiment_name, count(*) AS finished_runs,
+       avg(secs) AS mean_seconds, max(secs) AS max_seconds
+FROM d JOIN experiments e ON e.experiment_id = d.experiment_id
+GROUP BY d.experiment_id, e.name
+"""
+
+APPROX_ACTIVE_RUNS_PER_DAY_SQL = f"""
+WITH s AS ({RUN_STATE_SQL})
+SELECT s.experiment_id, CAST(epoch_ms(m."timestamp") AS DATE) AS day, count(DISTINCT m.run_id) AS active_runs
+FROM run_metrics m JOIN s USING (run_id)
+WHERE m."timestamp" IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STALE_RUNNING_RUNS_SQL = f"""
+WITH s AS ({RUN_STATE_SQL})
+SELECT run_id, experiment_id, run_name, epoch_ms(start_time) AS start_time,
+       (epoch_ms(TIMESTAMP '2026-07-01 00:00:00') - start_time) / 3600000.0 AS hours_running
+FROM s
+WHERE status = 'RUNNING' AND end_time IS NULL AND start_time IS NOT NULL AND start_time <> 0
+  AND start_time < epoch_ms(TIMESTAMP '2026-07-01 00:00:00') - 2 * 86400000
+"""
+
+RUN_EVENT_ANOMALIES_SQL = """
+WITH r AS (
+  SELECT run_id,
+    count(DISTINCT event_seq) FILTER (WHERE event_type = 'create') AS creates,
+    count(DISTINCT event_seq) FILTER (WHERE event_type = 'update') AS updates,
+    count(*) - count(DISTINCT event_seq) AS repeated_events
+  FROM run_events GROUP BY run_id)
+SELECT run_id, creates, updates, repeated_events, creates = 0 AS no_create
+FROM r WHERE creates = 0 OR creates > 1 OR repeated_events > 0
+"""
+
+COMPACT_METRIC_LOG_SQL = """
+SELECT DISTINCT run_id, key, value, step, "timestamp" FROM run_metrics
+"""

@@ -239,3 +239,62 @@ def train_label_model(spark: SparkSession, root: str, percentage: float = 20.0,
         "params array<struct<key:string,value:string>>")
     append_rows(record, models_table)
     return scored
+
+
+# Plain-SQL statements of the same results over the raw tables (DuckDB dialect) --------------
+
+_FEATURE_ROWS = """SELECT DISTINCT customer_id, membership_tier, age, page_views_count_30days
+  FROM customer_features WHERE customer_id IS NOT NULL"""
+
+FEATURE_LOOKUP_SQL = f"""
+WITH f AS ({_FEATURE_ROWS})
+SELECT s.label_id, s.customer_id, s.observed_at, s.label,
+       f.membership_tier, f.age, f.page_views_count_30days
+FROM training_labels s LEFT JOIN f ON s.customer_id = f.customer_id
+"""
+
+FEATURE_LOOKUP_DEFAULTS_SQL = f"""
+WITH f AS ({_FEATURE_ROWS})
+SELECT s.label_id, s.customer_id, s.observed_at, s.label,
+       CASE WHEN f.customer_id IS NULL THEN 'bronze' ELSE f.membership_tier END AS membership_tier,
+       CASE WHEN f.customer_id IS NULL THEN 18 ELSE f.age END AS age,
+       f.page_views_count_30days
+FROM training_labels s LEFT JOIN f ON s.customer_id = f.customer_id
+"""
+
+FEATURE_COVERAGE_SQL = f"""
+WITH f AS ({_FEATURE_ROWS}),
+ j AS (SELECT s.customer_id, f.customer_id IS NOT NULL AS found, f.membership_tier, f.age,
+              f.page_views_count_30days
+       FROM training_labels s LEFT JOIN f ON s.customer_id = f.customer_id)
+SELECT count(*) AS spine_rows, count_if(found) AS found_rows, count_if(NOT found) AS missing_rows,
+       count(DISTINCT customer_id) FILTER (WHERE NOT found) AS distinct_missing_customers,
+       count_if(found AND membership_tier IS NULL) AS null_tier_rows,
+       count_if(found AND age IS NULL) AS null_age_rows,
+       count_if(found AND page_views_count_30days IS NULL) AS null_views_rows
+FROM j
+"""
+
+LABEL_RATE_BY_TIER_SQL = f"""
+WITH t AS ({FEATURE_LOOKUP_DEFAULTS_SQL})
+SELECT membership_tier, count(*) AS rows, count(label) AS labeled_rows,
+       count_if(label = 1) AS positive_rows,
+       count_if(label = 1) / nullif(count(label), 0) AS positive_rate
+FROM t GROUP BY membership_tier
+"""
+
+LATE_LABEL_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM training_labels)
+SELECT CAST(timezone('UTC', observed_at) AS DATE) AS day, count(*) AS rows,
+       count_if(ingested_at > observed_at + INTERVAL 24 HOUR) AS late_rows,
+       max(epoch_us(ingested_at) - epoch_us(observed_at)) / 3600000000.0 AS max_delay_hours
+FROM d GROUP BY 1
+"""
+
+# Eval when the Fibonacci-hash code of label_id (seed 42) falls under 20 percent of 2**31.
+SPLIT_ROWS_SQL = """
+SELECT label_id,
+  CASE WHEN ((label_id % 4294967296 + 4294967296) % 4294967296 * 1327217885 + 42000126) % 2147483648
+            * 10000 < 2000 * 2147483648 THEN 'eval' ELSE 'train' END AS split
+FROM training_labels
+"""
