@@ -81,13 +81,16 @@ def job_run_durations(job_runs: DataFrame) -> DataFrame:
 def recent_job_runs(jobs: DataFrame, job_runs: DataFrame, k: int = 5) -> DataFrame:
     """Up to k most recent runs of every job (ties by larger run_id); jobs without runs kept.
 
-    `row_number() <= k` over a per-job window is planned with a per-partition
-    group limit ahead of the shuffle, so a job with millions of runs sends at
-    most k rows per map partition.
+    Ranking uses `dense_rank` over (start_time, run_id), so exact repeated
+    rows share a rank and are removed only among the top k.  The rank filter
+    is planned as a per-partition group limit ahead of the shuffle: a job
+    with millions of runs sends at most k rows per map partition, and the
+    raw runs are never shuffled for de-duplication.
     """
     w = Window.partitionBy("job_id").orderBy(F.col("start_time").desc_nulls_last(), F.col("run_id").desc())
-    top = (distinct_runs(job_runs).withColumn("rank", F.row_number().over(w))
-           .where(F.col("rank") <= k))
+    top = (job_runs.withColumn("rank", F.dense_rank().over(w))
+           .where(F.col("rank") <= k)
+           .dropDuplicates(["run_id"]))
     flat = jobs_flat(jobs).select("job_id", "job_name",
                                   F.coalesce("schedule", F.lit("Manual")).alias("schedule"))
     state = F.col("state")
