@@ -9,14 +9,49 @@ job leaves the current version untouched.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.text import is_blank
 from .common import number_rows
 
 
+def conform(rows: DataFrame, schema: StructType, required: Sequence[str] = (),
+            defaults: Mapping[str, Any] | None = None, non_empty: Sequence[str] = ()) -> DataFrame:
+    """Rows cast to `schema`, with creation defaults, and an `errors` list per row.
+
+    Each column is converted with `try_cast`; a value that does not convert
+    becomes NULL and is reported as `bad_type:<column>`.  Defaults fill
+    NULLs of columns that are not supplied.  Required columns that are still
+    NULL are `missing:<column>`, and required text that is empty after
+    stripping white space is `empty:<column>`.  A row is valid when
+    `errors` is empty.
+    """
+    defaults = dict(defaults or {})
+    cols, errors = [], []
+    for field in schema.fields:
+        name = field.name
+        if name in rows.columns:
+            raw = F.col(name)
+            value = raw.try_cast(field.dataType) if rows.schema[name].dataType != field.dataType else raw
+            errors.append(F.when(raw.isNotNull() & value.isNull(), F.lit(f"bad_type:{name}")))
+        else:
+            value = F.lit(None).cast(field.dataType)
+        if name in defaults:
+            value = F.coalesce(value, F.lit(defaults[name]).cast(field.dataType))
+        cols.append(value.alias(name))
+    typed = rows.select(*cols, F.array(*errors).alias("_type_errors") if errors else
+                        F.array().cast("array<string>").alias("_type_errors"))
+    checks = [F.when(F.col(c).isNull(), F.lit(f"missing:{c}")) for c in required]
+    checks += [F.when(F.col(c).isNotNull() & is_blank(c), F.lit(f"empty:{c}")) for c in non_empty]
+    all_errors = F.concat(F.col("_type_errors"), F.array(*checks) if checks else F.array().cast("array<string>"))
+    return typed.select(*[F.col(f.name) for f in schema.fields],
+                        F.filter(all_errors, lambda e: e.isNotNull()).alias("errors"))
+
+
 def max_id(df: DataFrame, id_col: str = "id") -> int:
     """The greatest id of a table (0 when empty); one scalar reaches the driver."""
     value = df.agg(F.max(id_col)).first()[0]

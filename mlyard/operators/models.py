@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import from_epoch_ms
-from .common import fail_on_collisions, is_finite
+from .common import is_finite
 
 STANDARD_COLUMNS = ["model_id", "model_name", "catalog_name", "schema_name", "creation_timestamp",
                     "last_updated_timestamp", "user_id", "description"]
@@ -115,16 +115,21 @@ def metric_names(keys: DataFrame) -> DataFrame:
 
 def check_metric_names(keys: DataFrame) -> None:
     """Fail when two observed pairs give the same column name, exactly or ignoring case,
-    or when a metric name equals a standard column."""
-    names = metric_names(keys)
-    fail_on_collisions(names.select("name").distinct(), "name", "model metric")
-    clash = (names.where(F.lower("name").isin([c.lower() for c in STANDARD_COLUMNS]))
-             .select("name").limit(5).collect())
-    if clash:
-        raise ValueError(f"model metric names clash with standard columns: {[r[0] for r in clash]}")
-    dup = names.groupBy("name").count().where(F.col("count") > 1).limit(5).collect()
-    if dup:
-        raise ValueError(f"two metric pairs give the same column name: {[r[0] for r in dup]}")
+    or when a metric name equals a standard column.
+
+    One job collects the distinct (name, dataset, key) triples -- as many as
+    the wide table would have metric columns -- and the checks run on them.
+    """
+    triples = metric_names(keys).distinct().collect()
+    by_lower: dict[str, set] = {}
+    for r in triples:
+        by_lower.setdefault(r["name"].lower(), set()).add((r["dataset_name"], r["key"]))
+    clashes = sorted(n for n, pairs in by_lower.items() if len(pairs) > 1)
+    if clashes:
+        raise ValueError(f"metric pairs give the same column name (ignoring case): {clashes[:5]}")
+    standard = sorted(n for n in by_lower if n in {c.lower() for c in STANDARD_COLUMNS})
+    if standard:
+        raise ValueError(f"model metric names clash with standard columns: {standard}")
 
 
 def _metrics_map_expr() -> Column:

@@ -53,3 +53,9 @@ def gather(df: DataFrame, fixed: Sequence[str], families: Sequence[tuple[str, Se
         else:
             cols.append(F.create_map().alias(map_col))
     return df.select(*cols)
+
+
+def select_family(wide: DataFrame, prefix: str, keep: Sequence[str] = ("run_id",)) -> DataFrame:
+    """`keep` columns plus every column whose name starts with `prefix` (one column family)."""
+    family = [c for c in wide.columns if c.startswith(prefix)]
+    return wide.select(*[F.col(f"`{c}`") for c in [*keep, *family]])

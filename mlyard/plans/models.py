@@ -168,3 +168,33 @@ WITH l AS ({_LAST_METRIC_VALUES}),
        FROM l WHERE value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value))
 SELECT experiment_id, dataset_name, key, model_id, value FROM r WHERE rn = 1
 """
+
+
+def model_source_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged model with the run that produced it: whether the run is known, its
+    experiment, status and name, and whether model and run share an experiment."""
+    from ..operators.runs import run_state
+    state = run_state(read_table(spark, root, "run_events")).select(
+        F.col("run_id").alias("source_run_id"), F.col("experiment_id").alias("run_experiment_id"),
+        F.col("status").alias("run_status"), "run_name", F.lit(True).alias("_known"))
+    models = _models(spark, root).select("model_id", F.col("name").alias("model_name"), "experiment_id",
+                                         "source_run_id")
+    return (models.join(state, "source_run_id", "left")
+            .select("model_id", "model_name", "experiment_id", "source_run_id",
+                    F.coalesce("_known", F.lit(False)).alias("run_found"), "run_experiment_id", "run_status",
+                    "run_name",
+                    (F.col("run_experiment_id") == F.col("experiment_id")).alias("same_experiment")))
+
+
+MODEL_SOURCE_RUNS_SQL = """
+WITH s AS (
+  SELECT run_id,
+    arg_max(experiment_id, event_seq) FILTER (WHERE experiment_id IS NOT NULL) AS experiment_id,
+    arg_max(run_name, event_seq) FILTER (WHERE run_name IS NOT NULL) AS run_name,
+    arg_max(status, event_seq) FILTER (WHERE status IS NOT NULL AND status <> '') AS status
+  FROM run_events GROUP BY run_id HAVING bool_or(event_type = 'create'))
+SELECT m.model_id, m.name AS model_name, m.experiment_id, m.source_run_id, s.run_id IS NOT NULL AS run_found,
+       s.experiment_id AS run_experiment_id, s.status AS run_status, s.run_name,
+       s.experiment_id = m.experiment_id AS same_experiment
+FROM logged_models m LEFT JOIN s ON s.run_id = m.source_run_id
+"""

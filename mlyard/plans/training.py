@@ -298,3 +298,35 @@ SELECT label_id,
             * 10000 < 2000 * 2147483648 THEN 'eval' ELSE 'train' END AS split
 FROM training_labels
 """
+
+
+def feature_leakage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of observation: spine rows, rows with a feature row, and rows whose feature
+    row was last updated after the label was observed (the feature may leak the future).
+
+    The spine is pre-aggregated per (customer, day, observation time) before the join, so a
+    customer with very many labels meets the feature table once per distinct time.
+    """
+    use_utc(spark)
+    spine = (read_table(spark, root, "training_labels").dropDuplicates(["label_id"])
+             .groupBy("customer_id", "observed_at").agg(F.count(F.lit(1)).alias("_n")))
+    updated = (read_table(spark, root, "customer_features").where(F.col("customer_id").isNotNull())
+               .groupBy("customer_id").agg(F.max("updated_at").alias("updated_at")))
+    j = spine.join(updated, "customer_id", "left")
+    n = F.col("_n")
+    return (j.groupBy(F.to_date("observed_at").alias("day"))
+            .agg(F.sum(n).cast("bigint").alias("rows"),
+                 F.coalesce(F.sum(F.when(F.col("updated_at").isNotNull(), n)), F.lit(0)).cast("bigint")
+                 .alias("found_rows"),
+                 F.coalesce(F.sum(F.when(F.col("updated_at") > F.col("observed_at"), n)), F.lit(0)).cast("bigint")
+                 .alias("future_feature_rows")))
+
+
+FEATURE_LEAKAGE_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT * FROM training_labels),
+ u AS (SELECT customer_id, max(updated_at) AS updated_at FROM customer_features
+       WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT CAST(timezone('UTC', s.observed_at) AS DATE) AS day, count(*) AS rows,
+       count(u.updated_at) AS found_rows, count_if(u.updated_at > s.observed_at) AS future_feature_rows
+FROM s LEFT JOIN u USING (customer_id) GROUP BY 1
+"""

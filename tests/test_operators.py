@@ -273,3 +273,19 @@ def test_optional_id_and_time_text(spark):
     assert [r[0] for r in df.select(optional_id("raw")).collect()] == [7, None, None, -12, 4, None, None]
     t = spark.createDataFrame([(1700000000999,), (0,), (None,)], "t bigint")
     assert [r[0] for r in t.select(format_epoch_ms("t")).collect()] == ["2023-11-14 22:13:20", "N/A", "N/A"]
+
+
+def test_conform_casts_defaults_and_flags(spark):
+    rows = spark.createDataFrame([("1", "p", " "), ("x", None, "d"), (None, "q", None)],
+                                 "id string, name string, description string")
+    out = C.conform(rows, S.PROJECTS, required=["id", "name"], defaults={"catalog": "main"},
+                    non_empty=["description"]).collect()
+    assert out[0]["id"] == 1 and out[0]["catalog"] == "main" and out[0]["errors"] == ["empty:description"]
+    assert out[1]["errors"] == ["bad_type:id", "missing:id", "missing:name"]
+    assert out[2]["errors"] == ["missing:id"]
+
+
+def test_select_family(spark):
+    from mlyard.operators.wide import select_family
+    wide = spark.createDataFrame([("r", 1.0, 2.0, "a")], "run_id string, `metric_a.b` double, metric_c double, param_x string")
+    assert select_family(wide, "metric_").columns == ["run_id", "metric_a.b", "metric_c"]

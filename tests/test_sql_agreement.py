@@ -17,6 +17,7 @@ CASES = [
     (T.label_rate_by_tier, T.LABEL_RATE_BY_TIER_SQL),
     (T.late_label_report, T.LATE_LABEL_REPORT_SQL),
     (T.split_rows, T.SPLIT_ROWS_SQL),
+    (T.feature_leakage_report, T.FEATURE_LEAKAGE_REPORT_SQL),
     (K.run_state, K.RUN_STATE_SQL),
     (K.latest_metrics, K.LATEST_METRICS_SQL),
     (K.current_params, K.CURRENT_PARAMS_SQL),
@@ -45,6 +46,7 @@ CASES = [
     (M.pivot_model_params, M.PIVOT_MODEL_PARAMS_SQL),
     (M.dataset_metrics_summary, M.DATASET_METRICS_SUMMARY_SQL),
     (M.best_model_per_dataset_metric, M.BEST_MODEL_PER_DATASET_METRIC_SQL),
+    (M.model_source_runs, M.MODEL_SOURCE_RUNS_SQL),
     (J.jobs_flat, J.JOBS_FLAT_SQL),
     (J.job_stats, J.JOB_STATS_SQL),
     (J.job_run_durations, J.JOB_RUN_DURATIONS_SQL),
