@@ -68,15 +68,20 @@ def number_rows(df: DataFrame, order: Sequence[Column] | None = None, name: str
     With `order`, rows are numbered in that (total) order; the sort is a
     range-partitioned distributed sort.  Each row's number is the count of
     rows in earlier partitions plus its index inside its partition
-    (`monotonically_increasing_id` carries both).  Only one row per
-    partition -- a bound set by the partition count, not by the data --
-    is aggregated and broadcast back.
+    (`monotonically_increasing_id` carries both).  The tagged rows are
+    checkpointed to the shared checkpoint folder first, so the partition
+    counts and the numbering read the very same partitions (adaptive
+    execution cannot split or merge them differently, and a lost executor
+    cannot reorder them).  Only one row per partition -- a bound set by the
+    partition count, not by the data -- is aggregated and broadcast back.
     """
     base = df.orderBy(*order) if order else df
     mono = F.monotonically_increasing_id()
     tagged = (base.withColumn("_mono", mono)
               .withColumn("_pid", F.shiftright(F.col("_mono"), _LOCAL_BITS))
-              .withColumn("_local", F.col("_mono").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+              .withColumn("_local", F.col("_mono").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+              .drop("_mono")
+              .checkpoint())
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
