@@ -120,6 +120,13 @@ def check_key_names(log: DataFrame, prefix: str) -> None:
                        "name", "run table")
 
 
+def check_log_key_names(metrics: DataFrame, params: DataFrame) -> None:
+    """Both families' names in one job: fail when two would be equal ignoring case."""
+    names = (metrics.select(F.concat(F.lit("metric_"), F.col("key")).alias("name"))
+             .unionByName(params.select(F.concat(F.lit("param_"), F.col("key")).alias("name"))).distinct())
+    fail_on_collisions(names, "name", "run table")
+
+
 def runs_wide(state: DataFrame, metrics: DataFrame, params: DataFrame, prefilter: bool = False,
               check_names: bool = True) -> DataFrame:
     """One row per run: run info, experiment, latest-metric map and current-parameter map.
@@ -131,8 +138,7 @@ def runs_wide(state: DataFrame, metrics: DataFrame, params: DataFrame, prefilter
     holds a small subset of runs (one experiment).
     """
     if check_names:
-        check_key_names(metrics, "metric_")
-        check_key_names(params, "param_")
+        check_log_key_names(metrics, params)
     if prefilter:
         ids = state.select("run_id")
         metrics = metrics.join(ids, "run_id", "left_semi")

@@ -289,3 +289,44 @@ def test_select_family(spark):
     from mlyard.operators.wide import select_family
     wide = spark.createDataFrame([("r", 1.0, 2.0, "a")], "run_id string, `metric_a.b` double, metric_c double, param_x string")
     assert select_family(wide, "metric_").columns == ["run_id", "metric_a.b", "metric_c"]
+
+
+# SQL sources and validation -------------------------------------------------------------------
+
+def test_sql_source_binds_parameters_and_spine_publishes_a_view(spark):
+    from mlyard.sources import spine, sql_source
+    spark.createDataFrame([(1, 5), (2, 50)], "label_id bigint, v int").createOrReplaceTempView("t_src")
+    assert sql_source(spark, "SELECT label_id FROM t_src WHERE v > :lo;", {"lo": 10}).collect()[0][0] == 2
+    spine(spark, "-- comment line\nSELECT label_id FROM t_src", view="t_spine")
+    assert spark.table("t_spine").count() == 2
+    with pytest.raises(Exception):
+        spine(spark, "SELEC nothing FROM t_src")
+    with pytest.raises(ValueError):
+        sql_source(spark, "  ;  ")
+
+
+def test_validation_reasons_in_rule_order(spark):
+    from mlyard.operators.registry import validate_registry, validation_report
+    projects = spark.createDataFrame([(1, "p", "d", "c", "s", "g", "t"), (2, " \t", "d", "c", "s", "g", "t"),
+                                      (3, "p", None, "c", "s", "g", "t")], S.PROJECTS)
+    spines = spark.createDataFrame([(10, 1, "a", "SELECT 1"), (11, 9, "b", "SELECT 1"), (12, 9, "", "x")],
+                                   S.EOL_DEFINITIONS)
+    lookups = spark.createDataFrame([(20, 1, 10, "l", None), (21, 1, 99, "l", []), (22, 9, 99, "l", []),
+                                     (23, 1, None, None, [])], S.FEATURE_LOOKUPS)
+    out = {(r["table_name"], r["id"]): (r["valid"], r["reason"])
+           for r in validation_report(validate_registry(projects, spines, lookups)).collect()}
+    assert out == {("projects", 1): (True, None), ("projects", 2): (False, "empty"),
+                   ("projects", 3): (False, "missing"), ("eol_definitions", 10): (True, None),
+                   ("eol_definitions", 11): (False, "unknown_project"), ("eol_definitions", 12): (False, "empty"),
+                   ("feature_lookups", 20): (True, None), ("feature_lookups", 21): (False, "unknown_spine"),
+                   ("feature_lookups", 22): (False, "unknown_project"), ("feature_lookups", 23): (False, "missing")}
+
+
+def test_repo_urls_parse(spark):
+    from mlyard.operators.registry import repo_owner_and_name
+    urls = ["https://git.example.com/org-1/repo-a", "https://git.example.com/org-1/repo-a.git/",
+            "git@git.example.com:org-2/repo-b.git", "https://git.example.com/org-3", ""]
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    o, r = repo_owner_and_name(F.col("u"))
+    got = [(x[0], x[1]) for x in df.select(o, r).collect()]
+    assert got == [("org-1", "repo-a"), ("org-1", "repo-a"), ("org-2", "repo-b"), (None, None), (None, None)]
