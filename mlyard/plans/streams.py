@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import checkpoint_root, warehouse_root
 from ..sources.tables import stream_table
 from ..streaming import jobs as S
+from ..streaming.sinks import read_upsert_table
 from . import use_utc
 from .training import DEFAULTS, SPINE_COLUMNS, customer_lookup
 
@@ -39,28 +40,28 @@ def stream_run_state(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_run_state")
     _finish(S.start_run_state(_source(spark, root, "run_events"), table, ckpt))
-    return spark.table(table)
+    return read_upsert_table(spark, table)
 
 
 def stream_latest_metrics(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_latest_metrics")
     _finish(S.start_latest_metrics(_source(spark, root, "run_metrics"), table, ckpt))
-    return spark.table(table)
+    return read_upsert_table(spark, table)
 
 
 def stream_metric_activity(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_metric_activity")
     _finish(S.start_metric_activity(_source(spark, root, "run_metrics"), table, ckpt))
-    return S.metric_activity_report(spark.table(table))
+    return S.metric_activity_report(read_upsert_table(spark, table))
 
 
 def stream_job_run_daily(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_job_run_daily")
     _finish(S.start_job_run_daily(_source(spark, root, "job_runs"), table, ckpt))
-    return S.job_run_daily_report(spark.table(table))
+    return S.job_run_daily_report(read_upsert_table(spark, table))
 
 
 def stream_training_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from .jobs import (job_run_daily_report, metric_activity_report, start_job_run_daily,
                    start_latest_metrics, start_metric_activity, start_run_state, start_training_rows)
-from .sinks import UpsertTable
+from .sinks import UpsertTable, read_upsert_table
 
-__all__ = ["UpsertTable", "job_run_daily_report", "metric_activity_report", "start_job_run_daily",
+__all__ = ["UpsertTable", "read_upsert_table", "job_run_daily_report", "metric_activity_report", "start_job_run_daily",
            "start_latest_metrics", "start_metric_activity", "start_run_state", "start_training_rows"]

@@ -3,40 +3,96 @@
 `UpsertTable` keeps a catalog table equal to the latest value of every key
 of a streaming aggregation run in update mode.  The aggregation state in
 the checkpointed state store is the source of truth; each micro-batch
-carries the new full values of the keys it changed, and the sink writes
-the next table version (previous version without those keys, plus the
-changed rows) to a fresh folder and switches the table to it.  The
-changed rows are first written to a folder of their own, so the stateful
-micro-batch plan runs once and the upsert reads plain files.  Replaying a
-batch after a failure recomputes the same upsert, so the table ends up
-exactly once per key; batch 0 starts from an empty table, so a new
-checkpoint always rebuilds the table from scratch.
+carries the new full values of the keys it changed.
+
+The table is partitioned by a hash bucket of the key (`_bucket`), and each
+partition has its own location.  A micro-batch
+
+1. writes its changed rows once, partitioned by bucket (so the stateful plan
+   runs once and everything after reads plain files);
+2. reads only the touched buckets of the table, replaces the changed keys,
+   and writes those buckets to a fresh folder;
+3. points each touched partition at its new folder (one metastore update per
+   bucket; untouched buckets are neither read nor rewritten).
+
+Work per batch therefore grows with the touched buckets, not with the whole
+table.  Nothing is deleted: earlier folders stay for the owner's retention
+policy.  Replaying a batch after a failure repeats an idempotent upsert, so
+every key ends up exactly once with its latest value; batch 0 starts a new
+table, so a new checkpoint always rebuilds the table from scratch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..sinks.publish import point_table, write_version
+from ..session import warehouse_root
+from ..sinks.publish import _literal, new_version_path, quote_name
+
+BUCKET = "_bucket"
 
 
 class UpsertTable:
-    def __init__(self, table: str, keys: Sequence[str], root: str | None = None):
+    def __init__(self, table: str, keys: Sequence[str], root: str | None = None, buckets: int | None = None):
+        """`buckets` defaults to the session's shuffle partition count."""
         self.table = table
         self.keys = list(keys)
         self.root = root
+        self.buckets = buckets
+
+    def bucket_of(self, spark: SparkSession) -> F.Column:
+        n = self.buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(n)).cast("int")
+
+    def _create(self, spark: SparkSession, schema) -> None:
+        if spark.catalog.tableExists(self.table):
+            kind = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(self.table)}") \
+                .where(F.col("col_name") == "Type").select("data_type").first()
+            if kind is None or kind[0].upper() != "EXTERNAL":
+                raise ValueError(f"refusing to replace table {self.table!r}: it is not an external table")
+            spark.sql(f"DROP TABLE {quote_name(self.table)}")
+        location = new_version_path(spark, self.table, self.root)
+        (spark.createDataFrame([], schema).write.format("parquet").partitionBy(BUCKET)
+         .option("path", location).saveAsTable(self.table))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = write_version(batch, f"{self.table}__changes", self.root)
-        rows = spark.read.schema(batch.schema).parquet(staged)
-        if batch_id > 0 and spark.catalog.tableExists(self.table):
-            current = spark.table(self.table)
-            nxt = (current.join(rows.select(*self.keys), self.keys, "left_anti")
-                   .unionByName(rows.select(*current.columns)))
-        else:
-            nxt = rows
-        path = write_version(nxt, self.table, self.root)
-        point_table(spark, self.table, path)
+        staged = new_version_path(spark, f"{self.table}__changes", self.root)
+        batch.withColumn(BUCKET, self.bucket_of(spark)).write.partitionBy(BUCKET).parquet(staged)
+        schema = T.StructType([*batch.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        changes = spark.read.schema(schema).parquet(staged)
+        touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
+        if batch_id == 0 or not spark.catalog.tableExists(self.table):
+            self._create(spark, schema)
+        if not touched:
+            return
+        current = spark.table(self.table).where(F.col(BUCKET).isin(touched))
+        merged = (current.join(changes.select(*self.keys), self.keys, "left_anti")
+                  .unionByName(changes.select(*current.columns)))
+        folder = new_version_path(spark, self.table, self.root)
+        merged.write.partitionBy(BUCKET).parquet(folder)
+        existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {quote_name(self.table)}").collect()}
+        name = quote_name(self.table)
+        added = []
+        for b in touched:
+            location = _literal(f"{folder}/{BUCKET}={b}")
+            if f"{BUCKET}={b}" in existing:
+                spark.sql(f"ALTER TABLE {name} PARTITION ({BUCKET}={b}) SET LOCATION {location}")
+            else:
+                added.append(f"PARTITION ({BUCKET}={b}) LOCATION {location}")
+        if added:
+            spark.sql(f"ALTER TABLE {name} ADD " + " ".join(added))
+        spark.catalog.refreshTable(self.table)
+
+
+def read_upsert_table(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of an upsert table without its bucket column."""
+    return spark.table(table).drop(BUCKET)
+
+
+def default_root(spark: SparkSession) -> str:
+    return warehouse_root(spark)

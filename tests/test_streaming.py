@@ -13,6 +13,7 @@ from mlyard.operators import runs as R
 from mlyard.operators.features import FeatureLookup, training_set
 from mlyard.sources.tables import read_table, stream_table
 from mlyard.streaming import jobs as S
+from mlyard.streaming.sinks import read_upsert_table
 
 
 def _drop_in_parts(df, folder, parts, seed):
@@ -48,7 +49,7 @@ def test_stream_run_state_survives_restart(spark, root, scratch):
     def start():
         return S.start_run_state(stream_table(spark, src, "run_events"), table, ckpt)
     _run_in_three_steps(start, drop, src)
-    assert rows_of_spark(spark.table(table)) == rows_of_spark(R.run_state(events))
+    assert rows_of_spark(read_upsert_table(spark, table)) == rows_of_spark(R.run_state(events))
 
 
 def test_stream_latest_metrics_survives_restart(spark, root, scratch):
@@ -60,7 +61,7 @@ def test_stream_latest_metrics_survives_restart(spark, root, scratch):
     def start():
         return S.start_latest_metrics(stream_table(spark, src, "run_metrics"), table, ckpt)
     _run_in_three_steps(start, drop, src)
-    assert rows_of_spark(spark.table(table)) == rows_of_spark(R.latest_metrics(metrics))
+    assert rows_of_spark(read_upsert_table(spark, table)) == rows_of_spark(R.latest_metrics(metrics))
 
 
 def test_stream_job_run_daily_survives_restart(spark, root, scratch):
@@ -72,7 +73,7 @@ def test_stream_job_run_daily_survives_restart(spark, root, scratch):
     def start():
         return S.start_job_run_daily(stream_table(spark, src, "job_runs"), table, ckpt)
     _run_in_three_steps(start, drop, src)
-    got = rows_of_spark(S.job_run_daily_report(spark.table(table)))
+    got = rows_of_spark(S.job_run_daily_report(read_upsert_table(spark, table)))
     assert got == rows_of_spark(J.daily_run_counts(runs))
 
 
@@ -88,7 +89,7 @@ def test_stream_metric_activity_counts(spark, root, scratch):
     want = (metrics.where(F.col("timestamp").isNotNull())
             .groupBy("key", F.date_trunc("hour", F.timestamp_millis("timestamp")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("run_id").alias("runs")))
-    assert rows_of_spark(S.metric_activity_report(spark.table(table))) == rows_of_spark(want)
+    assert rows_of_spark(S.metric_activity_report(read_upsert_table(spark, table))) == rows_of_spark(want)
 
 
 def test_stream_training_rows_exactly_once(spark, root, scratch):
