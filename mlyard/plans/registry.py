@@ -87,18 +87,19 @@ def save_definitions(spark: SparkSession, root: str, batch: DataFrame) -> DataFr
 
 
 def apply_registry_changes(spark: SparkSession, root: str, batches: dict[str, dict[str, Any]],
-                           out_root: str | None = None) -> DataFrame:
+                           table_prefix: str = "registry_", out_root: str | None = None) -> DataFrame:
     """Apply one batch per registry table and publish the next version of each table together.
 
     `batches[table]` may hold `creates`, `updates` (with `update_on` and
     `set_columns`) and `deletes` (with `delete_on`) as for
-    `mlyard.operators.changes.apply_changes`.  Returns per table the row
-    counts before and after.
+    `mlyard.operators.changes.apply_changes`.  The next versions are
+    published as `<table_prefix><table>`, all switched only after all are
+    written.  Returns per table the row counts before and after.
     """
     tables = {name: _read(spark, root, name) for name in ("projects", "eol_definitions", "feature_lookups")}
-    nxt = {name: C.apply_changes(df, **batches.get(name, {})) for name, df in tables.items()}
+    nxt = {f"{table_prefix}{name}": C.apply_changes(df, **batches.get(name, {})) for name, df in tables.items()}
     publish_tables(nxt, out_root)
-    counts = [(name, tables[name].count(), spark.table(name).count()) for name in nxt]
+    counts = [(name, tables[name].count(), spark.table(f"{table_prefix}{name}").count()) for name in tables]
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
 
 
