@@ -66,8 +66,12 @@ class UpsertTable:
         schema = T.StructType([*batch.schema.fields, T.StructField(BUCKET, T.IntegerType())])
         changes = spark.read.schema(schema).parquet(staged)
         touched = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
-        if batch_id == 0 or not spark.catalog.tableExists(self.table):
+        if batch_id == 0:
             self._create(spark, schema)
+        elif not spark.catalog.tableExists(self.table):
+            raise RuntimeError(
+                f"table {self.table!r} is missing from the catalog while the checkpoint has progress; "
+                "use a persistent catalog, or start again with a new checkpoint to rebuild the table")
         if not touched:
             return
         current = spark.table(self.table).where(F.col(BUCKET).isin(touched))
