@@ -24,7 +24,8 @@ def quote_name(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def _literal(text: str) -> str:
+def sql_string_literal(text: str) -> str:
+    """A single-quoted SQL string literal for `text`."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -37,7 +38,7 @@ def new_version_path(spark: SparkSession, name: str, root: str | None = None) ->
 def point_table(spark: SparkSession, name: str, path: str) -> None:
     """Make catalog table `name` read the Parquet folder `path` (create it when missing)."""
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {_literal(path)}")
+        spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {sql_string_literal(path)}")
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=path, source="parquet")

@@ -30,8 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import warehouse_root
-from ..sinks.publish import _literal, new_version_path, quote_name
+from ..sinks.publish import new_version_path, quote_name, sql_string_literal
 
 BUCKET = "_bucket"
 
@@ -83,7 +82,7 @@ class UpsertTable:
         name = quote_name(self.table)
         added = []
         for b in touched:
-            location = _literal(f"{folder}/{BUCKET}={b}")
+            location = sql_string_literal(f"{folder}/{BUCKET}={b}")
             if f"{BUCKET}={b}" in existing:
                 spark.sql(f"ALTER TABLE {name} PARTITION ({BUCKET}={b}) SET LOCATION {location}")
             else:
@@ -96,7 +95,3 @@ class UpsertTable:
 def read_upsert_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows of an upsert table without its bucket column."""
     return spark.table(table).drop(BUCKET)
-
-
-def default_root(spark: SparkSession) -> str:
-    return warehouse_root(spark)

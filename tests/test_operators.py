@@ -62,11 +62,12 @@ def test_same_column_from_two_lookups_fails(spine, feats):
                              FeatureLookup(feats, "customer_id", ["age"])])
 
 
-def test_lookups_on_one_table_share_one_join(spine, feats):
+def test_lookups_on_one_table_share_one_join(spine, feats, capsys):
     out = training_set(spine, [FeatureLookup(feats, "customer_id", ["membership_tier"], {"membership_tier": "b"}),
                                FeatureLookup(feats, "customer_id", ["age"], {"age": 18})], target="label")
-    plan = out._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Join LeftOuter") == 1
+    capsys.readouterr()
+    out.explain()
+    assert capsys.readouterr().out.count("LeftOuter") == 1
     assert out.columns == ["label_id", "customer_id", "label", "membership_tier", "age"]
 
 
