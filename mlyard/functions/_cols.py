@@ -9,4 +9,5 @@ ColumnOrName = Union[Column, str]
 
 
 def as_col(col: ColumnOrName) -> Column:
+    """A Column for a column name, or the Column itself."""
     return F.col(col) if isinstance(col, str) else col

@@ -26,6 +26,7 @@ def clean_features(arr: ColumnOrName) -> Column:
 
 
 def three_part_name(catalog: str, schema: str, table: str) -> Column:
+    """'catalog.schema.table' as a string column."""
     return F.concat_ws(".", F.lit(catalog), F.lit(schema), F.lit(table))
 
 

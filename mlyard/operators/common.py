@@ -14,10 +14,6 @@ def is_finite(col: str | Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def one_or_error(flag: Column, message: str) -> Column:
-    return F.when(flag, F.raise_error(F.lit(message)))
-
-
 def case_collisions(names: DataFrame, column: str = "name", limit: int = 5) -> list[tuple[str, ...]]:
     """Groups of distinct names that are equal ignoring case (Spark column names are case-insensitive).
 
@@ -34,6 +30,7 @@ def case_collisions(names: DataFrame, column: str = "name", limit: int = 5) -> l
 
 
 def fail_on_collisions(names: DataFrame, column: str = "name", what: str = "column") -> None:
+    """Raise when `names` holds names equal ignoring case."""
     clashes = case_collisions(names, column)
     if clashes:
         raise ValueError(f"{what} names collide ignoring case: {clashes}")
@@ -51,13 +48,6 @@ def ranked(df: DataFrame, order: Iterable[Column], k: int, rank_col: str = "rank
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def distinct_names(values: Iterable[str]) -> list[str]:
-    seen: dict[str, None] = {}
-    for v in values:
-        seen.setdefault(v, None)
-    return list(seen)
-
-
 _LOCAL_BITS = 33
 
 

@@ -51,6 +51,7 @@ def metric_entries(models: DataFrame) -> DataFrame:
 
 
 def param_entries(models: DataFrame) -> DataFrame:
+    """One row per element of each model's parameter list, with its position."""
     return (models.select("model_id", F.posexplode("params").alias("position", "p"))
             .select("model_id", "position", "p.key", "p.value"))
 
@@ -78,6 +79,7 @@ def last_metric_per_pair(col: Column) -> Column:
 
 
 def last_param_per_key(col: Column) -> Column:
+    """Per parameter key of one model's list, the last entry in list order."""
     kept = F.filter(F.coalesce(col, _empty(_PARAM_LIST)), lambda x: x["key"].isNotNull())
     keys = F.array_distinct(F.transform(kept, lambda x: x["key"]))
     return F.transform(keys, lambda k: F.element_at(F.filter(kept, lambda e: e["key"] == k), -1))

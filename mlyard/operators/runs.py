@@ -166,6 +166,7 @@ def for_experiment(df: DataFrame, experiments: DataFrame, name: str) -> DataFram
 
 
 def experiment_runs(state: DataFrame, experiments: DataFrame, name: str) -> DataFrame:
+    """Runs of the experiment named exactly `name`."""
     return for_experiment(state, experiments, name)
 
 

@@ -17,31 +17,38 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def jobs_flat(spark: SparkSession, root: str) -> DataFrame:
+    """Every job definition as twelve flat columns, with defaults for missing settings."""
     return J.jobs_flat(_read(spark, root, "jobs"))
 
 
 def job_stats(spark: SparkSession, root: str) -> DataFrame:
+    """One row: all jobs and those scheduled, continuous, notifying by email and by webhook."""
     return J.job_stats(J.jobs_flat(_read(spark, root, "jobs")))
 
 
 def job_run_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct job runs with their state flattened and duration in seconds."""
     return J.job_run_durations(_read(spark, root, "job_runs"))
 
 
 def recent_job_runs(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k most recent runs of every job, ranked; jobs without runs keep one empty row."""
     out = J.recent_job_runs(_read(spark, root, "jobs"), _read(spark, root, "job_runs"), k)
     return out.withColumn("rank", F.col("rank").cast("int"))
 
 
 def job_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per job: total, finished, succeeded and failed runs, success rate and last failure."""
     return J.job_health(_read(spark, root, "jobs"), _read(spark, root, "job_runs"))
 
 
 def orphan_job_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Job ids that appear in job runs but not in the job table, with run counts and start range."""
     return J.orphan_job_runs(_read(spark, root, "jobs"), _read(spark, root, "job_runs"))
 
 
 def job_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per job: exact count of run durations and approximate median and 95th percentile."""
     return J.job_duration_percentiles(_read(spark, root, "job_runs"))
 
 

@@ -19,28 +19,34 @@ def _models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_info(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged model's standard columns."""
     return M.model_info(_models(spark, root))
 
 
 def model_metric_entries(spark: SparkSession, root: str) -> DataFrame:
+    """One row per element of each model's metric list, with its list position."""
     return M.metric_entries(_models(spark, root)).withColumn("position", F.col("position").cast("int"))
 
 
 def observed_model_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The (dataset, metric) pairs and parameter names that occur in logged models."""
     return M.observed_keys(_models(spark, root))
 
 
 def pivot_model_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, a map from metric column name to the last logged value; fails on name clashes."""
     models = _models(spark, root)
     M.check_metric_names(M.observed_keys(models))
     return M.metrics_map(models)
 
 
 def pivot_model_params(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, a map from 'param_<key>' to the last logged value."""
     return M.params_map(_models(spark, root))
 
 
 def dataset_metrics_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each metric column name split into dataset prefix (or 'general') and metric name."""
     return M.dataset_metrics_summary(_models(spark, root))
 
 
@@ -61,6 +67,7 @@ def models_for_experiment(spark: SparkSession, root: str, experiment_name: str |
 
 
 def best_model_per_dataset_metric(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment and metric pair, the model with the highest finite value."""
     return M.best_model_per_pair(_models(spark, root))
 
 

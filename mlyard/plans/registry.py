@@ -42,21 +42,25 @@ def newest_projects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """One row per cleaned feature table of each lookup, with its project and spine resolved."""
     return G.lookup_lineage(_read(spark, root, "projects"), _read(spark, root, "eol_definitions"),
                             _read(spark, root, "feature_lookups"))
 
 
 def clean_lookup_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each lookup's feature-table list stripped of white space and empty entries."""
     return _read(spark, root, "feature_lookups").select("id", clean_features("features").alias("features_clean"))
 
 
 def lookup_add_table(spark: SparkSession, root: str, catalog: str = "ml", schema: str = "recsys",
                      table: str = "customer_features") -> DataFrame:
+    """Each lookup's list with a three-part table name appended when not already present."""
     return _read(spark, root, "feature_lookups").select(
         "id", add_table("features", catalog, schema, table).alias("features_new"))
 
 
 def lookup_remove_at(spark: SparkSession, root: str, index: int = 0) -> DataFrame:
+    """Each lookup's list without the entry at a 0-based position."""
     return _read(spark, root, "feature_lookups").select("id", remove_at("features", index).alias("features_new"))
 
 

@@ -37,6 +37,7 @@ def _finish(query) -> None:
 
 
 def stream_run_state(spark: SparkSession, root: str) -> DataFrame:
+    """Run state maintained from the run event log read as a stream."""
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_run_state")
     _finish(S.start_run_state(_source(spark, root, "run_events"), table, ckpt))
@@ -44,6 +45,7 @@ def stream_run_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_latest_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Latest value per run and metric key maintained from the metric log read as a stream."""
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_latest_metrics")
     _finish(S.start_latest_metrics(_source(spark, root, "run_metrics"), table, ckpt))
@@ -51,6 +53,7 @@ def stream_latest_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_metric_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct runs per metric key and UTC hour, from the metric log read as a stream."""
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_metric_activity")
     _finish(S.start_metric_activity(_source(spark, root, "run_metrics"), table, ckpt))
@@ -58,6 +61,7 @@ def stream_metric_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_job_run_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Runs and failed runs per job and UTC day, from job runs read as a stream."""
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_job_run_daily")
     _finish(S.start_job_run_daily(_source(spark, root, "job_runs"), table, ckpt))
@@ -65,6 +69,7 @@ def stream_job_run_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows with features and defaults appended as spine rows arrive."""
     use_utc(spark)
     name, ckpt = _fresh(spark, "stream_training_rows")
     path = f"{warehouse_root(spark)}/{name}"

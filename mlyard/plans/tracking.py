@@ -19,31 +19,37 @@ def _state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of every created run, folded from the create/update event log."""
     use_utc(spark)
     return _state(spark, root)
 
 
 def latest_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Latest logged value per run and metric key."""
     use_utc(spark)
     return R.latest_metrics(read_table(spark, root, "run_metrics"))
 
 
 def current_params(spark: SparkSession, root: str) -> DataFrame:
+    """Current value per run and parameter key, flagging keys logged with different values."""
     use_utc(spark)
     return R.current_params(read_table(spark, root, "run_params"))
 
 
 def run_info(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's name, id, status, and start and end as timestamps."""
     use_utc(spark)
     return R.run_info(_state(spark, root))
 
 
 def format_run_times(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's start and end as UTC date-time text, 'N/A' when missing."""
     use_utc(spark)
     return R.run_times_text(_state(spark, root))
 
 
 def pivot_run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, a map from 'metric_<key>' to the latest value; fails on case-insensitive clashes."""
     use_utc(spark)
     metrics = read_table(spark, root, "run_metrics")
     R.check_key_names(metrics, "metric_")
@@ -51,6 +57,7 @@ def pivot_run_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pivot_run_params(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, a map from 'param_<key>' to the current value; fails on case-insensitive clashes."""
     use_utc(spark)
     params = read_table(spark, root, "run_params")
     R.check_key_names(params, "param_")
@@ -58,6 +65,7 @@ def pivot_run_params(spark: SparkSession, root: str) -> DataFrame:
 
 
 def runs_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Every run with its info, latest-metric map and current-parameter map."""
     use_utc(spark)
     return R.runs_wide(_state(spark, root), read_table(spark, root, "run_metrics"),
                        read_table(spark, root, "run_params"))
@@ -99,11 +107,13 @@ def wide_column_families(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metrics_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Long table of each run's latest metric values with the run's start, for plotting."""
     use_utc(spark)
     return R.metrics_timeline(_state(spark, root), R.latest_metrics(read_table(spark, root, "run_metrics")))
 
 
 def experiment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment: run counts in total and by status, and first and last start."""
     use_utc(spark)
     return R.experiment_summary(read_table(spark, root, "experiments"), _state(spark, root))
 
@@ -119,12 +129,14 @@ def browse_runs(spark: SparkSession, root: str, status: str = "FAILED", limit: i
 
 
 def best_run_per_experiment(spark: SparkSession, root: str, key: str = "val_loss") -> DataFrame:
+    """Per experiment, the run with the lowest finite latest value of `key`."""
     use_utc(spark)
     return R.best_run_per_experiment(read_table(spark, root, "experiments"), _state(spark, root),
                                      read_table(spark, root, "run_metrics"), key)
 
 
 def run_leaderboard(spark: SparkSession, root: str, key: str = "val_accuracy", k: int = 10) -> DataFrame:
+    """The k runs with the highest finite latest value of `key`, ranked."""
     use_utc(spark)
     board = R.leaderboard(_state(spark, root), read_table(spark, root, "run_metrics"), key, k)
     return board.withColumn("rank", F.col("rank").cast("int"))
@@ -132,33 +144,39 @@ def run_leaderboard(spark: SparkSession, root: str, key: str = "val_accuracy", k
 
 def param_effect_summary(spark: SparkSession, root: str, param: str = "optimizer",
                          metric: str = "val_loss") -> DataFrame:
+    """Per value of one parameter over finished runs: run count, mean and best metric."""
     use_utc(spark)
     return R.param_effect(_state(spark, root), read_table(spark, root, "run_metrics"),
                           read_table(spark, root, "run_params"), param, metric)
 
 
 def metric_history_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and metric key: counts, finite range, step range and last timestamp of the history."""
     use_utc(spark)
     return R.metric_history(read_table(spark, root, "run_metrics"))
 
 
 def top_logging_runs(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k runs logging the most metric rows, with their distinct key counts."""
     use_utc(spark)
     return R.top_logging_runs(read_table(spark, root, "run_metrics"), k).withColumn(
         "rank", F.col("rank").cast("int"))
 
 
 def run_duration_by_experiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment with finished runs: count, mean and longest duration."""
     use_utc(spark)
     return R.duration_by_experiment(read_table(spark, root, "experiments"), _state(spark, root))
 
 
 def approx_active_runs_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Runs logging metrics per experiment and UTC day."""
     use_utc(spark)
     return R.active_runs_per_day(_state(spark, root), read_table(spark, root, "run_metrics"))
 
 
 def metric_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per metric key: count of finite values and approximate 50th, 90th, 99th percentiles."""
     use_utc(spark)
     return R.value_percentiles(read_table(spark, root, "run_metrics"))
 
@@ -166,11 +184,13 @@ def metric_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def stale_running_runs(spark: SparkSession, root: str,
                        as_of: datetime = datetime(2026, 7, 1, tzinfo=timezone.utc),
                        age_hours: float = 48.0) -> DataFrame:
+    """Runs still RUNNING without an end, started more than `age_hours` before `as_of`."""
     use_utc(spark)
     return R.stale_running(_state(spark, root), as_of, age_hours)
 
 
 def run_event_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose event log has no create, several creates, or repeated events."""
     use_utc(spark)
     return R.event_anomalies(read_table(spark, root, "run_events"))
 

@@ -31,10 +31,12 @@ FEATURE_TABLE_NAME = "ml.recsys.customer_features"
 
 
 def spine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The spine: label id, customer, observation time and label of every training label."""
     return read_table(spark, root, "training_labels").select(*SPINE_COLUMNS)
 
 
 def customer_lookup(spark: SparkSession, root: str, defaults: dict | None = None) -> FeatureLookup:
+    """The customer feature lookup (tier, age, 30-day page views) keyed by customer_id."""
     return FeatureLookup(read_table(spark, root, "customer_features"), "customer_id", FEATURES,
                          defaults or {}, FEATURE_TABLE_NAME)
 

@@ -30,6 +30,7 @@ def sql_string_literal(text: str) -> str:
 
 
 def new_version_path(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """A fresh, unique folder for the next version of table `name`."""
     base = (root or warehouse_root(spark)).rstrip("/")
     stamp = f"v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     return f"{base}/{name.replace('.', '__')}/{stamp}"

@@ -13,6 +13,7 @@ from .schemas import SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table `name` under `root`."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -22,6 +23,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """Several tables under `root`, in the order named."""
     return [read_table(spark, root, name) for name in names]
 
 

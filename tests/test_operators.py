@@ -331,3 +331,31 @@ def test_repo_urls_parse(spark):
     o, r = repo_owner_and_name(F.col("u"))
     got = [(x[0], x[1]) for x in df.select(o, r).collect()]
     assert got == [("org-1", "repo-a"), ("org-1", "repo-a"), ("org-2", "repo-b"), (None, None), (None, None)]
+
+
+def test_metric_maps_round_trip_to_the_latest_values(spark, root):
+    from mlyard.sources.tables import read_table
+    latest = R.latest_metrics(read_table(spark, root, "run_metrics"))
+    maps = R.metrics_map(latest)
+    back = maps.select("run_id", F.explode("metrics").alias("name", "value")).select(
+        "run_id", F.expr("substr(name, 8)").alias("key"), "value")
+    from conftest import rows_of_spark
+    assert rows_of_spark(back) == rows_of_spark(latest.select("run_id", "key", "value"))
+
+
+def test_split_depends_only_on_the_key(spark):
+    from hypothesis import given, settings, strategies as st
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(st.integers(min_value=-2**62, max_value=2**62), min_size=1, max_size=40),
+           st.integers(min_value=0, max_value=10000), st.integers(min_value=0, max_value=10**6))
+    def check(keys, hundredths, seed):
+        df = spark.createDataFrame([(k,) for k in keys], "label_id bigint")
+        a = {r[0]: r[1] for r in split(df, "label_id", hundredths / 100, seed).collect()}
+        b = {r[0]: r[1] for r in split(df.repartition(3), "label_id", hundredths / 100, seed).collect()}
+        assert a == b
+        if hundredths == 0:
+            assert set(a.values()) <= {"train"}
+        if hundredths == 10000:
+            assert set(a.values()) <= {"eval"}
+    check()
