@@ -30,6 +30,12 @@ def _source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return stream_table(spark, root, name, file_glob=f"{name}.parquet")
 
 
+def _parallelism(spark: SparkSession) -> dict:
+    """State partitions and table buckets: one per core the cluster offers."""
+    n = spark.sparkContext.defaultParallelism
+    return {"state_partitions": n, "buckets": n}
+
+
 def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -40,7 +46,7 @@ def stream_run_state(spark: SparkSession, root: str) -> DataFrame:
     """Run state maintained from the run event log read as a stream."""
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_run_state")
-    _finish(S.start_run_state(_source(spark, root, "run_events"), table, ckpt))
+    _finish(S.start_run_state(_source(spark, root, "run_events"), table, ckpt, **_parallelism(spark)))
     return read_upsert_table(spark, table)
 
 
@@ -48,7 +54,7 @@ def stream_latest_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Latest value per run and metric key maintained from the metric log read as a stream."""
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_latest_metrics")
-    _finish(S.start_latest_metrics(_source(spark, root, "run_metrics"), table, ckpt))
+    _finish(S.start_latest_metrics(_source(spark, root, "run_metrics"), table, ckpt, **_parallelism(spark)))
     return read_upsert_table(spark, table)
 
 
@@ -56,7 +62,7 @@ def stream_metric_activity(spark: SparkSession, root: str) -> DataFrame:
     """Rows and distinct runs per metric key and UTC hour, from the metric log read as a stream."""
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_metric_activity")
-    _finish(S.start_metric_activity(_source(spark, root, "run_metrics"), table, ckpt))
+    _finish(S.start_metric_activity(_source(spark, root, "run_metrics"), table, ckpt, **_parallelism(spark)))
     return S.metric_activity_report(read_upsert_table(spark, table))
 
 
@@ -64,7 +70,7 @@ def stream_job_run_daily(spark: SparkSession, root: str) -> DataFrame:
     """Runs and failed runs per job and UTC day, from job runs read as a stream."""
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_job_run_daily")
-    _finish(S.start_job_run_daily(_source(spark, root, "job_runs"), table, ckpt))
+    _finish(S.start_job_run_daily(_source(spark, root, "job_runs"), table, ckpt, **_parallelism(spark)))
     return S.job_run_daily_report(read_upsert_table(spark, table))
 
 

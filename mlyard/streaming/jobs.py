@@ -24,38 +24,57 @@ from .sinks import UpsertTable
 
 
 def _start(df: DataFrame, sink: UpsertTable, checkpoint: str, name: str,
-           available_now: bool, processing_time: str | None) -> StreamingQuery:
+           available_now: bool, processing_time: str | None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start an update-mode query into `sink`.
+
+    `state_partitions` fixes the number of aggregation state partitions the
+    first time a checkpoint is used (later restarts keep the recorded
+    number); by default the session's shuffle partition count applies.
+    """
     writer = (df.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint).queryName(name))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def start_run_state(events: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                    processing_time: str | None = None, root: str | None = None) -> StreamingQuery:
+                    processing_time: str | None = None, root: str | None = None,
+                    state_partitions: int | None = None, buckets: int | None = None) -> StreamingQuery:
     """Keep `table` equal to the run state of all events read so far (highest event_seq per field)."""
-    return _start(R.run_state(events), UpsertTable(table, ["run_id"], root), checkpoint,
-                  f"run_state_{abs(hash(table)) % 10**8}", available_now, processing_time)
+    return _start(R.run_state(events), UpsertTable(table, ["run_id"], root, buckets), checkpoint,
+                  f"run_state_{abs(hash(table)) % 10**8}", available_now, processing_time, state_partitions)
 
 
 def start_latest_metrics(metrics: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                         processing_time: str | None = None, root: str | None = None) -> StreamingQuery:
+                         processing_time: str | None = None, root: str | None = None,
+                         state_partitions: int | None = None, buckets: int | None = None) -> StreamingQuery:
     """Keep `table` equal to the latest value per (run_id, key) of all metric rows read so far."""
-    return _start(R.latest_metrics(metrics), UpsertTable(table, ["run_id", "key"], root), checkpoint,
-                  f"latest_metrics_{abs(hash(table)) % 10**8}", available_now, processing_time)
+    return _start(R.latest_metrics(metrics), UpsertTable(table, ["run_id", "key"], root, buckets), checkpoint,
+                  f"latest_metrics_{abs(hash(table)) % 10**8}", available_now, processing_time, state_partitions)
 
 
 def start_metric_activity(metrics: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                          processing_time: str | None = None, root: str | None = None) -> StreamingQuery:
+                          processing_time: str | None = None, root: str | None = None,
+                          state_partitions: int | None = None, buckets: int | None = None) -> StreamingQuery:
     """Keep `table` with rows per (key, UTC hour, run_id); `metric_activity_report` rolls it up."""
     counts = (metrics.where(F.col("timestamp").isNotNull())
               .groupBy("key", epoch_ms_hour("timestamp").alias("hour"), "run_id")
               .agg(F.count(F.lit(1)).alias("rows")))
-    return _start(counts, UpsertTable(table, ["key", "hour", "run_id"], root), checkpoint,
-                  f"metric_activity_{abs(hash(table)) % 10**8}", available_now, processing_time)
+    return _start(counts, UpsertTable(table, ["key", "hour", "run_id"], root, buckets), checkpoint,
+                  f"metric_activity_{abs(hash(table)) % 10**8}", available_now, processing_time, state_partitions)
 
 
 def metric_activity_report(table: DataFrame) -> DataFrame:
@@ -65,7 +84,8 @@ def metric_activity_report(table: DataFrame) -> DataFrame:
 
 
 def start_job_run_daily(job_runs: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                        processing_time: str | None = None, root: str | None = None) -> StreamingQuery:
+                        processing_time: str | None = None, root: str | None = None,
+                        state_partitions: int | None = None, buckets: int | None = None) -> StreamingQuery:
     """Keep `table` with one row per (job_id, UTC day, run_id) and whether the run failed.
 
     Keying by run_id makes repeated rows count once however they arrive.
@@ -74,8 +94,8 @@ def start_job_run_daily(job_runs: DataFrame, table: str, checkpoint: str, availa
     runs = (job_runs.where(s.isNotNull() & (s != 0))
             .groupBy("job_id", epoch_ms_day("start_time").alias("day"), "run_id")
             .agg(F.max(F.col("state")["result_state"].isin(FAILED_RESULTS)).alias("failed")))
-    return _start(runs, UpsertTable(table, ["job_id", "day", "run_id"], root), checkpoint,
-                  f"job_run_daily_{abs(hash(table)) % 10**8}", available_now, processing_time)
+    return _start(runs, UpsertTable(table, ["job_id", "day", "run_id"], root, buckets), checkpoint,
+                  f"job_run_daily_{abs(hash(table)) % 10**8}", available_now, processing_time, state_partitions)
 
 
 def job_run_daily_report(table: DataFrame) -> DataFrame:
