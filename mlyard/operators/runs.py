@@ -325,6 +325,21 @@ def param_effect(state: DataFrame, metrics: DataFrame, params: DataFrame, param:
                  F.min("value").alias("min_value")))
 
 
+def param_sweep(state: DataFrame, current: DataFrame) -> DataFrame:
+    """Per experiment and parameter key: runs that set it, distinct values, and the most common value.
+
+    Shows which hyperparameters an experiment swept.  Counts are built per
+    (experiment, key, value) first and then rolled up, so a popular key is
+    combined map-side in both steps.  Ties for the most common value go to
+    the smaller value.
+    """
+    per_value = (current.join(state.select("run_id", "experiment_id"), "run_id")
+                 .groupBy("experiment_id", "key", "value").agg(F.count(F.lit(1)).alias("_n")))
+    return (per_value.groupBy("experiment_id", "key")
+            .agg(F.sum("_n").cast("bigint").alias("runs"), F.count(F.lit(1)).alias("distinct_values"),
+                 F.min_by("value", F.struct((-F.col("_n")).alias("n"), F.col("value"))).alias("most_common_value")))
+
+
 def active_runs_per_day(state: DataFrame, metrics: DataFrame) -> DataFrame:
     """Distinct runs logging metrics per (experiment_id, UTC day).
 

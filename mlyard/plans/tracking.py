@@ -181,6 +181,12 @@ def metric_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return R.value_percentiles(read_table(spark, root, "run_metrics"))
 
 
+def param_sweep_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment and parameter key: runs setting it, distinct current values, most common value."""
+    use_utc(spark)
+    return R.param_sweep(_state(spark, root), R.current_params(read_table(spark, root, "run_params")))
+
+
 def stale_running_runs(spark: SparkSession, root: str,
                        as_of: datetime = datetime(2026, 7, 1, tzinfo=timezone.utc),
                        age_hours: float = 48.0) -> DataFrame:
@@ -427,6 +433,16 @@ SELECT run_id, creates, updates, repeated_events, creates = 0 AS no_create
 FROM r WHERE creates = 0 OR creates > 1 OR repeated_events > 0
 """
 
+PARAM_SWEEP_SUMMARY_SQL = f"""
+WITH s AS ({RUN_STATE_SQL}), p AS ({CURRENT_PARAMS_SQL}),
+ v AS (SELECT s.experiment_id, p.key, p.value, count(*) AS n FROM p JOIN s USING (run_id)
+       GROUP BY s.experiment_id, p.key, p.value),
+ r AS (SELECT *, row_number() OVER (PARTITION BY experiment_id, key ORDER BY n DESC, value) AS rn FROM v)
+SELECT experiment_id, key, sum(n) AS runs, count(*) AS distinct_values,
+       max(value) FILTER (WHERE rn = 1) AS most_common_value
+FROM r GROUP BY experiment_id, key
+"""
+
 COMPACT_METRIC_LOG_SQL = """
 SELECT DISTINCT run_id, key, value, step, "timestamp" FROM run_metrics
 """

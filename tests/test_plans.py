@@ -18,7 +18,7 @@ READ_ONLY_JOBS = [
     K.pivot_run_params, K.runs_wide, K.wide_column_families, K.metrics_timeline, K.experiment_summary,
     K.best_run_per_experiment, K.run_leaderboard, K.param_effect_summary, K.metric_history_stats,
     K.top_logging_runs, K.run_duration_by_experiment, K.approx_active_runs_per_day, K.metric_value_percentiles,
-    K.stale_running_runs, K.run_event_anomalies,
+    K.stale_running_runs, K.run_event_anomalies, K.param_sweep_summary,
     M.model_info, M.model_metric_entries, M.observed_model_keys, M.pivot_model_metrics, M.pivot_model_params,
     M.dataset_metrics_summary, M.best_model_per_dataset_metric, M.model_source_runs,
     J.jobs_flat, J.job_stats, J.job_run_durations, J.recent_job_runs, J.job_health, J.orphan_job_runs,

@@ -38,6 +38,7 @@ CASES = [
     (K.run_duration_by_experiment, K.RUN_DURATION_BY_EXPERIMENT_SQL),
     (K.approx_active_runs_per_day, K.APPROX_ACTIVE_RUNS_PER_DAY_SQL),
     (K.stale_running_runs, K.STALE_RUNNING_RUNS_SQL),
+    (K.param_sweep_summary, K.PARAM_SWEEP_SUMMARY_SQL),
     (K.run_event_anomalies, K.RUN_EVENT_ANOMALIES_SQL),
     (M.model_info, M.MODEL_INFO_SQL),
     (M.model_metric_entries, M.MODEL_METRIC_ENTRIES_SQL),
