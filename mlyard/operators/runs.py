@@ -156,16 +156,22 @@ def runs_wide(state: DataFrame, metrics: DataFrame, params: DataFrame, prefilter
                     F.coalesce("params", empty_p).alias("params")))
 
 
-def for_experiment(df: DataFrame, experiments: DataFrame, name: str) -> DataFrame:
-    """Rows of `df` whose experiment_id belongs to the experiment named exactly `name`.
+def for_experiment(df: DataFrame, experiments: DataFrame, name: str | Sequence[str] | DataFrame) -> DataFrame:
+    """Rows of `df` whose experiment_id belongs to an experiment named exactly `name`.
 
-    An unknown name gives no rows.
+    `name` is one name, a list of names, or a DataFrame with a `name`
+    column (many experiments in one job).  Unknown names give no rows.
     """
-    ids = experiments.where(F.col("name") == F.lit(name)).select("experiment_id")
-    return df.join(ids, "experiment_id", "left_semi")
+    if isinstance(name, DataFrame):
+        named = experiments.join(name.select("name").distinct(), "name", "left_semi")
+    elif isinstance(name, str):
+        named = experiments.where(F.col("name") == F.lit(name))
+    else:
+        named = experiments.where(F.col("name").isin(list(name)))
+    return df.join(named.select("experiment_id"), "experiment_id", "left_semi")
 
 
-def experiment_runs(state: DataFrame, experiments: DataFrame, name: str) -> DataFrame:
+def experiment_runs(state: DataFrame, experiments: DataFrame, name: str | Sequence[str] | DataFrame) -> DataFrame:
     """Runs of the experiment named exactly `name`."""
     return for_experiment(state, experiments, name)
 

@@ -359,3 +359,20 @@ def test_split_depends_only_on_the_key(spark):
         if hundredths == 10000:
             assert set(a.values()) <= {"eval"}
     check()
+
+
+def test_persistent_spine_view_and_many_experiments(spark):
+    from mlyard.sources import spine
+    import uuid
+    table = f"t_runs_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([(1, "e1"), (2, "e2"), (3, "e3")], "label_id bigint, experiment_id string") \
+        .write.saveAsTable(table)
+    v = spine(spark, f"SELECT * FROM {table} WHERE label_id > 1", view="default.t_spine_view", persistent=True)
+    assert v.count() == 2 and spark.catalog.tableExists("default.t_spine_view")
+    with pytest.raises(ValueError):
+        spine(spark, "SELECT 1", args={"x": 1}, view="default.v2", persistent=True)
+    exps = spark.createDataFrame([("e1", "one", None), ("e2", "two", None), ("e3", "three", None)], S.EXPERIMENTS)
+    runs = spark.table(table)
+    assert R.for_experiment(runs, exps, ["one", "three"]).count() == 2
+    names = spark.createDataFrame([("two",), ("two",), ("nope",)], "name string")
+    assert [r["label_id"] for r in R.for_experiment(runs, exps, names).collect()] == [2]
