@@ -26,7 +26,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FOUND = "__lookup_found"
+FOUND_COLUMN = "__lookup_found"
+_FOUND = FOUND_COLUMN
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.time import epoch_ms_day, epoch_ms_hour
 from ..operators import runs as R
-from ..operators.features import FeatureLookup, training_set
+from ..operators.features import FOUND_COLUMN, FeatureLookup, training_set, unique_feature_rows
 from ..operators.jobs import FAILED_RESULTS
 from .sinks import UpsertTable
 
@@ -108,12 +108,18 @@ def start_training_rows(spine: DataFrame, lookups: list[FeatureLookup], path: st
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Append a training row for every arriving spine row to the Parquet folder `path`.
 
-    The feature tables are static: they are reduced once per micro-batch
-    plan and joined to the new spine rows (stream-static left join).  The
-    file sink's commit log makes each spine row appear exactly once in
-    `path` across restarts; read it with `spark.read.parquet(path)`.
+    The feature tables are static: each is read and reduced to one row per
+    key once, at start, and checkpointed to the shared checkpoint folder;
+    every micro-batch then joins its new spine rows to those files
+    (stream-static left join).  The file sink's commit log makes each spine
+    row appear exactly once in `path` across restarts; read it with
+    `spark.read.parquet(path)`.
     """
-    rows = training_set(spine, lookups)
+    reduced = [FeatureLookup(unique_feature_rows(lk.table, lk.lookup_key, lk.feature_names)
+                             .drop(FOUND_COLUMN).checkpoint(),
+                             lk.lookup_key, lk.feature_names, lk.default_values, lk.table_name)
+               for lk in lookups]
+    rows = training_set(spine, reduced)
     writer = (rows.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", path))
     if available_now:
