@@ -376,3 +376,11 @@ def test_persistent_spine_view_and_many_experiments(spark):
     assert R.for_experiment(runs, exps, ["one", "three"]).count() == 2
     names = spark.createDataFrame([("two",), ("two",), ("nope",)], "name string")
     assert [r["label_id"] for r in R.for_experiment(runs, exps, names).collect()] == [2]
+
+
+def test_command_line_finds_jobs():
+    from mlyard.__main__ import find_job
+    from mlyard.plans import tracking
+    assert find_job("run_state") is tracking.run_state
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
