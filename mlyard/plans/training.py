@@ -15,7 +15,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from ..operators.features import FeatureLookup, coverage, split, training_set
 from ..sinks.publish import append_rows, new_version_path, point_table, upsert_rows
