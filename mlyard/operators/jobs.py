@@ -135,6 +135,34 @@ def orphan_job_runs(jobs: DataFrame, job_runs: DataFrame) -> DataFrame:
                     from_epoch_ms("_last").alias("last_start")))
 
 
+def failure_streaks(jobs: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """Per job: failed runs started after its most recent successful run (the current streak).
+
+    The last success per job is one partial aggregate; the runs then meet
+    that one-row-per-job table in a join (split by adaptive execution when
+    a job owns a large share of runs) and are counted with another partial
+    aggregate -- no per-job window over all runs.  Runs with other results
+    neither count nor break the streak.  Starts of 0 or NULL are ignored.
+    """
+    result = F.col("state")["result_state"]
+    s = F.col("start_time")
+    runs = distinct_runs(job_runs).where(s.isNotNull() & (s != 0)).select("job_id", "run_id", "start_time",
+                                                                        result.alias("result_state"))
+    last_ok = (runs.where(F.col("result_state") == "SUCCESS").groupBy("job_id")
+               .agg(F.max("start_time").alias("_last_success")))
+    failed = F.col("result_state").isin(FAILED_RESULTS)
+    after = F.col("_last_success").isNull() | (F.col("start_time") > F.col("_last_success"))
+    streak = (runs.where(failed).join(last_ok, "job_id", "left").where(after)
+              .groupBy("job_id").agg(F.count(F.lit(1)).alias("failures_since_success"),
+                                     F.min("start_time").alias("_streak_start")))
+    flat = jobs_flat(jobs).select("job_id", "job_name")
+    return (flat.join(last_ok, "job_id", "left").join(streak, "job_id", "left")
+            .select("job_id", "job_name",
+                    F.coalesce("failures_since_success", F.lit(0).cast("bigint")).alias("failures_since_success"),
+                    from_epoch_ms("_last_success").alias("last_success"),
+                    from_epoch_ms("_streak_start").alias("streak_started")))
+
+
 def job_duration_percentiles(job_runs: DataFrame, quantiles: Sequence[float] = (0.5, 0.95),
                              accuracy: int = 10000) -> DataFrame:
     """Per job: exact count of durations and approximate percentiles (rank error <= n / accuracy)."""

@@ -52,6 +52,11 @@ def job_duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return J.job_duration_percentiles(_read(spark, root, "job_runs"))
 
 
+def job_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per job: failed runs since its last success, when that success started, and when the streak began."""
+    return J.failure_streaks(_read(spark, root, "jobs"), _read(spark, root, "job_runs"))
+
+
 def refresh_jobs_report(spark: SparkSession, root: str, flat_table: str = "jobs_flat",
                         stats_table: str = "job_stats", recent_table: str = "recent_job_runs",
                         k: int = 5, out_root: str | None = None) -> DataFrame:
@@ -130,6 +135,20 @@ SELECT f.job_id, f.job_name, coalesce(a.total_runs, 0) AS total_runs, coalesce(a
 FROM f LEFT JOIN a USING (job_id)
 """
 
+JOB_FAILURE_STREAKS_SQL = f"""
+WITH f AS ({JOBS_FLAT_SQL}),
+ r AS (SELECT job_id, start_time, state.result_state AS rs FROM (SELECT DISTINCT * FROM job_runs)
+       WHERE start_time IS NOT NULL AND start_time <> 0),
+ ok AS (SELECT job_id, max(start_time) AS last_ok FROM r WHERE rs = 'SUCCESS' GROUP BY job_id),
+ st AS (SELECT r.job_id, count(*) AS n, min(r.start_time) AS first_fail
+        FROM r LEFT JOIN ok USING (job_id)
+        WHERE r.rs IN ('FAILED', 'TIMEDOUT') AND (ok.last_ok IS NULL OR r.start_time > ok.last_ok)
+        GROUP BY r.job_id)
+SELECT f.job_id, f.job_name, coalesce(st.n, 0) AS failures_since_success, epoch_ms(ok.last_ok) AS last_success,
+       epoch_ms(st.first_fail) AS streak_started
+FROM f LEFT JOIN ok USING (job_id) LEFT JOIN st USING (job_id)
+"""
+
 ORPHAN_JOB_RUNS_SQL = """
 SELECT job_id, count(*) AS run_count,
        epoch_ms(min(nullif(start_time, 0))) AS first_start, epoch_ms(max(nullif(start_time, 0))) AS last_start

@@ -384,3 +384,21 @@ def test_command_line_finds_jobs():
     assert find_job("run_state") is tracking.run_state
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_failure_streaks(spark):
+    jobs = spark.createDataFrame([(1, 1, "u", None), (2, 1, "u", None), (3, 1, "u", None)], S.JOBS)
+    def st(result):
+        return {"life_cycle_state": "TERMINATED", "result_state": result, "state_message": None}
+    runs = spark.createDataFrame([
+        (10, 1, "r", st("FAILED"), 100, 1, "t"), (11, 1, "r", st("SUCCESS"), 200, 1, "t"),
+        (12, 1, "r", st("CANCELED"), 300, 1, "t"), (13, 1, "r", st("TIMEDOUT"), 400, 1, "t"),
+        (14, 1, "r", st("FAILED"), 500, 1, "t"), (14, 1, "r", st("FAILED"), 500, 1, "t"),
+        (20, 2, "r", st("FAILED"), 50, 1, "t"), (21, 2, "r", None, 60, 1, "t")], S.JOB_RUNS)
+    out = {r["job_id"]: (r["failures_since_success"], r["last_success"], r["streak_started"])
+           for r in J.failure_streaks(jobs, runs).collect()}
+    from datetime import timedelta
+
+    def ms(v):
+        return datetime(1970, 1, 1) + timedelta(milliseconds=v)
+    assert out == {1: (2, ms(200), ms(400)), 2: (1, None, ms(50)), 3: (0, None, None)}

@@ -22,7 +22,7 @@ READ_ONLY_JOBS = [
     M.model_info, M.model_metric_entries, M.observed_model_keys, M.pivot_model_metrics, M.pivot_model_params,
     M.dataset_metrics_summary, M.best_model_per_dataset_metric, M.model_source_runs,
     J.jobs_flat, J.job_stats, J.job_run_durations, J.recent_job_runs, J.job_health, J.orphan_job_runs,
-    J.job_duration_percentiles,
+    J.job_duration_percentiles, J.job_failure_streaks,
     G.newest_projects, G.lookup_lineage, G.clean_lookup_features, G.lookup_add_table, G.lookup_remove_at,
 ]
 

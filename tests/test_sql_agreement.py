@@ -54,6 +54,7 @@ CASES = [
     (J.recent_job_runs, J.RECENT_JOB_RUNS_SQL),
     (J.job_health, J.JOB_HEALTH_SQL),
     (J.orphan_job_runs, J.ORPHAN_JOB_RUNS_SQL),
+    (J.job_failure_streaks, J.JOB_FAILURE_STREAKS_SQL),
     (G.registry_listing, G.REGISTRY_LISTING_SQL),
     (G.newest_projects, G.NEWEST_PER_KEY_SQL),
     (G.clean_lookup_features, G.CLEAN_LOOKUP_FEATURES_SQL),
