@@ -36,7 +36,10 @@ def spark():
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def root(request):
     """The standard tables, and a small copy with NULLs, repeated rows and repeated keys."""
-    return data_dir(request.param)
+    folder = data_dir(request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables under TEST_DATA_DIR")
+    return folder
 
 
 @pytest.fixture(scope="session")
