@@ -23,6 +23,7 @@ STANDARD_COLUMNS = ["model_id", "model_name", "catalog_name", "schema_name", "cr
 # Dataset prefixes recognised in metric column names (compared lower-case).
 DATASET_PREFIXES = ["train", "validation", "val", "test", "eval", "evaluation"]
 
+
 def _empty(dtype: str) -> Column:
     return F.array().cast(dtype)
 
@@ -69,20 +70,34 @@ def metric_column_name(dataset: Column, key: Column) -> Column:
     return F.when(dataset.isNull(), key).otherwise(F.concat(dataset, F.lit("_"), key))
 
 
+def _last_per_group(entries: Column, group: list[str], payload: list[str]) -> Column:
+    """Per distinct `group` fields of a list, its last entry in list order (O(n log n) in the row).
+
+    Entries are tagged with their negated position and sorted, so each group's
+    latest entry comes first within the group; an entry is kept when its
+    group differs from the previous one.
+    """
+    tagged = F.transform(entries, lambda e, i: F.struct(*[e[g].alias(g) for g in group],
+                                                        (-i).alias("_neg_pos"),
+                                                        *[e[p].alias(p) for p in payload]))
+    ordered = F.array_sort(tagged)
+
+    def group_of(e: Column) -> Column:
+        return F.struct(*[e[g] for g in group])
+
+    firsts = F.filter(ordered, lambda e, i: (i == 0) | ~group_of(e).eqNullSafe(group_of(F.element_at(ordered, i))))
+    return F.transform(firsts, lambda e: F.struct(*[e[c].alias(c) for c in [*group, *payload]]))
+
+
 def last_metric_per_pair(col: Column) -> Column:
     """Per (dataset, key) pair of one model's list, the last entry in list order."""
-    def pair(e: Column) -> Column:
-        return F.struct(e["dataset_name"].alias("d"), e["key"].alias("k"))
-    pairs = F.array_distinct(F.transform(col, pair))
-    return F.transform(pairs, lambda p: F.element_at(
-        F.filter(col, lambda e: pair(e).eqNullSafe(p)), -1))
+    return _last_per_group(col, ["dataset_name", "key"], ["value"])
 
 
 def last_param_per_key(col: Column) -> Column:
     """Per parameter key of one model's list, the last entry in list order."""
     kept = F.filter(F.coalesce(col, _empty(_PARAM_LIST)), lambda x: x["key"].isNotNull())
-    keys = F.array_distinct(F.transform(kept, lambda x: x["key"]))
-    return F.transform(keys, lambda k: F.element_at(F.filter(kept, lambda e: e["key"] == k), -1))
+    return _last_per_group(kept, ["key"], ["value"])
 
 
 def model_metric_values(models: DataFrame) -> DataFrame:
