@@ -32,9 +32,14 @@ _METRIC_LIST = "array<struct<key:string,value:double,dataset_name:string,step:bi
 _PARAM_LIST = "array<struct<key:string,value:string>>"
 
 
+# Fixed catalog and schema labels shown for every logged model.
+MODEL_CATALOG_LABEL = "mlflow"
+MODEL_SCHEMA_LABEL = "logged_models"
+
+
 def _info_columns() -> list[Column]:
     return [F.col("model_id"), F.col("name").alias("model_name"),
-            F.lit("mlflow").alias("catalog_name"), F.lit("logged_models").alias("schema_name"),
+            F.lit(MODEL_CATALOG_LABEL).alias("catalog_name"), F.lit(MODEL_SCHEMA_LABEL).alias("schema_name"),
             from_epoch_ms("creation_timestamp").alias("creation_timestamp"),
             from_epoch_ms("last_updated_timestamp").alias("last_updated_timestamp"),
             F.col("user_id"), F.coalesce("description", F.lit("")).alias("description")]

@@ -99,7 +99,7 @@ NON_EMPTY = {
 }
 
 
-def _verdict(df: DataFrame, table: str, project_ids: DataFrame | None,
+def _with_reason(df: DataFrame, table: str, project_ids: DataFrame | None,
              spine_ids: DataFrame | None) -> DataFrame:
     checks: list[tuple[Column, str]] = []
     checks.append((F.greatest(*[F.col(c).isNull() for c in REQUIRED[table]])
@@ -133,17 +133,17 @@ def validate_registry(projects: DataFrame, spines: DataFrame, lookups: DataFrame
     spine_ids = spines.where(F.col("id").isNotNull()).select(
         F.col("id").alias("eol_id"), F.lit(True).alias("_spine_known")).dropDuplicates(["eol_id"])
     return {
-        "projects": _verdict(projects, "projects", None, None),
-        "eol_definitions": _verdict(spines, "eol_definitions", project_ids, None),
-        "feature_lookups": _verdict(lookups, "feature_lookups", project_ids, spine_ids),
+        "projects": _with_reason(projects, "projects", None, None),
+        "eol_definitions": _with_reason(spines, "eol_definitions", project_ids, None),
+        "feature_lookups": _with_reason(lookups, "feature_lookups", project_ids, spine_ids),
     }
 
 
-def validation_report(verdicts: dict[str, DataFrame]) -> DataFrame:
+def validation_report(checked: dict[str, DataFrame]) -> DataFrame:
     """(table_name, id, valid, reason) for every row of every validated table."""
     parts = [df.select(F.lit(name).alias("table_name"), F.col("id"),
                        F.col("reason").isNull().alias("valid"), "reason")
-             for name, df in verdicts.items()]
+             for name, df in checked.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -111,11 +111,11 @@ def validate_registry(spark: SparkSession, root: str, clean_suffix: str = "_clea
                       quarantine_table: str = "registry_quarantine", out_root: str | None = None) -> DataFrame:
     """Check every registry row; write valid rows to the clean tables and failing rows, with
     their reason, to the quarantine table.  Returns (table_name, id, valid, reason)."""
-    verdicts = G.validate_registry(_read(spark, root, "projects"), _read(spark, root, "eol_definitions"),
+    checked = G.validate_registry(_read(spark, root, "projects"), _read(spark, root, "eol_definitions"),
                                    _read(spark, root, "feature_lookups"))
-    report = G.validation_report(verdicts)
+    report = G.validation_report(checked)
     outputs = {f"{name}{clean_suffix}": df.where(F.col("reason").isNull()).drop("reason")
-               for name, df in verdicts.items()}
+               for name, df in checked.items()}
     outputs[quarantine_table] = report.where(~F.col("valid")).select("table_name", "id", "reason")
     publish_tables(outputs, out_root)
     return report
