@@ -14,6 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column reference that takes `name` literally (dots and back-quotes included)."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def observed_map_keys(df: DataFrame, map_col: str) -> list[str]:
     """Distinct keys of a map column over all rows, in binary order."""
     rows = df.select(F.explode(F.map_keys(map_col)).alias("k")).distinct().collect()
@@ -48,7 +53,7 @@ def gather(df: DataFrame, fixed: Sequence[str], families: Sequence[tuple[str, Se
     cols: list[Column] = [F.col(c) for c in fixed]
     for map_col, names in families:
         if names:
-            m = F.create_map(*[x for n in names for x in (F.lit(n), F.col(f"`{n}`"))])
+            m = F.create_map(*[x for n in names for x in (F.lit(n), F.col(quoted(n)))])
             cols.append(F.map_filter(m, lambda k, v: v.isNotNull()).alias(map_col))
         else:
             cols.append(F.create_map().alias(map_col))
@@ -58,4 +63,4 @@ def gather(df: DataFrame, fixed: Sequence[str], families: Sequence[tuple[str, Se
 def select_family(wide: DataFrame, prefix: str, keep: Sequence[str] = ("run_id",)) -> DataFrame:
     """`keep` columns plus every column whose name starts with `prefix` (one column family)."""
     family = [c for c in wide.columns if c.startswith(prefix)]
-    return wide.select(*[F.col(f"`{c}`") for c in [*keep, *family]])
+    return wide.select(*[F.col(quoted(c)) for c in [*keep, *family]])

@@ -402,3 +402,14 @@ def test_failure_streaks(spark):
     def ms(v):
         return datetime(1970, 1, 1) + timedelta(milliseconds=v)
     assert out == {1: (2, ms(200), ms(400)), 2: (1, None, ms(50)), 3: (0, None, None)}
+
+
+def test_spread_and_gather_keep_odd_names(spark):
+    from mlyard.operators.wide import gather, spread
+    names = ["metric_a.b", "metric_x`y", "metric_plain"]
+    df = spark.createDataFrame([("r1", {"metric_a.b": 1.0, "metric_x`y": 2.0}), ("r2", {"metric_plain": 3.0})],
+                               "run_id string, metrics map<string,double>")
+    wide = spread(df, ["run_id"], [("metrics", names)])
+    assert wide.columns == ["run_id", *names]
+    back = {r["run_id"]: r["metrics"] for r in gather(wide, ["run_id"], [("metrics", names)]).collect()}
+    assert back == {"r1": {"metric_a.b": 1.0, "metric_x`y": 2.0}, "r2": {"metric_plain": 3.0}}
