@@ -69,11 +69,14 @@ def start_latest_metrics(metrics: DataFrame, table: str, checkpoint: str, availa
 def start_metric_activity(metrics: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                           processing_time: str | None = None, root: str | None = None,
                           state_partitions: int | None = None, buckets: int | None = None) -> StreamingQuery:
-    """Keep `table` with rows per (key, UTC hour, run_id); `metric_activity_report` rolls it up."""
+    """Keep `table` with rows per (key, UTC hour, run_id); `metric_activity_report` rolls it up.
+
+    The table is partitioned by UTC week, so each micro-batch rewrites only the weeks it touched.
+    """
     counts = (metrics.where(F.col("timestamp").isNotNull())
               .groupBy("key", epoch_ms_hour("timestamp").alias("hour"), "run_id")
               .agg(F.count(F.lit(1)).alias("rows")))
-    return _start(counts, UpsertTable(table, ["key", "hour", "run_id"], root, buckets), checkpoint,
+    return _start(counts, UpsertTable(table, ["key", "hour", "run_id"], root, buckets, day_of="hour"), checkpoint,
                   f"metric_activity_{abs(hash(table)) % 10**8}", available_now, processing_time, state_partitions)
 
 
@@ -88,13 +91,14 @@ def start_job_run_daily(job_runs: DataFrame, table: str, checkpoint: str, availa
                         state_partitions: int | None = None, buckets: int | None = None) -> StreamingQuery:
     """Keep `table` with one row per (job_id, UTC day, run_id) and whether the run failed.
 
-    Keying by run_id makes repeated rows count once however they arrive.
+    Keying by run_id makes repeated rows count once however they arrive.  The table is
+    partitioned by week, so each micro-batch rewrites only the weeks it touched.
     """
     s = F.col("start_time")
     runs = (job_runs.where(s.isNotNull() & (s != 0))
             .groupBy("job_id", epoch_ms_day("start_time").alias("day"), "run_id")
             .agg(F.max(F.col("state")["result_state"].isin(FAILED_RESULTS)).alias("failed")))
-    return _start(runs, UpsertTable(table, ["job_id", "day", "run_id"], root, buckets), checkpoint,
+    return _start(runs, UpsertTable(table, ["job_id", "day", "run_id"], root, buckets, day_of="day"), checkpoint,
                   f"job_run_daily_{abs(hash(table)) % 10**8}", available_now, processing_time, state_partitions)
 
 

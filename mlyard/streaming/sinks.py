@@ -5,8 +5,10 @@ of a streaming aggregation run in update mode.  The aggregation state in
 the checkpointed state store is the source of truth; each micro-batch
 carries the new full values of the keys it changed.
 
-The table is partitioned by a hash bucket of the key (`_bucket`), and each
-partition has its own location.  A micro-batch
+The table is partitioned by a bucket of the key (`_bucket`), and each
+partition has its own location.  By default the bucket is a hash of the
+key; for time-keyed reports it is the key's UTC week, so a micro-batch of
+recent rows touches only recent weeks.  A micro-batch
 
 1. writes its changed rows once, partitioned by bucket (so the stateful plan
    runs once and everything after reads plain files);
@@ -36,14 +38,21 @@ BUCKET = "_bucket"
 
 
 class UpsertTable:
-    def __init__(self, table: str, keys: Sequence[str], root: str | None = None, buckets: int | None = None):
-        """`buckets` defaults to the session's shuffle partition count."""
+    def __init__(self, table: str, keys: Sequence[str], root: str | None = None, buckets: int | None = None,
+                 day_of: str | None = None):
+        """`buckets` (hash buckets) defaults to the session's shuffle partition count; with
+        `day_of`, the bucket is instead the UTC week number (days since 1970-01-01 divided by 7)
+        of that date or timestamp key column."""
         self.table = table
         self.keys = list(keys)
         self.root = root
         self.buckets = buckets
+        self.day_of = day_of
 
     def bucket_of(self, spark: SparkSession) -> F.Column:
+        if self.day_of:
+            days = F.datediff(F.to_date(F.col(self.day_of)), F.lit("1970-01-01").cast("date"))
+            return F.floor(days / F.lit(7)).cast("int")
         n = self.buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(n)).cast("int")
 
