@@ -80,5 +80,6 @@ def stream_training_rows(spark: SparkSession, root: str) -> DataFrame:
     name, ckpt = _fresh(spark, "stream_training_rows")
     path = f"{warehouse_root(spark)}/{name}"
     spine = _source(spark, root, "training_labels").select(*SPINE_COLUMNS)
-    _finish(S.start_training_rows(spine, [customer_lookup(spark, root, DEFAULTS)], path, ckpt))
+    _finish(S.start_training_rows(spine, [customer_lookup(spark, root, DEFAULTS)], path, ckpt,
+                                  buckets=_parallelism(spark)["buckets"]))
     return spark.read.parquet(path)

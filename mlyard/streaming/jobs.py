@@ -12,6 +12,8 @@ keys, which is the size of the output table itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -108,21 +110,33 @@ def job_run_daily_report(table: DataFrame) -> DataFrame:
                                               F.count_if(F.coalesce("failed", F.lit(False))).alias("failed"))
 
 
+def _bucketed_features(lk: FeatureLookup, buckets: int, folder: str) -> FeatureLookup:
+    """The lookup's features reduced to one row per key once, stored bucketed by the key."""
+    spark = lk.table.sparkSession
+    name = f"stream_features_{uuid.uuid4().hex[:12]}"
+    (unique_feature_rows(lk.table, lk.lookup_key, lk.feature_names).drop(FOUND_COLUMN)
+     .write.format("parquet").bucketBy(buckets, lk.lookup_key).sortBy(lk.lookup_key)
+     .option("path", f"{folder}/{name}").saveAsTable(name))
+    return FeatureLookup(spark.table(name), lk.lookup_key, lk.feature_names, lk.default_values, lk.table_name)
+
+
 def start_training_rows(spine: DataFrame, lookups: list[FeatureLookup], path: str, checkpoint: str,
-                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                        available_now: bool = True, processing_time: str | None = None,
+                        buckets: int | None = None) -> StreamingQuery:
     """Append a training row for every arriving spine row to the Parquet folder `path`.
 
     The feature tables are static: each is read and reduced to one row per
-    key once, at start, and checkpointed to the shared checkpoint folder;
-    every micro-batch then joins its new spine rows to those files
-    (stream-static left join).  The file sink's commit log makes each spine
-    row appear exactly once in `path` across restarts; read it with
-    `spark.read.parquet(path)`.
+    key once, at start, and stored as a table bucketed by the lookup key
+    (next to `path`).  Every micro-batch then joins its new spine rows to
+    it (stream-static left join): Spark broadcasts a small feature table
+    (its size is known from the written files) and otherwise shuffles only
+    the micro-batch's spine rows into the buckets, never the feature table.
+    The file sink's commit log makes each spine row appear exactly once in
+    `path` across restarts; read it with `spark.read.parquet(path)`.
     """
-    reduced = [FeatureLookup(unique_feature_rows(lk.table, lk.lookup_key, lk.feature_names)
-                             .drop(FOUND_COLUMN).checkpoint(),
-                             lk.lookup_key, lk.feature_names, lk.default_values, lk.table_name)
-               for lk in lookups]
+    n = buckets or int(spine.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folder = path.rstrip("/") + "__features"
+    reduced = [_bucketed_features(lk, n, folder) for lk in lookups]
     rows = training_set(spine, reduced)
     writer = (rows.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", path))
