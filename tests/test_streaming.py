@@ -105,3 +105,24 @@ def test_stream_training_rows_exactly_once(spark, root, scratch):
         return S.start_training_rows(spine, [lookup], out, ckpt)
     _run_in_three_steps(start, drop, src)
     assert rows_of_spark(spark.read.parquet(out)) == rows_of_spark(training_set(labels, [lookup]))
+
+
+def test_stream_join_reads_features_bucketed(spark, scratch, capsys):
+    from conftest import data_dir
+    root = data_dir("sf0.01")
+    lookup = FeatureLookup(read_table(spark, root, "customer_features"), "customer_id", ["age"], {"age": 18})
+    spine = stream_table(spark, root, "training_labels", file_glob="training_labels.parquet") \
+        .select("label_id", "customer_id", "observed_at", "label")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        q = S.start_training_rows(spine, [lookup], f"{scratch}/out", f"{scratch}/ckpt", buckets=8)
+        q.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    capsys.readouterr()
+    q.explain()
+    plan = capsys.readouterr().out
+    final = plan.split("Initial Plan")[0]
+    assert "Bucketed: true" in final
+    assert final.count("Exchange hashpartitioning") == 1
