@@ -75,6 +75,23 @@ def latest_metrics(metrics: DataFrame) -> DataFrame:
             .select("run_id", "key", "_p.value", "_p.step", "_p.timestamp"))
 
 
+def metric_trend(metrics: DataFrame) -> DataFrame:
+    """Per (run_id, key): the first and the latest logged value and the change between them.
+
+    "First" is the smallest (step, timestamp, value) and "latest" the
+    greatest, with NULL step or timestamp ordering as 0, as in
+    `latest_metrics`; both come from one partial+final aggregate.
+    """
+    step, ts, value = F.col("step"), F.col("timestamp"), F.col("value")
+    order = F.struct(F.coalesce(step, F.lit(0)), F.coalesce(ts, F.lit(0)), value,
+                     step.isNotNull(), ts.isNotNull())
+    return (metrics.groupBy("run_id", "key")
+            .agg(F.min_by(value, order).alias("first_value"), F.max_by(value, order).alias("last_value"),
+                 F.count(F.lit(1)).alias("points"))
+            .withColumn("change", F.col("last_value") - F.col("first_value"))
+            .select("run_id", "key", "points", "first_value", "last_value", "change"))
+
+
 def current_params(params: DataFrame) -> DataFrame:
     """Value with the highest seq per (run_id, key); `conflicting` when two values differ exactly."""
     return (params.groupBy("run_id", "key")

@@ -30,6 +30,12 @@ def latest_metrics(spark: SparkSession, root: str) -> DataFrame:
     return R.latest_metrics(read_table(spark, root, "run_metrics"))
 
 
+def metric_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and metric key: first and latest logged value and their change, to see training progress."""
+    use_utc(spark)
+    return R.metric_trend(read_table(spark, root, "run_metrics"))
+
+
 def current_params(spark: SparkSession, root: str) -> DataFrame:
     """Current value per run and parameter key, flagging keys logged with different values."""
     use_utc(spark)
@@ -268,6 +274,22 @@ SELECT run_id, key, value, step, "timestamp" FROM (
   FROM run_metrics) WHERE rn = 1
 """
 
+METRIC_TREND_SQL = """
+WITH o AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY run_id, key
+      ORDER BY coalesce(step, 0), coalesce("timestamp", 0), value, (step IS NOT NULL), ("timestamp" IS NOT NULL)) AS up,
+    row_number() OVER (PARTITION BY run_id, key
+      ORDER BY coalesce(step, 0) DESC, coalesce("timestamp", 0) DESC, value DESC,
+               (step IS NOT NULL) DESC, ("timestamp" IS NOT NULL) DESC) AS down,
+    count(*) OVER (PARTITION BY run_id, key) AS points
+  FROM run_metrics)
+SELECT run_id, key, max(points) AS points, max(value) FILTER (WHERE up = 1) AS first_value,
+       max(value) FILTER (WHERE down = 1) AS last_value,
+       max(value) FILTER (WHERE down = 1) - max(value) FILTER (WHERE up = 1) AS change
+FROM o GROUP BY run_id, key
+"""
+
 CURRENT_PARAMS_SQL = """
 SELECT run_id, key, arg_max(value, seq) AS value, count(DISTINCT value) > 1 AS conflicting
 FROM run_params GROUP BY run_id, key

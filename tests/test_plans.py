@@ -14,7 +14,7 @@ FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
 READ_ONLY_JOBS = [
     T.feature_lookup, T.feature_lookup_defaults, T.training_set_lookups, T.split_rows, T.feature_coverage,
     T.label_rate_by_tier, T.late_label_report, T.feature_leakage_report,
-    K.run_state, K.latest_metrics, K.current_params, K.run_info, K.format_run_times, K.pivot_run_metrics,
+    K.run_state, K.latest_metrics, K.current_params, K.metric_trend, K.run_info, K.format_run_times, K.pivot_run_metrics,
     K.pivot_run_params, K.runs_wide, K.wide_column_families, K.metrics_timeline, K.experiment_summary,
     K.best_run_per_experiment, K.run_leaderboard, K.param_effect_summary, K.metric_history_stats,
     K.top_logging_runs, K.run_duration_by_experiment, K.approx_active_runs_per_day, K.metric_value_percentiles,

@@ -21,6 +21,7 @@ CASES = [
     (K.run_state, K.RUN_STATE_SQL),
     (K.latest_metrics, K.LATEST_METRICS_SQL),
     (K.current_params, K.CURRENT_PARAMS_SQL),
+    (K.metric_trend, K.METRIC_TREND_SQL),
     (K.run_info, K.RUN_INFO_SQL),
     (K.format_run_times, K.FORMAT_RUN_TIMES_SQL),
     (K.pivot_run_metrics, K.PIVOT_RUN_METRICS_SQL),
