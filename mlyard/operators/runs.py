@@ -131,6 +131,24 @@ def params_map(current: DataFrame, prefix: str = "param_") -> DataFrame:
                 F.struct(F.concat(F.lit(prefix), F.col("key")), F.col("value")))).alias("params")))
 
 
+def run_maps(latest: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per run with both maps: 'metric_<key>' -> latest value, 'param_<key>' -> current value.
+
+    Both reductions are unioned and grouped by run_id once, so the wide run
+    table needs one exchange and one join for both families instead of two.
+    """
+    entries = latest.select("run_id", F.lit(True).alias("_m"), F.concat(F.lit("metric_"), "key").alias("_k"),
+                            F.col("value").alias("_d"), F.lit(None).cast("string").alias("_s")).unionByName(
+        current.select("run_id", F.lit(False).alias("_m"), F.concat(F.lit("param_"), "key").alias("_k"),
+                       F.lit(None).cast("double").alias("_d"), F.col("value").alias("_s")))
+    grouped = entries.groupBy("run_id").agg(F.collect_list(F.struct("_m", "_k", "_d", "_s")).alias("_e"))
+    metrics = F.map_from_entries(F.transform(F.filter("_e", lambda e: e["_m"]),
+                                             lambda e: F.struct(e["_k"], e["_d"])))
+    params = F.map_from_entries(F.transform(F.filter("_e", lambda e: ~e["_m"]),
+                                            lambda e: F.struct(e["_k"], e["_s"])))
+    return grouped.select("run_id", metrics.alias("metrics"), params.alias("params"))
+
+
 def check_key_names(log: DataFrame, prefix: str) -> None:
     """Fail when two keys of a log would give the same column name ignoring case."""
     fail_on_collisions(log.select(F.concat(F.lit(prefix), F.col("key")).alias("name")).distinct(),
@@ -148,9 +166,9 @@ def runs_wide(state: DataFrame, metrics: DataFrame, params: DataFrame, prefilter
               check_names: bool = True) -> DataFrame:
     """One row per run: run info, experiment, latest-metric map and current-parameter map.
 
-    Maps are built per run after the log reductions and left-joined to the
-    run state (all three sides end up hash-partitioned by run_id, so the
-    joins add no exchange of their own).  With `prefilter`, the raw logs are
+    Both maps are built per run in one aggregation after the log reductions
+    and left-joined to the run state (both sides end up hash-partitioned by
+    run_id, so the join adds no exchange of its own).  With `prefilter`, the raw logs are
     first semi-joined to the runs of `state`, which pays off when `state`
     holds a small subset of runs (one experiment).
     """
@@ -160,14 +178,13 @@ def runs_wide(state: DataFrame, metrics: DataFrame, params: DataFrame, prefilter
         ids = state.select("run_id")
         metrics = metrics.join(ids, "run_id", "left_semi")
         params = params.join(ids, "run_id", "left_semi")
-    m = metrics_map(latest_metrics(metrics))
-    p = params_map(current_params(params))
+    maps = run_maps(latest_metrics(metrics), current_params(params))
     empty_m = F.create_map().cast("map<string,double>")
     empty_p = F.create_map().cast("map<string,string>")
     info = state.select("run_id", "experiment_id", "run_name", "status",
                         from_epoch_ms("start_time", zero_is_null=False).alias("start_time"),
                         from_epoch_ms("end_time").alias("end_time"))
-    return (info.join(m, "run_id", "left").join(p, "run_id", "left")
+    return (info.join(maps, "run_id", "left")
             .select("run_id", "experiment_id", "run_name", "status", "start_time", "end_time",
                     F.coalesce("metrics", empty_m).alias("metrics"),
                     F.coalesce("params", empty_p).alias("params")))
