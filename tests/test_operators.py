@@ -413,3 +413,20 @@ def test_spread_and_gather_keep_odd_names(spark):
     assert wide.columns == ["run_id", *names]
     back = {r["run_id"]: r["metrics"] for r in gather(wide, ["run_id"], [("metrics", names)]).collect()}
     assert back == {"r1": {"metric_a.b": 1.0, "metric_x`y": 2.0}, "r2": {"metric_plain": 3.0}}
+
+
+def test_browse_any_table(spark):
+    from mlyard.operators.runs import browse
+    df = spark.range(0, 100).select(F.col("id"), (F.col("id") % 7).alias("g"))
+    page = browse(df, F.col("g") == 3, [F.col("id").desc()], 5).collect()
+    assert [r["id"] for r in page] == [94, 87, 80, 73, 66]
+    assert [r["position"] for r in page] == [1, 2, 3, 4, 5]
+    assert {r["total_matching"] for r in page} == {14}
+
+
+def test_command_line_saves_a_table(spark, root):
+    import uuid
+    from mlyard.__main__ import main
+    name = f"cli_{uuid.uuid4().hex[:8]}"
+    main(["job_stats", root, "--save", name])
+    assert spark.table(name).count() == 1
