@@ -86,3 +86,53 @@ def test_run_state_matches_brute_force(spark):
                for r in R.run_state(spark.createDataFrame(full, S.RUN_EVENTS)).collect()}
         assert got == brute_state(rows)
     check()
+
+
+MODEL_METRICS = st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["loss", "auc"])),
+                                   st.sampled_from([1.0, 2.0, 3.0, float("nan")]),
+                                   st.one_of(st.none(), st.sampled_from(["", "train", "Train", "eval"])),
+                                   st.one_of(st.none(), st.integers(0, 2))),
+                         max_size=12)
+
+
+def brute_model_map(entries):
+    out = {}
+    for key, value, dataset, _ in entries:
+        if key is None:
+            continue
+        ds = None if dataset in (None, "") else dataset
+        out[key if ds is None else f"{ds}_{key}"] = value   # later entries replace earlier ones
+    return out
+
+
+def test_model_metric_map_matches_brute_force(spark):
+    from mlyard.operators import models as M
+
+    @settings(max_examples=25, deadline=None)
+    @given(MODEL_METRICS)
+    def check(entries):
+        df = spark.createDataFrame([("m", "e", "n", 1, 0, "u", None, None, entries, None)], S.LOGGED_MODELS)
+        got = M.metrics_map(df).first()["metrics"]
+        want = brute_model_map(entries)
+        assert set(got) == set(want)
+        assert all(_same(got[k], want[k]) for k in want)
+    check()
+
+
+PARAM_ROWS = st.lists(st.tuples(st.sampled_from(["r1", "r2"]), st.sampled_from(["lr", "opt"]),
+                                st.sampled_from(["a", "b", " a", ""]), st.integers(0, 20)),
+                      min_size=1, max_size=15, unique_by=lambda r: r[3])
+
+
+def test_current_params_matches_brute_force(spark):
+    @settings(max_examples=20, deadline=None)
+    @given(PARAM_ROWS)
+    def check(rows):
+        got = {(r["run_id"], r["key"]): (r["value"], r["conflicting"])
+               for r in R.current_params(spark.createDataFrame(rows, S.RUN_PARAMS)).collect()}
+        want = {}
+        for run, key, value, seq in sorted(rows, key=lambda r: r[3]):
+            values = {v for r2, k2, v, _ in rows if (r2, k2) == (run, key)}
+            want[(run, key)] = (value, len(values) > 1)
+        assert got == want
+    check()
