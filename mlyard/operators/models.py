@@ -196,7 +196,7 @@ def classify_metric_names(names: DataFrame, column: str = "full_name") -> DataFr
     full = F.col(column)
     has_sep = F.instr(full, "_") > 0
     prefix = F.substring_index(full, "_", 1)
-    rest = F.expr(f"substr(`{column}`, instr(`{column}`, '_') + 1)")
+    rest = F.substr(full, F.instr(full, "_") + 1)
     known = has_sep & F.lower(prefix).isin(DATASET_PREFIXES)
     return names.select(full.alias("full_name"),
                         F.when(known, prefix).otherwise(F.lit("general")).alias("dataset"),
