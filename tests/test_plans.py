@@ -65,3 +65,15 @@ def test_recent_runs_limit_before_the_shuffle(spark, sf_root, capsys):
 def test_log_reductions_aggregate_partially(spark, sf_root, capsys):
     text = plan_text(K.latest_metrics(spark, sf_root), capsys)
     assert "partial_max_by" in text
+
+
+def test_metric_scan_reads_only_needed_columns(spark, sf_root, capsys):
+    text = plan_text(K.top_logging_runs(spark, sf_root), capsys)
+    scans = [line for line in text.splitlines() if "ReadSchema" in line and "run_id" in line]
+    assert scans and all("value" not in s and "timestamp" not in s for s in scans)
+
+
+def test_spine_join_keeps_only_selected_features(spark, sf_root, capsys):
+    text = plan_text(T.feature_lookup_defaults(spark, sf_root), capsys)
+    feature_scans = [line for line in text.splitlines() if "ReadSchema" in line and "membership_tier" in line]
+    assert feature_scans and all("updated_at" not in s for s in feature_scans)
