@@ -66,6 +66,7 @@ class ByteBpe:
         self.rules = MergeRules(self.ranks)
         self.split = regex.compile(pattern).findall
         self.pieces = _Pieces(self.encode_piece)
+        self._shorter: dict[str, str] = {}
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
             self.automaton.add_word(token, len(token))
@@ -82,30 +83,41 @@ class ByteBpe:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        lengths: list[list[int]] = [[] for _ in piece]  # of the matches at each position, shortest first
+        end = len(piece)
+        longest = [0] * end  # match at each position; of those at one, the automaton gives the longest last
         for last, length in self.automaton.iter(piece):
-            lengths[last - length + 1].append(length)
-        stable, end = self.rules.stable, len(piece)
-        taken: list[tuple[int, int, str]] = []  # position, matches not yet tried, token
-        failed = bytearray(end + 1)
-        at, left, before = 0, len(lengths[0]), ""
+            longest[last - length + 1] = length
+        pairs, stable = self.rules.known, self.rules.stable
+        taken: list[str] = []
+        failed: set[int] = set()
+        at, before, token = 0, "", piece[:longest[0]]
         while at < end:
-            while left:
-                left -= 1
-                stop = at + lengths[at][left]
-                token = piece[at:stop]
-                if not failed[stop] and (not before or stable(before, token)):
-                    taken.append((at, left, token))
-                    at, before = stop, token
-                    left = len(lengths[at]) if at < end else 0
-                    break
+            while token:
+                if at + len(token) not in failed:
+                    fits = not before or pairs.get((before, token))
+                    if fits or fits is None and stable(before, token):
+                        taken.append(token)
+                        at, before = at + len(token), token
+                        token = piece[at:at + longest[at]] if at < end else ""
+                        break
+                token = self.shorter(token)
             else:
-                failed[at] = 1
+                failed.add(at)
                 if not taken:
                     raise ValueError("the vocabulary lacks a byte of the text")
-                at, left, _ = taken.pop()
-                before = taken[-1][2] if taken else ""
-        return [self.ranks[token] for _, _, token in taken]
+                last = taken.pop()
+                at, before, token = at - len(last), taken[-1] if taken else "", self.shorter(last)
+        return [self.ranks[token] for token in taken]
+
+    def shorter(self, token: str) -> str:
+        """The longest token that `token` starts with, other than itself ("" if there is none)."""
+        found = self._shorter.get(token)
+        if found is None:
+            found = token[:-1]
+            while found and found not in self.ranks:
+                found = found[:-1]
+            self._shorter[token] = found
+        return found
 
     def encode(self, text: str) -> bytes:
         """Ids of a text, packed as little-endian unsigned 32-bit integers."""

@@ -21,7 +21,7 @@ class MergeRules:
     def __init__(self, ranks: dict[str, int]):
         self.ranks = ranks
         self._halves: dict[str, tuple[str, str]] = {}
-        self._stable: dict[tuple[str, str], bool] = {}
+        self.known: dict[tuple[str, str], bool] = {}  # what `stable` has found
 
     def merge(self, text: str, below: float = NEVER) -> list[str]:
         """Plain merging of a short text, with ranks under `below` only."""
@@ -46,12 +46,12 @@ class MergeRules:
     def stable(self, left: str, right: str) -> bool:
         """Whether the encoder leaves `left` and `right` apart when they meet."""
         pair = (left, right)
-        known = self._stable.get(pair)
-        if known is None:
-            if len(self._stable) >= 1_000_000:
-                self._stable.clear()
-            known = self._stable[pair] = self._apart(left, right)
-        return known
+        found = self.known.get(pair)
+        if found is None:
+            if len(self.known) >= 1_000_000:
+                self.known.clear()
+            found = self.known[pair] = self._apart(left, right)
+        return found
 
     def _apart(self, a: str, b: str) -> bool:
         # Go back in time from the finished tokens.  a and b are the parts that touch the

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +56,37 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def map_groups(df: DataFrame, group: str, schema: str,
+               make: Callable[[], Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]]) -> DataFrame:
+    """Apply a function to batches of whole groups, sorted by the long column `group`.
+
+    The function gets a batch and where its groups start (with the batch's
+    end).  Many small groups share a batch; a group must fit into a task's memory.
+    """
+    at = df.columns.index(group)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step, held = make(), []
+
+        def whole(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            keys = batch.column(at).to_numpy()
+            starts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+            out = step(batch, starts)
+            if out.num_rows:
+                yield out
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column(at).to_numpy()
+            last = int(np.searchsorted(keys, keys[-1]))  # the last group may go on
+            if last or held and held[0].column(at)[0].as_py() != keys[0]:
+                yield from whole(pa.concat_batches([*held, batch.slice(0, last)]))
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield from whole(pa.concat_batches(held))
+
+    return df.repartition(group).sortWithinPartitions(group).mapInArrow(run, schema)
