@@ -19,6 +19,7 @@ is scored, whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .samples import held_out, labelled_sample
-from .tables import map_batches, read
+from .tables import filter_batches, map_batches, read
 from .words import find_words, mix, text_data, total_by
 
 BUCKETS = 1 << 18
@@ -122,22 +123,30 @@ def _thresholds(values: np.ndarray) -> np.ndarray:
     return values[0] + np.concatenate([[0], np.exp(values[1:]).cumsum()])
 
 
+def scorer(model: QualityModel) -> Callable[[pa.Array], np.ndarray]:
+    """A function from a text column to P(grade >= k + 1), one column for each k."""
+    weights = np.zeros(2 * BUCKETS)
+    weights[model.features] = model.weights
+
+    def probabilities(column: pa.Array) -> np.ndarray:
+        f = features(column)
+        words = total_by(f.text, np.ones(len(f.text)), len(column))
+        scores = total_by(f.text, weights[f.word] + weights[f.shape], len(column)) / np.maximum(words, 1)
+        return _logistic(scores[:, None] - model.thresholds) * (words > 0)[:, None]
+
+    return probabilities
+
+
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """(doc_id, expected_grade, at_least array) for every document; at_least[k] is P(grade >= k + 1).
 
     A NULL text, or one without words, has the lowest grade for certain.
     """
-    known, given, thresholds = model
-
     def make():
-        weights = np.zeros(2 * BUCKETS)
-        weights[known] = given
+        probabilities = scorer(model)
 
         def step(batch):
-            f = features(batch.column(1))
-            words = total_by(f.text, np.ones(len(f.text)), batch.num_rows)
-            scores = total_by(f.text, weights[f.word] + weights[f.shape], batch.num_rows) / np.maximum(words, 1)
-            above = _logistic(scores[:, None] - thresholds) * (words > 0)[:, None]
+            above = probabilities(batch.column(1))
             return pa.RecordBatch.from_arrays([batch.column(0), pa.array(above.sum(1)), pa.array(above.tolist(), pa.list_(pa.float64()))],
                                               ["doc_id", "expected_grade", "at_least"])
         return step
@@ -145,14 +154,26 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), "doc_id long, expected_grade double, at_least array<double>", make)
 
 
-def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Grades of all `docs`, learned from labelled ones: 0 poor, 1 well written but toxic, 2 good."""
+def learn_grades(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Grades by the labels of documents not held out: 0 poor, 1 well written but toxic, 2 good."""
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
-    return score(docs, fit(docs, labels.where(~held_out()), grade, 3))
+    return fit(docs, labels.where(~held_out()), grade, 3)
+
+
+def well_written(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of `docs` that are well written with a probability of `least` or more."""
+    model = learn_grades(docs, labels)
+
+    def make():
+        probabilities = scorer(model)
+        return lambda column: probabilities(column)[:, 0] >= least
+
+    return filter_batches(docs, "text", make)
 
 
 def document_quality(spark: SparkSession, root: str, least: float = 0.5) -> DataFrame:
     """Every document's expected grade, the probability that it is well written, and whether to keep it."""
     well = F.col("at_least")[0]
-    return (graded(read(spark, root, "documents"), read(spark, root, "labels"))
+    docs = read(spark, root, "documents")
+    return (score(docs, learn_grades(docs, read(spark, root, "labels")))
             .select("doc_id", held_out().alias("held_out"), "expected_grade", well.alias("tail_probability"), (well >= least).alias("keep")))

@@ -8,11 +8,13 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ..session import checkpoint_root
 from ..sources.tables import table_path
 
 BATCH_BYTES = 4 << 20
+BATCH_ROWS = 4096
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -20,8 +22,8 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def map_batches(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]) -> DataFrame:
-    """Apply a function to Arrow batches of about BATCH_BYTES.
+def map_batches(df: DataFrame, schema: str | StructType, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]) -> DataFrame:
+    """Apply a function to Arrow batches of at most BATCH_ROWS rows and about BATCH_BYTES.
 
     `make` runs once per task, on the executor, and returns the function;
     models and tokenizers are loaded there.
@@ -29,7 +31,7 @@ def map_batches(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.Reco
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
         for batch in batches:
-            rows = max(1, batch.num_rows * BATCH_BYTES // max(BATCH_BYTES, batch.nbytes))
+            rows = min(BATCH_ROWS, max(1, batch.num_rows * BATCH_BYTES // max(BATCH_BYTES, batch.nbytes)))
             for at in range(0, batch.num_rows, rows):
                 out = step(batch.slice(at, rows))
                 if out.num_rows:
@@ -43,6 +45,17 @@ def texts_of(column: pa.Array) -> list[str]:
     return [t or "" for t in column.to_pylist()]
 
 
+def filter_batches(df: DataFrame, column: str, make: Callable[[], Callable[[pa.Array], np.ndarray]]) -> DataFrame:
+    """The rows of `df`, whole, for which a function of one column is true; nothing is shuffled."""
+    at = df.columns.index(column)
+
+    def make_step():
+        keep = make()
+        return lambda batch: batch.filter(pa.array(keep(batch.column(at))))
+
+    return map_batches(df, df.schema, make_step)
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder name under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/mlyard/{name}/{uuid.uuid4().hex}"

@@ -10,6 +10,7 @@ document is scored, whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .samples import held_out, labelled_sample
-from .tables import map_batches, read
+from .tables import filter_batches, map_batches, read
 from .words import NOT_LETTERS, find_words, text_data, total_by
 
 BUCKETS = 1 << 20
@@ -116,23 +117,31 @@ def _suspects(words: list[np.ndarray], truth: np.ndarray, least_documents: float
     return np.flatnonzero((toxic > least_documents) & (toxic > 2 * total * truth.mean())) if len(truth) else np.zeros(0, np.int64)
 
 
+def scorer(model: ToxicityModel) -> Callable[[pa.Array], tuple[Sentences, np.ndarray, np.ndarray]]:
+    """A function from a text column to its sentences, their log-odds, and the texts' probabilities."""
+    weights = np.zeros(2 * BUCKETS)
+    weights[model.words] = model.weights
+
+    def sentence_scores(column: pa.Array) -> tuple[Sentences, np.ndarray, np.ndarray]:
+        s = sentences(column)
+        z = total_by(s.word_sentence, weights[s.word] + weights[s.stem], len(s.text)) + model.bias
+        return s, z, -np.expm1(-total_by(s.text, _softplus(z), len(column)))
+
+    return sentence_scores
+
+
 def score(docs: DataFrame, model: ToxicityModel, offends: float = 0.5) -> DataFrame:
     """(doc_id, score, offending) for every document.
 
     `offending` lists the sentences whose own probability is `offends` or
     more.  A NULL text, or one without words, scores 0.
     """
-    known, given, bias = model
-
     def make():
-        weights = np.zeros(2 * BUCKETS)
-        weights[known] = given
+        sentence_scores = scorer(model)
 
         def step(batch):
             column = batch.column(1)
-            s = sentences(column)
-            z = total_by(s.word_sentence, weights[s.word] + weights[s.stem], len(s.text)) + bias
-            scores = -np.expm1(-total_by(s.text, _softplus(z), batch.num_rows))
+            s, z, scores = sentence_scores(column)
             found: list[list[str]] = [[] for _ in range(batch.num_rows)]
             guilty = np.flatnonzero(z >= np.log(offends / (1 - offends)))
             if len(guilty):
@@ -145,6 +154,17 @@ def score(docs: DataFrame, model: ToxicityModel, offends: float = 0.5) -> DataFr
     return map_batches(docs.select("doc_id", "text"), "doc_id long, score double, offending array<string>", make)
 
 
+def civil(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """The rows of `docs` whose toxicity, learned from documents not held out, is under `threshold`."""
+    model = fit(docs, labels.where(~held_out()), F.col("toxic"))
+
+    def make():
+        sentence_scores = scorer(model)
+        return lambda column: sentence_scores(column)[2] < threshold
+
+    return filter_batches(docs, "text", make)
+
+
 def toxic_documents(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
     """The toxicity of every document, learned from the labels of those not held out."""
     docs, labels = read(spark, root, "documents"), read(spark, root, "labels")
