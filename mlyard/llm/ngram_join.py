@@ -4,7 +4,8 @@ Documents and n-grams form a sparse incidence matrix; its product with its
 own transpose holds the overlap of every two documents.  The product is made
 in blocks, and only where it can matter:
 
-* The n-grams of each document are put in one global order, rare ones first.
+* The n-grams of each document are put in one global order, rare ones first
+  (how rare is counted over all documents, in a table of fixed size).
   Two documents whose Jaccard similarity reaches the threshold share one of
   their first `size - ceil(threshold * size) + 1` n-grams, so only these
   columns can bring a pair together.
@@ -32,8 +33,9 @@ from .tables import map_batches, map_groups, read, settle
 from .words import find_words, mix, text_data
 
 WORDS = 5
-CELLS = 1 << 22  # of the table of frequent n-grams
-BITS = 52  # of an n-gram's hash; the others number the texts of a batch
+CELLS = 1 << 22  # of the table that counts n-grams
+CHUNK = 1 << 12  # cells that are summed together
+BITS = 48  # of an n-gram's hash; the others number the texts of a batch
 FILTER_BITS = 1 << 26
 PART = 1024
 
@@ -55,7 +57,8 @@ def shingles(column: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarr
     first = np.searchsorted(text, short)
     rest = [mix(np.array([hash(tuple(h[a:a + count[i]].tolist())) & (1 << 64) - 1], np.uint64))[0] for i, a in zip(short, first)]
     owner, grams = np.append(owner, short).astype(np.uint64), np.append(grams, np.array(rest, np.uint64))
-    both = np.unique(owner << np.uint64(BITS) | grams >> np.uint64(64 - BITS))
+    both = np.sort(owner << np.uint64(BITS) | grams >> np.uint64(64 - BITS))
+    both = both[np.append(True, both[1:] != both[:-1])[:len(both)]]
     return (both >> np.uint64(BITS)).astype(np.int64), both & np.uint64((1 << BITS) - 1)
 
 
@@ -67,38 +70,68 @@ def _signatures(text: np.ndarray, gram: np.ndarray, texts: int) -> tuple[np.ndar
     return np.diff(cuts), mix(sums[cuts[1:]] - sums[cuts[:-1]]).astype(np.int64)
 
 
+def pack_grams(gram: np.ndarray) -> bytes:
+    """N-grams in BITS bits each."""
+    return np.ascontiguousarray(gram.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :BITS // 8]).tobytes()
+
+
+def unpack_grams(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) * 8 // BITS, 8), np.uint8)
+    whole[:, :BITS // 8] = np.frombuffer(data, np.uint8).reshape(-1, BITS // 8)
+    return whole.view("<u8").ravel()
+
+
 def document_sets(docs: DataFrame, words: int) -> DataFrame:
-    """(id, size, signature, cells, counts): each document's set, and the frequent cells of each batch.
+    """(id, size, signature, chunk, counts): each document's set, and how often n-grams occur.
 
-    Each n-gram falls into a cell; cells far above the batch's mean are
-    listed, with their counts, beside the batch's first document.
+    Each n-gram falls into one of CELLS cells.  A task adds its counts, up to
+    255 a cell, as further rows, CHUNK cells in each.
     """
+    names = ["id", "size", "signature", "chunk", "counts"]
+
     def make():
+        counts = np.zeros(CELLS, np.uint32)
+
         def step(batch):
             text, gram = shingles(batch.column(1), words)
             size, signature = _signatures(text, gram, batch.num_rows)
-            cells, counts = np.unique(gram & np.uint64(CELLS - 1), return_counts=True)
-            often = counts >= max(4, len(gram) / CELLS + 4 * (len(gram) / CELLS) ** 0.5)
-            none = [None] * (batch.num_rows - 1)
-            return pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(signature), pa.array([cells[often].astype(np.int64), *none], pa.list_(pa.int64())),
-                                               pa.array([counts[often], *none], pa.list_(pa.int64()))], ["id", "size", "signature", "cells", "counts"])
-        return step
+            np.add.at(counts, gram & np.uint64(CELLS - 1), 1)
+            return pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(signature), pa.nulls(len(size), pa.int32()), pa.nulls(len(size), pa.binary())], names)
 
-    return map_batches(docs, "id long, size long, signature long, cells array<long>, counts array<long>", make)
+        def rest():
+            chunks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, CHUNK)
+            none = pa.nulls(len(chunks), pa.int64())
+            return pa.RecordBatch.from_arrays([none, none, none, pa.array(np.arange(len(chunks), dtype=np.int32)), pa.array([c.tobytes() for c in chunks], pa.binary())], names)
 
+        return step, rest
 
-def first_grams(docs: DataFrame, frequent: np.ndarray, percent: int, words: int) -> DataFrame:
-    """(gram, signature, size): for each document, the n-grams of which similar documents share one."""
-    cells, counts = frequent
+    return map_batches(docs, "id long, size long, signature long, chunk int, counts binary", make)
 
+
+def frequency_levels(counted: DataFrame) -> np.ndarray:
+    """For each cell, how often its n-grams occur in all documents, as a level from 0 to 255."""
     def make():
-        often = np.zeros(CELLS, np.int64)
-        often[cells] = counts
+        def step(batch, starts):
+            sums = [np.frombuffer(b"".join(batch.column(1).slice(a, b - a).to_pylist()), np.uint8).reshape(-1, CHUNK).sum(0, dtype=np.int64)
+                    for a, b in zip(starts, starts[1:])]
+            levels = [np.minimum(4 * np.log2(s + 1), 255).astype(np.uint8).tobytes() for s in sums]
+            return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(starts[:-1])), pa.array(levels, pa.binary())], ["chunk", "levels"])
+        return step
+
+    levels = map_groups(counted.select(F.col("chunk").cast("long"), "counts"), "chunk", "chunk long, levels binary", make)
+    table = np.zeros((CELLS // CHUNK, CHUNK), np.uint8)  # all that reaches Spark's driver
+    for chunk, data in levels.collect():
+        table[chunk] = np.frombuffer(data, np.uint8)
+    return table.ravel()
 
+
+def first_grams(docs: DataFrame, levels: np.ndarray, percent: int, words: int) -> DataFrame:
+    """(gram, signature, size): for each document, the n-grams of which similar documents share one."""
+    def make():
         def step(batch):
             text, gram = shingles(batch.column(1), words)
             size, signature = _signatures(text, gram, batch.num_rows)
-            order = np.argsort((text << 40) + often[gram & np.uint64(CELLS - 1)], kind="stable")
+            order = np.argsort((text << 8) + levels[gram & np.uint64(CELLS - 1)], kind="stable")
             place = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
             kept = place < (size + (-percent * size) // 100 + 1)[text]
             return pa.RecordBatch.from_arrays([pa.array(gram[order][kept].astype(np.int64)), pa.array(signature[text[kept]]), pa.array(size[text[kept]])],
@@ -151,7 +184,7 @@ def open_pairs(columns: DataFrame, percent: int) -> DataFrame:
 
 
 def packed_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(signature, grams): the n-grams of the documents in `wanted` (id), and of a few others.
+    """(signature, grams): the packed n-grams of the documents in `wanted` (id), and of a few others.
 
     A bit map of fixed size tells the tasks which texts to take, so texts are
     not shuffled.  Others that share a bit only cost time.
@@ -170,12 +203,11 @@ def packed_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             text, gram = shingles(batch.column(1), words)
             _, signature = _signatures(text, gram, batch.num_rows)
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            return pa.RecordBatch.from_arrays([batch.column(0), pa.array(signature), pa.array([gram[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                                              ["id", "signature", "grams"])
+            return pa.RecordBatch.from_arrays([pa.array(signature), pa.array([pack_grams(gram[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                                              ["signature", "grams"])
         return step
 
-    found = map_batches(docs.select("id", "text", bit.alias("bit")), "id long, signature long, grams binary", make)
-    return found.join(wanted, "id", "left_semi").drop("id")
+    return map_batches(docs.select("id", "text", bit.alias("bit")), "signature long, grams binary", make)
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -196,10 +228,10 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out = [np.zeros((2, 0), np.int64)]
             for first, end in zip(starts, starts[1:]):
                 centre = first + int(np.argmin(side[first:end]))
-                row = np.frombuffer(grams[centre].as_py(), np.uint64)
+                row = unpack_grams(grams[centre].as_py())
                 for i in range(first, end):
                     if i != centre:
-                        other = np.frombuffer(grams[i].as_py(), np.uint64)
+                        other = unpack_grams(grams[i].as_py())
                         at = np.minimum(np.searchsorted(row, other), len(row) - 1)
                         overlap = int((row[at] == other).sum())
                         if 100 * overlap >= percent * (len(row) + len(other) - overlap):
@@ -219,11 +251,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = WORDS) ->
     one without words has no n-grams and links with nothing.
     """
     docs = docs.select("id", "text")
-    sets = settle(document_sets(docs, words), "sets")
-    # At most CELLS rows.
-    often = (sets.where("cells is not null").select(F.explode(F.arrays_zip("cells", "counts")).alias("x"))
-             .groupBy("x.cells").agg(F.sum("x.counts").alias("count")).toArrow())
-    columns = settle(shared_columns(first_grams(docs, (often["cells"].to_numpy(), often["count"].to_numpy()), percent, words)), "columns")
+    counted = settle(document_sets(docs, words), "sets")
+    sets = counted.where("chunk is null").drop("chunk", "counts")
+    levels = frequency_levels(counted.where("chunk is not null"))
+    columns = settle(shared_columns(first_grams(docs, levels, percent, words)), "columns")
     used = columns.select("signature").distinct()
     one = sets.where("size > 0").groupBy("signature").agg(F.min("id").alias("id")).join(used, "signature", "left_semi").select("id")
     rows = settle(packed_sets(docs, one, words), "rows")

@@ -26,16 +26,20 @@ def map_batches(df: DataFrame, schema: str | StructType, make: Callable[[], Call
     """Apply a function to Arrow batches of at most BATCH_ROWS rows and about BATCH_BYTES.
 
     `make` runs once per task, on the executor, and returns the function;
-    models and tokenizers are loaded there.
+    models and tokenizers are loaded there.  If it returns two functions, the
+    second one gives a last batch, of what the task has gathered.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = make()
+        made = make()
+        step, rest = made if isinstance(made, tuple) else (made, None)
         for batch in batches:
             rows = min(BATCH_ROWS, max(1, batch.num_rows * BATCH_BYTES // max(BATCH_BYTES, batch.nbytes)))
             for at in range(0, batch.num_rows, rows):
                 out = step(batch.slice(at, rows))
                 if out.num_rows:
                     yield out
+        if rest:
+            yield rest()
 
     return df.mapInArrow(run, schema)
 
