@@ -13,10 +13,9 @@ in blocks, and only where it can matter:
 * What is left is a set of blocks, each the row of one document times the
   rows of others, in which the overlaps are added up exactly.
 
-The result are classes of documents, not pairs, so a column needs fewer
-products than it has pairs.  First, all documents of a column are multiplied
-with one of them.  Then only documents that are still in different
-components are paired.  No pair that could join two components is left out.
+The result are classes of documents, not pairs, so a block stops at links
+that connect its documents, and never lists all of its pairs.  No pair that
+could join two classes is left out.
 
 Documents with equal sets are one row of the matrix.
 """
@@ -37,7 +36,8 @@ CELLS = 1 << 22  # of the table that counts n-grams
 CHUNK = 1 << 12  # cells that are summed together
 BITS = 48  # of an n-gram's hash; the others number the texts of a batch
 FILTER_BITS = 1 << 26
-PART = 1024
+PART = 8192  # sets in a part of a block
+CORNERS = 256
 
 
 def shingles(column: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -161,28 +161,6 @@ def shared_columns(grams: DataFrame) -> DataFrame:
     return map_groups(grams, "gram", "gram long, signature long, size long, centre long", make)
 
 
-def open_pairs(columns: DataFrame, percent: int) -> DataFrame:
-    """(a, b): sets that share a column, lie in different components, and have sizes that allow a link."""
-    def make():
-        def step(batch, starts):
-            signature, size, component = (batch.column(n).to_numpy() for n in ("signature", "size", "component"))
-            out = [np.zeros((2, 0), np.int64)]
-            for first, end in zip(starts, starts[1:]):
-                part = component[first:end]
-                if (part == part[0]).all():
-                    continue
-                for i in range(first, end - 1):
-                    j = np.arange(i + 1, end)
-                    j = j[(component[j] != component[i]) & (100 * np.minimum(size[j], size[i]) >= percent * np.maximum(size[j], size[i]))]
-                    if len(j):
-                        out.append(np.stack([np.minimum(signature[i], signature[j]), np.maximum(signature[i], signature[j])]))
-            a, b = np.unique(np.concatenate(out, 1), axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-        return step
-
-    return map_groups(columns.select("gram", "signature", "size", "component"), "gram", "a long, b long", make).distinct()
-
-
 def packed_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(signature, grams): the packed n-grams of the documents in `wanted` (id), and of a few others.
 
@@ -210,37 +188,70 @@ def packed_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return map_batches(docs.select("id", "text", bit.alias("bit")), "signature long, grams binary", make)
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose overlap is at least `percent` of their union.
+def spanning_links(signature: np.ndarray, side: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all similar sets of a block, as few as possible.
 
-    A block is the row of one set times the rows of up to about PART others.
+    Only sets on different sides are compared (0 is on both).  A pair is
+    dropped without a product if it is connected already, if its sizes are too
+    far apart, or if counts of the n-grams in CORNERS corners differ by
+    more than similar sets of these sizes can.
+    """
+    size = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), size)
+    gram = np.concatenate(sets)
+    corners = np.bincount(owner * CORNERS + (gram % np.uint64(CORNERS)).astype(np.int64), minlength=len(sets) * CORNERS)
+    corners = np.minimum(corners, 32767).astype(np.int16).reshape(-1, CORNERS)
+    part, links = np.arange(len(sets)), []
+
+    def connect(i: int, others: np.ndarray, overlap: np.ndarray) -> None:
+        for j in others[100 * overlap >= percent * (size[i] + size[others] - overlap)]:
+            if part[i] != part[j]:
+                part[part == part[j]] = part[i]
+                links.append((signature[i], signature[j]))
+
+    def product(i: int, grams: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(sets[i], grams), size[i] - 1)
+        return sets[i][at] == grams
+
+    for i in range(len(sets) - 1):
+        if i == 0:  # one row times all others
+            others = np.flatnonzero((side != side[0]) | (side == 0))[1:] if side[0] == 0 else np.flatnonzero(side != side[0])
+            connect(0, others, np.bincount(owner[product(0, gram)], minlength=len(sets))[others])
+            continue
+        others = np.arange(i + 1, len(sets))
+        others = others[(part[others] != part[i]) & ((side[others] != side[i]) | (side[i] == 0))
+                        & (100 * np.minimum(size[i], size[others]) >= percent * np.maximum(size[i], size[others]))]
+        if len(others):
+            both = size[i] + size[others]
+            apart = np.abs(corners[others] - corners[i]).sum(1)
+            others = others[apart * (100 + percent) <= both * (100 - percent)]
+            connect(i, others, np.array([product(i, sets[j]).sum() for j in others], np.int64))
+    return links
+
+
+def similar(columns: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all sets whose overlap is at least `percent` of their union.
+
+    Sets that share a column share its centre, so a block for each centre
+    holds every pair that any of its columns has.  Large blocks are cut, with
+    a block for every two parts.
     """
-    blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / PART).alias("blocks"))
-    placed = pairs.join(blocks, "a").withColumn("block", F.xxhash64("a", F.pmod(F.xxhash64("b"), "blocks")))
-    members = placed.select("block", F.col("b").alias("signature"), F.lit(1).alias("side"))
-    centres = placed.select("block", F.col("a").alias("signature"), F.lit(0).alias("side")).distinct()
-    rows = members.unionByName(centres).join(sets, "signature")
+    members = columns.select("centre", "signature").distinct()
+    parts = members.groupBy("centre").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    placed = (members.join(parts, "centre").withColumn("own", F.pmod(F.xxhash64("signature"), "parts").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("signature", F.xxhash64("centre", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
+                      F.signum(F.col("own") - F.col("other")).cast("int").alias("side")))
 
     def make():
         def step(batch, starts):
-            signature, side = (batch.column(n).to_numpy() for n in ("signature", "side"))
-            grams = batch.column("grams")
-            out = [np.zeros((2, 0), np.int64)]
-            for first, end in zip(starts, starts[1:]):
-                centre = first + int(np.argmin(side[first:end]))
-                row = unpack_grams(grams[centre].as_py())
-                for i in range(first, end):
-                    if i != centre:
-                        other = unpack_grams(grams[i].as_py())
-                        at = np.minimum(np.searchsorted(row, other), len(row) - 1)
-                        overlap = int((row[at] == other).sum())
-                        if 100 * overlap >= percent * (len(row) + len(other) - overlap):
-                            out.append(np.array([[signature[centre]], [signature[i]]]))
-            a, b = np.concatenate(out, 1)
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            signature, side, grams = batch.column("signature").to_numpy(), batch.column("side").to_numpy(), batch.column("grams")
+            links = [link for a, b in zip(starts, starts[1:]) if b - a > 1
+                     for link in spanning_links(signature[a:b], side[a:b], [unpack_grams(g) for g in grams.slice(a, b - a).to_pylist()], percent)]
+            return pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
         return step
 
-    return map_groups(rows.select("block", "signature", "side", "grams"), "block", "a long, b long", make)
+    return map_groups(placed.join(sets, "signature").select("block", "signature", "side", "grams"), "block", "a long, b long", make)
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, words: int = WORDS) -> DataFrame:
@@ -257,16 +268,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = WORDS) ->
     columns = settle(shared_columns(first_grams(docs, levels, percent, words)), "columns")
     used = columns.select("signature").distinct()
     one = sets.where("size > 0").groupBy("signature").agg(F.min("id").alias("id")).join(used, "signature", "left_semi").select("id")
-    rows = settle(packed_sets(docs, one, words), "rows")
-
-    sizes = columns.select(F.col("signature").alias("centre"), F.col("size").alias("centre_size")).where("signature = centre").distinct()
-    fits = F.lit(100) * F.least("size", "centre_size") >= F.lit(percent) * F.greatest("size", "centre_size")
-    stars = columns.where("signature != centre").select("centre", "signature", "size").distinct().join(sizes, "centre").where(fits)
-    links = settle(similar(stars.select(F.col("centre").alias("a"), F.col("signature").alias("b")), rows, percent), "similar")
-    groups = components(links)
-    named = columns.join(groups.withColumnRenamed("id", "signature"), "signature", "left").withColumn("component", F.coalesce("component", "signature"))
-    links = links.unionByName(settle(similar(open_pairs(named, percent), rows, percent), "similar"))
-    groups = components(links).withColumnRenamed("id", "signature")
+    groups = components(similar(columns, packed_sets(docs, one, words), percent)).withColumnRenamed("id", "signature")
 
     classes = (sets.where("size > 0").groupBy("signature").agg(F.min("id").alias("least")).join(groups, "signature", "left")
                .withColumn("component", F.coalesce("component", "signature")))
