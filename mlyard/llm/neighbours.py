@@ -65,7 +65,7 @@ def nearest(vectors: DataFrame, wanted: Column, k: int) -> DataFrame:
         return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(1, blocks)))
 
     def everywhere(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(max(1, blocks) - 1))).cast("long")
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(1, blocks) - 1).cast("long")))
 
     queries = rows.where("asks").select(dealt(query_blocks, 1).alias("q"), everywhere(vector_blocks).alias("v"), "id", "vector", F.lit(True).alias("asks"))
     others = rows.select(everywhere(query_blocks).alias("q"), dealt(vector_blocks, 2).alias("v"), "id", "vector", F.lit(False).alias("asks"))
