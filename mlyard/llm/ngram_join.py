@@ -9,7 +9,8 @@ in blocks, and only where it can matter:
   Two documents whose Jaccard similarity reaches the threshold share one of
   their first `size - ceil(threshold * size) + 1` n-grams, so only these
   columns can bring a pair together.
-* Pairs whose sizes alone keep them under the threshold are dropped.
+* Pairs are dropped if their sizes, or counts of their n-grams in a few
+  corners, alone keep them under the threshold.
 * What is left is a set of blocks, each the row of one document times the
   rows of others, in which the overlaps are added up exactly.
 
@@ -22,6 +23,8 @@ Documents with equal sets are one row of the matrix.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -161,8 +164,13 @@ def shared_columns(grams: DataFrame) -> DataFrame:
     return map_groups(grams, "gram", "gram long, signature long, size long, centre long", make)
 
 
-def packed_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(signature, grams): the packed n-grams of the documents in `wanted` (id), and of a few others.
+def corner_counts(gram: np.ndarray) -> bytes:
+    """How many n-grams fall into each of CORNERS corners, up to 255."""
+    return np.minimum(np.bincount((gram % np.uint64(CORNERS)).astype(np.int64), minlength=CORNERS), 255).astype(np.uint8).tobytes()
+
+
+def described_sets(docs: DataFrame, wanted: DataFrame, words: int, describe: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """(signature, size, data): a description of the sets of the documents in `wanted` (id), and of a few others.
 
     A bit map of fixed size tells the tasks which texts to take, so texts are
     not shuffled.  Others that share a bit only cost time.
@@ -179,13 +187,13 @@ def packed_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             bit = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((table[bit // 32] >> (bit % 32).astype(np.uint32) & 1).astype(bool)))
             text, gram = shingles(batch.column(1), words)
-            _, signature = _signatures(text, gram, batch.num_rows)
+            size, signature = _signatures(text, gram, batch.num_rows)
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            return pa.RecordBatch.from_arrays([pa.array(signature), pa.array([pack_grams(gram[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                                              ["signature", "grams"])
+            return pa.RecordBatch.from_arrays([pa.array(signature), pa.array(size), pa.array([describe(gram[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                                              ["signature", "size", "data"])
         return step
 
-    return map_batches(docs.select("id", "text", bit.alias("bit")), "signature long, grams binary", make)
+    return map_batches(docs.select("id", "text", bit.alias("bit")), "signature long, size long, data binary", make)
 
 
 def spanning_links(signature: np.ndarray, side: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -229,29 +237,54 @@ def spanning_links(signature: np.ndarray, side: np.ndarray, sets: list[np.ndarra
     return links
 
 
-def similar(columns: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all sets whose overlap is at least `percent` of their union.
+def blocks_of(members: DataFrame) -> DataFrame:
+    """(block, signature, side) for `members` (centre, signature): who is compared with whom.
 
     Sets that share a column share its centre, so a block for each centre
     holds every pair that any of its columns has.  Large blocks are cut, with
     a block for every two parts.
     """
-    members = columns.select("centre", "signature").distinct()
     parts = members.groupBy("centre").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    placed = (members.join(parts, "centre").withColumn("own", F.pmod(F.xxhash64("signature"), "parts").cast("int"))
+    return (members.join(parts, "centre").withColumn("own", F.pmod(F.xxhash64("signature"), "parts").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("signature", F.xxhash64("centre", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
                       F.signum(F.col("own") - F.col("other")).cast("int").alias("side")))
 
+
+def possible(blocks: DataFrame, corners: DataFrame, percent: int) -> DataFrame:
+    """(signature): sets with a partner in a block that sizes and corner counts don't rule out."""
     def make():
         def step(batch, starts):
-            signature, side, grams = batch.column("signature").to_numpy(), batch.column("side").to_numpy(), batch.column("grams")
+            signature, side, size = (batch.column(n).to_numpy() for n in ("signature", "side", "size"))
+            marked = np.zeros(len(signature), bool)
+            for a, b in zip(starts, starts[1:]):
+                counts = np.frombuffer(b"".join(batch.column("data").slice(a, b - a).to_pylist()), np.uint8).reshape(-1, CORNERS).astype(np.int16)
+                for i in range(a, b - 1):
+                    others = np.arange(i + 1, b)
+                    others = others[((side[others] != side[i]) | (side[i] == 0)) & ~(marked[others] & marked[i])]
+                    others = others[100 * np.minimum(size[i], size[others]) >= percent * np.maximum(size[i], size[others])]
+                    if len(others):
+                        apart = np.abs(counts[others - a] - counts[i - a]).sum(1)
+                        others = others[apart * (100 + percent) <= (size[i] + size[others]) * (100 - percent)]
+                        marked[others] = True
+                        marked[i] |= len(others) > 0
+            return pa.RecordBatch.from_arrays([pa.array(signature[marked])], ["signature"])
+        return step
+
+    return map_groups(blocks.join(corners, "signature"), "block", "signature long", make).distinct()
+
+
+def similar(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all sets whose overlap is at least `percent` of their union."""
+    def make():
+        def step(batch, starts):
+            signature, side, grams = batch.column("signature").to_numpy(), batch.column("side").to_numpy(), batch.column("data")
             links = [link for a, b in zip(starts, starts[1:]) if b - a > 1
                      for link in spanning_links(signature[a:b], side[a:b], [unpack_grams(g) for g in grams.slice(a, b - a).to_pylist()], percent)]
             return pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
         return step
 
-    return map_groups(placed.join(sets, "signature").select("block", "signature", "side", "grams"), "block", "a long, b long", make)
+    return map_groups(blocks.join(sets, "signature"), "block", "a long, b long", make)
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, words: int = WORDS) -> DataFrame:
@@ -266,9 +299,16 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = WORDS) ->
     sets = counted.where("chunk is null").drop("chunk", "counts")
     levels = frequency_levels(counted.where("chunk is not null"))
     columns = settle(shared_columns(first_grams(docs, levels, percent, words)), "columns")
-    used = columns.select("signature").distinct()
-    one = sets.where("size > 0").groupBy("signature").agg(F.min("id").alias("id")).join(used, "signature", "left_semi").select("id")
-    groups = components(similar(columns, packed_sets(docs, one, words), percent)).withColumnRenamed("id", "signature")
+    members = columns.select("centre", "signature").distinct()
+    ids = sets.where("size > 0").groupBy("signature").agg(F.min("id").alias("id"))
+
+    def described(signatures: DataFrame, describe: Callable[[np.ndarray], bytes]) -> DataFrame:
+        return described_sets(docs, ids.join(signatures, "signature", "left_semi").select("id"), words, describe)
+
+    # First small descriptions of all candidates, then the n-grams of those that may be similar.
+    left = settle(possible(blocks_of(members), described(members.select("signature").distinct(), corner_counts), percent), "possible")
+    links = similar(blocks_of(members.join(left, "signature", "left_semi")), described(left, pack_grams), percent)
+    groups = components(links).withColumnRenamed("id", "signature")
 
     classes = (sets.where("size > 0").groupBy("signature").agg(F.min("id").alias("least")).join(groups, "signature", "left")
                .withColumn("component", F.coalesce("component", "signature")))
