@@ -12,10 +12,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
+import sys
 
-from .plans import jobs, models, registry, streams, tracking, training
-from .session import build_session
-from .sinks import publish_table
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))  # when run as a file
+
+from mlyard.plans import jobs, models, registry, streams, tracking, training
+from mlyard.session import build_session
+from mlyard.sinks import publish_table
 
 MODULES = (training, tracking, models, jobs, registry, streams)
 

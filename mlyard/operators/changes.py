@@ -112,13 +112,13 @@ def delete_by_key(current: DataFrame, keys: DataFrame, on: Sequence[str]) -> Dat
 
 def save_definitions(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Save spine definitions: update by (project_id, old_name) when an old name is given
-    (non-NULL), otherwise insert with a new id; rows without name or SQL are skipped.
+    (not NULL or empty), otherwise insert with a new id; rows without name or SQL are skipped.
 
     `batch` has project_id, old_name, name, sql_definition.  Identical
     repeated updates count once.
     """
     usable = batch.where(~is_blank("name") & ~is_blank("sql_definition"))
-    has_old = F.col("old_name").isNotNull()
+    has_old = F.coalesce(F.col("old_name") != "", F.lit(False))
     updates = usable.where(has_old).select("project_id", "old_name", "name", "sql_definition").distinct()
     inserts = usable.where(~has_old).select("project_id", "name", "sql_definition")
     changes = updates.select("project_id", F.col("old_name").alias("name"),

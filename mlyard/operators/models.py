@@ -85,12 +85,12 @@ def _last_per_group(entries: Column, group: list[str], payload: list[str]) -> Co
     tagged = F.transform(entries, lambda e, i: F.struct(*[e[g].alias(g) for g in group],
                                                         (-i).alias("_neg_pos"),
                                                         *[e[p].alias(p) for p in payload]))
-    ordered = F.array_sort(tagged)
-
     def group_of(e: Column) -> Column:
         return F.struct(*[e[g] for g in group])
 
-    firsts = F.filter(ordered, lambda e, i: (i == 0) | ~group_of(e).eqNullSafe(group_of(F.element_at(ordered, i))))
+    # The sorted list is bound to a lambda's variable: named in the filter itself, it would be sorted for every element.
+    firsts = F.transform(F.array(F.array_sort(tagged)), lambda ordered: F.filter(
+        ordered, lambda e, i: (i == 0) | ~group_of(e).eqNullSafe(group_of(F.element_at(ordered, i)))))[0]
     return F.transform(firsts, lambda e: F.struct(*[e[c].alias(c) for c in [*group, *payload]]))
 
 
@@ -135,23 +135,20 @@ def metric_names(keys: DataFrame) -> DataFrame:
                     "dataset_name", "key"))
 
 
-def check_metric_names(keys: DataFrame) -> None:
-    """Fail when two observed pairs give the same column name, exactly or ignoring case,
-    or when a metric name equals a standard column.
+def check_metric_names(keys: DataFrame, standard: bool = True) -> None:
+    """Fail when two observed pairs give the same column name, exactly or ignoring case.
 
-    One job collects the distinct (name, dataset, key) triples -- as many as
-    the wide table would have metric columns -- and the checks run on them.
+    With `standard`, for tables in which metrics stand beside the standard
+    columns, a metric named like one of those fails too.  Only offending names are collected.
     """
-    triples = metric_names(keys).distinct().collect()
-    by_lower: dict[str, set] = {}
-    for r in triples:
-        by_lower.setdefault(r["name"].lower(), set()).add((r["dataset_name"], r["key"]))
-    clashes = sorted(n for n, pairs in by_lower.items() if len(pairs) > 1)
+    lower = metric_names(keys).distinct().groupBy(F.lower("name").alias("name")).count()
+    clashes = [r["name"] for r in lower.where("count > 1").orderBy("name").limit(5).collect()]
     if clashes:
-        raise ValueError(f"metric pairs give the same column name (ignoring case): {clashes[:5]}")
-    standard = sorted(n for n in by_lower if n in {c.lower() for c in STANDARD_COLUMNS})
+        raise ValueError(f"metric pairs give the same column name (ignoring case): {clashes}")
     if standard:
-        raise ValueError(f"model metric names clash with standard columns: {standard}")
+        found = sorted(r["name"] for r in lower.where(F.col("name").isin([c.lower() for c in STANDARD_COLUMNS])).collect())
+        if found:
+            raise ValueError(f"model metric names clash with standard columns: {found}")
 
 
 def _metrics_map_expr() -> Column:

@@ -36,7 +36,7 @@ def observed_model_keys(spark: SparkSession, root: str) -> DataFrame:
 def pivot_model_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per model, a map from metric column name to the last logged value; fails on name clashes."""
     models = _models(spark, root)
-    M.check_metric_names(M.observed_keys(models))
+    M.check_metric_names(M.observed_keys(models), standard=False)
     return M.metrics_map(models)
 
 

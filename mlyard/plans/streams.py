@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import checkpoint_root, warehouse_root
-from ..sources.tables import stream_table
+from ..sources.tables import read_table, stream_table, table_path
 from ..streaming import jobs as S
 from ..streaming.sinks import read_upsert_table
 from . import use_utc
@@ -27,7 +27,11 @@ def _fresh(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return stream_table(spark, root, name, file_glob=f"{name}.parquet")
+    """Table `name` as a stream, whether it is one file or a folder of part files."""
+    files = read_table(spark, root, name).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return stream_table(spark, root, name, file_glob=f"{name}.parquet")
+    return stream_table(spark, table_path(root, name), name)
 
 
 def _parallelism(spark: SparkSession) -> dict:

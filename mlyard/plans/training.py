@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from ..operators.features import FeatureLookup, coverage, split, training_set
-from ..sinks.publish import append_rows, new_version_path, point_table, upsert_rows
+from ..sinks.publish import append_rows, new_version_path, point_table, write_upsert
 from ..sources.schemas import DATASETS
 from ..sources.tables import read_table
 from . import use_utc
@@ -141,8 +141,8 @@ def materialize(spark: SparkSession, root: str, dataset_id: int = 1, project_id:
 
     The training set is computed and written once, partitioned by split;
     the train and eval tables are then pointed at the two partition
-    folders.  The dataset record is upserted only after both tables are in
-    place, and a failure at any step leaves the earlier tables untouched.
+    folders.  No table is switched before all three are written, so a failed
+    write leaves the earlier tables and record as they were.
     Returns (rows with split column, dataset record).
     """
     use_utc(spark)
@@ -154,14 +154,14 @@ def materialize(spark: SparkSession, root: str, dataset_id: int = 1, project_id:
     schema = rows.drop("split").schema
     for side in ("train", "eval"):
         _ensure_side(spark, f"{base}/split={side}", schema)
-    point_table(spark, training_table, f"{base}/split=train")
-    point_table(spark, eval_table, f"{base}/split=eval")
     definition = json.dumps([customer_lookup(spark, root, DEFAULTS).describe()], sort_keys=True)
     record = spark.createDataFrame([(
         dataset_id, project_id, name, eol_id, definition, "hash",
         Decimal(str(percentage)).quantize(Decimal("0.01")), True, training_table, eval_table, target)],
         DATASETS)
-    upsert_rows(spark, datasets_table, record, ["id"], out_root)
+    record_path = write_upsert(spark, datasets_table, record, ["id"], out_root)
+    for table, path in ((training_table, f"{base}/split=train"), (eval_table, f"{base}/split=eval"), (datasets_table, record_path)):
+        point_table(spark, table, path)
     written = spark.read.schema(rows.schema).parquet(base).select(*rows.columns)
     return written, spark.table(datasets_table).where(F.col("id") == F.lit(dataset_id))
 

@@ -2,8 +2,8 @@
 
 Each write goes to a fresh folder `<root>/<table>/v<millis>-<id>`; only
 when every write of a job has succeeded are the catalog tables pointed at
-the new folders (`ALTER TABLE ... SET LOCATION`, a single metastore
-update).  Readers therefore see either the previous version or the new
+the new folders (`CREATE OR REPLACE VIEW`, a single catalog update that
+also carries the new columns).  Readers therefore see either the previous version or the new
 one, never a half-written table, and a failed job leaves earlier versions
 intact.  Old versions are kept; retention belongs to the table owner.
 """
@@ -37,12 +37,20 @@ def new_version_path(spark: SparkSession, name: str, root: str | None = None) ->
 
 
 def point_table(spark: SparkSession, name: str, path: str) -> None:
-    """Make catalog table `name` read the Parquet folder `path` (create it when missing)."""
+    """Make catalog name `name` read the Parquet folder `path`, with that folder's own columns.
+
+    The name is a view, so one catalog update switches both data and
+    columns.  An external table of that name gives way to it, its files stay;
+    a managed table is refused, because dropping it would delete its data.
+    """
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION {sql_string_literal(path)}")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet")
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "EXTERNAL":
+            spark.sql(f"DROP TABLE {quote_name(name)}")
+        elif kind != "VIEW":
+            raise ValueError(f"refusing to replace {name!r}: it is a {kind.lower()} table")
+    folder = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS SELECT * FROM parquet.`{folder}`")
 
 
 def write_version(df: DataFrame, name: str, root: str | None = None,
@@ -75,16 +83,21 @@ def publish_table(df: DataFrame, name: str, root: str | None = None) -> str:
     return publish_tables({name: df}, root)[name]
 
 
-def upsert_rows(spark: SparkSession, name: str, rows: DataFrame, keys: list[str],
-                root: str | None = None) -> str:
-    """Next version of `name`: its rows without the keys in `rows`, plus `rows`."""
+def write_upsert(spark: SparkSession, name: str, rows: DataFrame, keys: list[str], root: str | None = None) -> str:
+    """Write, but don't yet show, the next version of `name`: its rows without the keys in `rows`, plus `rows`."""
     if spark.catalog.tableExists(name):
         current = spark.table(name)
-        merged = current.join(rows.select(*keys).distinct(), keys, "left_anti") \
-            .unionByName(rows.select(*current.columns))
-    else:
-        merged = rows
-    return publish_table(merged, name, root)
+        rows = (current.join(rows.select(*keys).distinct(), keys, "left_anti").select(*current.columns)
+                .unionByName(rows.select(*current.columns)))
+    return write_version(rows, name, root)
+
+
+def upsert_rows(spark: SparkSession, name: str, rows: DataFrame, keys: list[str],
+                root: str | None = None) -> str:
+    """Replace `name` by its rows without the keys in `rows`, plus `rows`."""
+    path = write_upsert(spark, name, rows, keys, root)
+    point_table(spark, name, path)
+    return path
 
 
 def append_rows(rows: DataFrame, name: str) -> None:

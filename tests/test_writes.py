@@ -118,3 +118,11 @@ def test_label_model_beats_chance(spark):
     assert auc >= 0.60
     logged = spark.table(table).first()
     assert logged["metrics"][0]["key"] == "auc" and logged["params"]
+
+
+def test_second_version_of_a_table_has_its_own_columns(spark):
+    name = "refreshed_twice"
+    publish_table(spark.createDataFrame([(1, 2.0, 3.0)], "run_id int, metric_a double, metric_b double"), name)
+    publish_table(spark.createDataFrame([(1, 2.0, 4.0)], "run_id int, metric_a double, metric_c double"), name)
+    assert spark.table(name).columns == ["run_id", "metric_a", "metric_c"]
+    assert spark.table(name).first()["metric_c"] == 4.0
