@@ -129,7 +129,7 @@ def frequency_levels(counted: DataFrame) -> np.ndarray:
 
 
 def first_grams(docs: DataFrame, levels: np.ndarray, percent: int, words: int) -> DataFrame:
-    """(gram, signature, size): for each document, the n-grams of which similar documents share one."""
+    """(gram, signature): for each document, the n-grams of which similar documents share one."""
     def make():
         def step(batch):
             text, gram = shingles(batch.column(1), words)
@@ -137,31 +137,30 @@ def first_grams(docs: DataFrame, levels: np.ndarray, percent: int, words: int) -
             order = np.argsort((text << 8) + levels[gram & np.uint64(CELLS - 1)], kind="stable")
             place = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
             kept = place < (size + (-percent * size) // 100 + 1)[text]
-            return pa.RecordBatch.from_arrays([pa.array(gram[order][kept].astype(np.int64)), pa.array(signature[text[kept]]), pa.array(size[text[kept]])],
-                                              ["gram", "signature", "size"])
+            return pa.RecordBatch.from_arrays([pa.array(gram[order][kept].astype(np.int64)), pa.array(signature[text[kept]])], ["gram", "signature"])
         return step
 
-    return map_batches(docs, "gram long, signature long, size long", make)
+    return map_batches(docs, "gram long, signature long", make)
 
 
 def shared_columns(grams: DataFrame) -> DataFrame:
-    """The columns that several different sets have: (gram, signature, size, centre), centre being one of the sets."""
+    """The columns that several different sets have: (gram, signature, centre), centre being one of the sets."""
     def make():
         def step(batch, starts):
-            gram, signature, size = (c.to_numpy() for c in batch.columns)
+            gram, signature = (c.to_numpy() for c in batch.columns)
             order = np.lexsort((signature, gram))
-            gram, signature, size = gram[order], signature[order], size[order]
+            gram, signature = gram[order], signature[order]
             new = np.ones(len(gram), bool)
             new[1:] = (gram[1:] != gram[:-1]) | (signature[1:] != signature[:-1])
-            gram, signature, size = gram[new], signature[new], size[new]
+            gram, signature = gram[new], signature[new]
             first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
             number = np.diff(np.append(first, len(gram)))
             kept = np.repeat(number > 1, number)
-            return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (gram, signature, size, np.repeat(signature[first], number))],
-                                              ["gram", "signature", "size", "centre"])
+            return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (gram, signature, np.repeat(signature[first], number))],
+                                              ["gram", "signature", "centre"])
         return step
 
-    return map_groups(grams, "gram", "gram long, signature long, size long, centre long", make)
+    return map_groups(grams, "gram", "gram long, signature long, centre long", make)
 
 
 def corner_counts(gram: np.ndarray) -> bytes:
@@ -252,7 +251,7 @@ def blocks_of(members: DataFrame) -> DataFrame:
 
 
 def possible(blocks: DataFrame, corners: DataFrame, percent: int) -> DataFrame:
-    """(signature): sets with a partner in a block that sizes and corner counts don't rule out."""
+    """The rows of `blocks` that have a partner in their block which sizes and corner counts don't rule out."""
     def make():
         def step(batch, starts):
             signature, side, size = (batch.column(n).to_numpy() for n in ("signature", "side", "size"))
@@ -268,10 +267,25 @@ def possible(blocks: DataFrame, corners: DataFrame, percent: int) -> DataFrame:
                         others = others[apart * (100 + percent) <= (size[i] + size[others]) * (100 - percent)]
                         marked[others] = True
                         marked[i] |= len(others) > 0
-            return pa.RecordBatch.from_arrays([pa.array(signature[marked])], ["signature"])
+            return batch.select(["block", "signature", "side"]).filter(pa.array(marked))
         return step
 
-    return map_groups(blocks.join(corners, "signature"), "block", "signature long", make).distinct()
+    return map_groups(blocks.join(corners, "signature"), "block", "block long, signature long, side int", make)
+
+
+def without_contained(blocks: DataFrame) -> DataFrame:
+    """`blocks` without those whose sets are all in one larger block too, which compares the same pairs.
+
+    The block that may hold all of another one is the largest of those that
+    have its smallest signature.  Cut blocks, which leave pairs out, can't.
+    """
+    sizes = blocks.groupBy("block").agg(F.count("*").alias("n"), F.min("signature").alias("least"), F.max(F.abs("side")).alias("cut"))
+    largest = (blocks.join(sizes.where("cut = 0"), "block").groupBy(F.col("signature").alias("least"))
+               .agg(F.max(F.struct("n", "block")).alias("largest")))
+    holders = sizes.join(largest, "least").where("largest.block != block").select("block", "n", F.col("largest.block").alias("holder"))
+    inside = (blocks.join(holders, "block").select(F.col("block").alias("inner"), "n", F.col("holder").alias("block"), "signature")
+              .join(blocks, ["block", "signature"], "left_semi").groupBy("inner", "n").count().where("count = n"))
+    return blocks.join(inside.select(F.col("inner").alias("block")), "block", "left_anti")
 
 
 def similar(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -307,7 +321,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = WORDS) ->
 
     # First small descriptions of all candidates, then the n-grams of those that may be similar.
     left = settle(possible(blocks_of(members), described(members.select("signature").distinct(), corner_counts), percent), "possible")
-    links = similar(blocks_of(members.join(left, "signature", "left_semi")), described(left, pack_grams), percent)
+    left = settle(without_contained(left), "blocks")
+    links = similar(left, described(left.select("signature").distinct(), pack_grams), percent)
     groups = components(links).withColumnRenamed("id", "signature")
 
     classes = (sets.where("size > 0").groupBy("signature").agg(F.min("id").alias("least")).join(groups, "signature", "left")

@@ -106,6 +106,15 @@ def test_ngram_classes_equal_brute_force(spark):
 VECTORS = [(0, 1, [1.0, 0.0]), (1, 1, [1.0, 0.01]), (2, 2, [1.0, 0.0]), (3, 1, [1.0, 0.0]), (4, None, [1.0, 0.0]), (5, 1, None), (6, 1, [0.0, 0.0]), (7, 1, [float("nan"), 1.0]), (8, 1, [0.0, 1.0])]
 
 
+def test_only_blocks_held_by_a_larger_one_go(spark):
+    blocks = {1: "abc", 2: "bc", 3: "cd", 4: "abc", 5: "ab", 6: "xyz", 7: "xy"}
+    cut = {6}  # leaves pairs out, so it can't stand in for another block
+    rows = [(b, ord(s), int(b in cut and s == "x")) for b, sets in blocks.items() for s in sets]
+    left = ngram_join.without_contained(spark.createDataFrame(rows, "block long, signature long, side int"))
+    assert {r.block for r in left.collect()} == {3, 4, 6, 7}
+    assert left.count() == 3 + 2 + 3 + 2
+
+
 def test_embedding_links(spark):
     rows = embedding_dedup.near_duplicates(spark.createDataFrame(VECTORS, "id long, label int, vector array<float>")).collect()
     expected = {i: (0, i) for i in range(9)} | {0: (2, 0), 1: (2, 0), 3: (2, 0)}
