@@ -137,20 +137,22 @@ def feature_lookup(spine: DataFrame, table: DataFrame, lookup_key: str, feature_
 # Multiplicative (Fibonacci) hashing constant: an odd integer close to 2**31 / golden ratio.
 _GOLDEN = 1327217885
 _SPACE = 1 << 31
+_RUN = 128  # consecutive keys that are spread evenly together
 
 
 def split_fraction_code(key: Column | str, seed: int) -> Column:
     """An integer in [0, 2**31) from the key and seed alone.
 
-    Fibonacci hashing spreads consecutive integer keys evenly (low
-    discrepancy), so the eval share tracks the requested share closely even
-    on small inputs; other keys are first reduced modulo 2**32.  Integer
-    arithmetic keeps the value identical in any engine and on any partitioning.
+    Keys are taken in runs of 128 consecutive numbers.  Fibonacci hashing
+    spreads the keys of a run evenly, so the eval share tracks the requested
+    share closely even on small inputs; md5 of the run and the seed shifts
+    each run on its own, so different seeds give independent splits.
     """
-    k = F.col(key) if isinstance(key, str) else key
-    x = F.pmod(k.cast("bigint"), F.lit(1 << 32))
-    mix = (int(seed) * 1000003) % _SPACE
-    return F.pmod(x * F.lit(_GOLDEN) + F.lit(mix), F.lit(_SPACE))
+    k = (F.col(key) if isinstance(key, str) else key).cast("bigint")
+    place = F.pmod(k, F.lit(_RUN))
+    digest = F.md5(F.concat_ws(":", (k - place).cast("string"), F.lit(str(int(seed)))))
+    shift = F.conv(F.substring(digest, 1, 7), 16, 10).cast("bigint") * 8
+    return F.pmod(place * F.lit(_GOLDEN) + shift, F.lit(_SPACE))
 
 
 def split_label(key: Column | str, percentage: float | Decimal, seed: int) -> Column:

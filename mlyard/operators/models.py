@@ -56,6 +56,21 @@ def metric_entries(models: DataFrame) -> DataFrame:
             .select("model_id", "position", "m.dataset_name", "m.key", "m.value", "m.step"))
 
 
+def metric_history(models: DataFrame) -> DataFrame:
+    """Per model, dataset and metric: all logged (step, value) points in order of step.
+
+    NULL and NaN values and entries without a key are left out; a NULL step
+    sorts as 0, and equal steps stay in the order in which they were logged.
+    """
+    info = [F.col("model_id"), F.col("name").alias("model_name"), from_epoch_ms("creation_timestamp").alias("creation_timestamp")]
+    entries = models.select(*info, F.posexplode("metrics").alias("position", "m")).where("m.key is not null and m.value is not null and not isnan(m.value)")
+    point = F.struct(F.coalesce("m.step", F.lit(0)).alias("place"), "position", "m.step", "m.value")
+    return (entries.groupBy("model_id", "model_name", "creation_timestamp", F.nullif("m.dataset_name", F.lit("")).alias("dataset_name"),
+                            F.col("m.key").alias("metric_name"))
+            .agg(F.sort_array(F.collect_list(point)).alias("points"))
+            .withColumn("points", F.transform("points", lambda p: F.struct(p["step"].alias("step"), p["value"].alias("value")))))
+
+
 def param_entries(models: DataFrame) -> DataFrame:
     """One row per element of each model's parameter list, with its position."""
     return (models.select("model_id", F.posexplode("params").alias("position", "p"))

@@ -25,6 +25,19 @@ def listing(df: DataFrame, project_id: int | None = None, order: Sequence[str] =
         position, F.col(position).cast("int"))
 
 
+def listing_by_project(df: DataFrame, project_id: int | None = None) -> DataFrame:
+    """Rows of one project (or all), numbered 1.. within each project by name, then id.
+
+    All rows are numbered in one distributed sort; each project's numbers
+    then start from its first row, so a project of any size is no single task.
+    """
+    rows = df if project_id is None else df.where(F.col("project_id") == F.lit(project_id))
+    placed = number_rows(rows, [F.col(c).asc() for c in ("project_id", "name", "id")], "_place")
+    first = placed.groupBy(F.col("project_id").alias("_project")).agg(F.min("_place").alias("_first"))
+    return (placed.join(first, F.col("project_id").eqNullSafe(F.col("_project")))
+            .select(*df.columns, (F.col("_place") - F.col("_first") + 1).cast("int").alias("position")))
+
+
 def fetch_by_keys(df: DataFrame, keys: DataFrame, on: Sequence[str], pick: str = "id") -> DataFrame:
     """For each requested key with at least one exact match, the matching row with the lowest `pick`."""
     on = list(on)
@@ -85,6 +98,26 @@ def project_notebooks(projects: DataFrame, files: DataFrame, folder: str = "note
                     F.concat_ws("/", "folder", "name").alias("path")))
 
 
+def notebook_check(projects: DataFrame, files: DataFrame, address: str, folder: str = "notebooks") -> DataFrame:
+    """Whether each project's training notebook is a file in `folder` of its repository under `address`.
+
+    `status` is 'not_set' (no notebook named), 'no_repository' (`git_url`
+    names none under `address`), 'found' or 'missing'.
+    """
+    start = F.startswith("git_url", F.lit(address))
+    parts = F.split(F.regexp_replace(F.substring("git_url", len(address) + 1, 1 << 30), r"/+\z", ""), "/")
+    name = F.regexp_replace(F.get(parts, F.lit(1)), r"\.git\z", "")
+    wanted = F.regexp_replace("training_notebook", f"^{folder}/", "")
+    proj = projects.select(F.col("id").alias("project_id"), "training_notebook", wanted.alias("name"),
+                           F.when(start, F.concat(F.get(parts, F.lit(0)), F.lit("/"), name)).alias("repository"))
+    listed = (files.where((F.col("folder") == folder) & (F.col("type") == "file"))
+              .select(F.concat("owner", F.lit("/"), "repo").alias("repository"), "name", F.lit(True).alias("_listed")).distinct())
+    status = (F.when(F.col("training_notebook") == "", "not_set").when(F.col("repository").isNull(), "no_repository")
+              .when(F.col("_listed"), "found").otherwise("missing"))
+    return (proj.join(listed, ["repository", "name"], "left")
+            .select("project_id", "training_notebook", "repository", status.alias("status")))
+
+
 # Validation ---------------------------------------------------------------------------------
 
 REQUIRED = {

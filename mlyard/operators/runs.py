@@ -168,17 +168,18 @@ def runs_wide(state: DataFrame, metrics: DataFrame, params: DataFrame, prefilter
 
     Both maps are built per run in one aggregation after the log reductions
     and left-joined to the run state (both sides end up hash-partitioned by
-    run_id, so the join adds no exchange of its own).  With `prefilter`, the raw logs are
-    first semi-joined to the runs of `state`, which pays off when `state`
-    holds a small subset of runs (one experiment).
+    run_id, so the join adds no exchange of its own).  With `prefilter`, the reduced logs are
+    semi-joined to the runs of `state`, which pays off when `state`
+    holds a subset of runs (some experiments), and only their entry names are checked.
     """
-    if check_names:
-        check_log_key_names(metrics, params)
+    latest, current = latest_metrics(metrics), current_params(params)
     if prefilter:
         ids = state.select("run_id")
-        metrics = metrics.join(ids, "run_id", "left_semi")
-        params = params.join(ids, "run_id", "left_semi")
-    maps = run_maps(latest_metrics(metrics), current_params(params))
+        latest, current = (log.join(ids, "run_id", "left_semi") for log in (latest, current))
+        metrics, params = (log.select("run_id", "key").distinct().join(ids, "run_id", "left_semi") for log in (metrics, params))
+    if check_names:
+        check_log_key_names(metrics, params)
+    maps = run_maps(latest, current)
     empty_m = F.create_map().cast("map<string,double>")
     empty_p = F.create_map().cast("map<string,string>")
     info = state.select("run_id", "experiment_id", "run_name", "status",

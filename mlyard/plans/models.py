@@ -28,6 +28,11 @@ def model_metric_entries(spark: SparkSession, root: str) -> DataFrame:
     return M.metric_entries(_models(spark, root)).withColumn("position", F.col("position").cast("int"))
 
 
+def model_metric_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, dataset and metric, every logged step and value, to plot model metrics over time."""
+    return M.metric_history(_models(spark, root))
+
+
 def observed_model_keys(spark: SparkSession, root: str) -> DataFrame:
     """The (dataset, metric) pairs and parameter names that occur in logged models."""
     return M.observed_keys(_models(spark, root))
@@ -117,6 +122,16 @@ SELECT model_id, CAST(i - 1 AS INTEGER) AS position, struct_extract(m, 'dataset_
 FROM (SELECT model_id, unnest(metrics) AS m, generate_subscripts(metrics, 1) AS i FROM logged_models)
 """
 
+MODEL_METRIC_HISTORY_SQL = f"""
+WITH e AS ({MODEL_METRIC_ENTRIES_SQL})
+SELECT model_id, name AS model_name, epoch_ms(nullif(creation_timestamp, 0)) AS creation_timestamp,
+       nullif(dataset_name, '') AS dataset_name, key AS metric_name,
+       list(struct_pack(step := step, value := value) ORDER BY coalesce(step, 0), position) AS points
+FROM e JOIN logged_models USING (model_id)
+WHERE key IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+GROUP BY ALL
+"""
+
 OBSERVED_MODEL_KEYS_SQL = """
 SELECT DISTINCT 'metric' AS kind, nullif(struct_extract(m, 'dataset_name'), '') AS dataset_name,
        struct_extract(m, 'key') AS key

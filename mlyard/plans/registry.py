@@ -31,6 +31,21 @@ def registry_listing(spark: SparkSession, root: str, project_id: int | None = No
     return G.listing(_read(spark, root, "eol_definitions"), project_id)
 
 
+def feature_lookup_listing(spark: SparkSession, root: str, project_id: int | None = None) -> DataFrame:
+    """Feature lookups of one project (all without `project_id`), numbered by name then id."""
+    return G.listing(_read(spark, root, "feature_lookups"), project_id)
+
+
+def dataset_registry_listing(spark: SparkSession, root: str, project_id: int | None = None) -> DataFrame:
+    """Registered datasets with their materialization state, numbered within each project."""
+    return G.listing_by_project(_read(spark, root, "datasets"), project_id)
+
+
+def training_notebook_check(spark: SparkSession, root: str, address: str = "https://git.example.com/") -> DataFrame:
+    """Whether each project's training notebook still exists, to be run before its training is scheduled."""
+    return G.notebook_check(_read(spark, root, "projects"), _read(spark, root, "repo_files"), address)
+
+
 def fetch_definitions(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
     """First (lowest id) spine definition for each requested (project_id, name)."""
     return G.fetch_by_keys(_read(spark, root, "eol_definitions"), requests, ["project_id", "name"])
@@ -109,13 +124,17 @@ def apply_registry_changes(spark: SparkSession, root: str, batches: dict[str, di
 
 def validate_registry(spark: SparkSession, root: str, clean_suffix: str = "_clean",
                       quarantine_table: str = "registry_quarantine", out_root: str | None = None) -> DataFrame:
-    """Check every registry row; write valid rows to the clean tables and failing rows, with
-    their reason, to the quarantine table.  Returns (table_name, id, valid, reason)."""
+    """Check every registry row; write valid rows to the clean tables.
+
+    Failing rows go, whole and with their reason, to `<quarantine_table>_<table>`;
+    `quarantine_table` lists them all.  Returns (table_name, id, valid, reason).
+    """
     checked = G.validate_registry(_read(spark, root, "projects"), _read(spark, root, "eol_definitions"),
                                    _read(spark, root, "feature_lookups"))
     report = G.validation_report(checked)
     outputs = {f"{name}{clean_suffix}": df.where(F.col("reason").isNull()).drop("reason")
                for name, df in checked.items()}
+    outputs |= {f"{quarantine_table}_{name}": df.where(F.col("reason").isNotNull()) for name, df in checked.items()}
     outputs[quarantine_table] = report.where(~F.col("valid")).select("table_name", "id", "reason")
     publish_tables(outputs, out_root)
     return report
@@ -151,6 +170,26 @@ SELECT id, project_id, name, sql_definition,
 FROM eol_definitions
 """
 
+FEATURE_LOOKUP_LISTING_SQL = """
+SELECT *, CAST(row_number() OVER (ORDER BY name, id) AS INTEGER) AS position FROM feature_lookups
+"""
+
+DATASET_REGISTRY_LISTING_SQL = """
+SELECT *, CAST(row_number() OVER (PARTITION BY project_id ORDER BY name, id) AS INTEGER) AS position FROM datasets
+"""
+
+TRAINING_NOTEBOOK_CHECK_SQL = """
+WITH p AS (SELECT id AS project_id, training_notebook,
+                  regexp_extract(git_url, '^https://git\\.example\\.com/([^/]+)/([^/]+)', ['owner', 'repo']) AS r FROM projects),
+     q AS (SELECT project_id, training_notebook, r.owner AS owner, regexp_replace(r.repo, '\\.git$', '') AS repo FROM p)
+SELECT project_id, training_notebook, CASE WHEN repo <> '' THEN owner || '/' || repo END AS repository,
+       CASE WHEN training_notebook = '' THEN 'not_set' WHEN coalesce(repo, '') = '' THEN 'no_repository'
+            WHEN EXISTS (SELECT 1 FROM repo_files f WHERE f.owner = q.owner AND f.repo = q.repo AND f.folder = 'notebooks'
+                         AND f.type = 'file' AND f.name = regexp_replace(training_notebook, '^notebooks/', ''))
+            THEN 'found' ELSE 'missing' END AS status
+FROM q
+"""
+
 NEWEST_PER_KEY_SQL = """
 SELECT max(id) AS id, name, description, catalog, schema, git_url, training_notebook
 FROM projects GROUP BY name, description, catalog, schema, git_url, training_notebook

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +99,19 @@ def experiment_runs_view(spark: SparkSession, root: str,
                        prefilter=True)
 
 
+def runs_for_experiment_names(spark: SparkSession, root: str,
+                              experiment_names: Sequence[str] | None = None) -> DataFrame:
+    """Wide runs of all experiments named in `experiment_names` (every experiment without it)."""
+    use_utc(spark)
+    named = read_table(spark, root, "experiments").select("experiment_id", F.col("name").alias("experiment_name")).distinct()
+    state = _state(spark, root)
+    if experiment_names is not None:
+        named = named.where(F.col("experiment_name").isin(list(experiment_names)))
+    chosen = state.join(named.select("experiment_id"), "experiment_id", "left_semi")
+    wide = R.runs_wide(chosen, read_table(spark, root, "run_metrics"), read_table(spark, root, "run_params"), prefilter=True)
+    return wide.join(named, "experiment_id").select("experiment_name", *wide.columns)
+
+
 def wide_column_families(spark: SparkSession, root: str) -> DataFrame:
     """The metric_ and param_ columns of the wide run table, with the key each comes from."""
     use_utc(spark)
@@ -333,6 +347,11 @@ SELECT s.run_id, s.experiment_id, s.run_name, s.status, epoch_ms(s.start_time) A
 FROM s LEFT JOIN m USING (run_id) LEFT JOIN p USING (run_id)
 """
 
+RUNS_FOR_EXPERIMENT_NAMES_SQL = f"""
+WITH w AS ({RUNS_WIDE_SQL})
+SELECT e.name AS experiment_name, w.* FROM w JOIN (SELECT DISTINCT experiment_id, name FROM experiments) e USING (experiment_id)
+"""
+
 WIDE_COLUMN_FAMILIES_SQL = f"""
 WITH s AS ({RUN_STATE_SQL})
 SELECT DISTINCT 'metric_' || key AS column_name, 'metric' AS family, key AS source_key

@@ -293,12 +293,13 @@ SELECT CAST(timezone('UTC', observed_at) AS DATE) AS day, count(*) AS rows,
 FROM d GROUP BY 1
 """
 
-# Eval when the Fibonacci-hash code of label_id (seed 42) falls under 20 percent of 2**31.
+# Eval when the code of label_id (seed 42) falls under 20 percent of 2**31.
 SPLIT_ROWS_SQL = """
+WITH p AS (SELECT label_id, (label_id % 128 + 128) % 128 AS place FROM training_labels)
 SELECT label_id,
-  CASE WHEN ((label_id % 4294967296 + 4294967296) % 4294967296 * 1327217885 + 42000126) % 2147483648
+  CASE WHEN (place * 1327217885 + 8 * CAST('0x' || substr(md5((label_id - place) || ':42'), 1, 7) AS BIGINT)) % 2147483648
             * 10000 < 2000 * 2147483648 THEN 'eval' ELSE 'train' END AS split
-FROM training_labels
+FROM p
 """
 
 

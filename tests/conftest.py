@@ -10,7 +10,8 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 TABLES = ["projects", "eol_definitions", "feature_lookups", "experiments", "customer_features",
-          "training_labels", "run_events", "run_metrics", "run_params", "logged_models", "jobs", "job_runs"]
+          "training_labels", "run_events", "run_metrics", "run_params", "logged_models", "jobs", "job_runs",
+          "datasets", "repo_files"]
 
 
 def data_dir(sf: str = "sf0.01") -> str:
@@ -70,12 +71,12 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     return v
 
 

@@ -109,6 +109,14 @@ def events(spark):
     return spark.createDataFrame(EVENTS, S.RUN_EVENTS)
 
 
+def test_split_seeds_are_independent(spark):
+    for step in (1, 1 << 32):
+        ids = spark.range(20000).select((F.col("id") * step).alias("label_id"))
+        one, two = ({r[0] for r in split(ids, "label_id", 20, seed).where("split = 'eval'").collect()} for seed in (42, 43))
+        assert abs(len(one) - 4000) < 200 and abs(len(two) - 4000) < 200
+        assert 0.15 < len(one & two) / len(one) < 0.25
+
+
 def test_run_state_takes_each_field_from_its_latest_supplier(events):
     state = {r["run_id"]: r for r in R.run_state(events).collect()}
     assert set(state) == {"a", "c"}

@@ -27,6 +27,7 @@ CASES = [
     (K.pivot_run_metrics, K.PIVOT_RUN_METRICS_SQL),
     (K.pivot_run_params, K.PIVOT_RUN_PARAMS_SQL),
     (K.runs_wide, K.RUNS_WIDE_SQL),
+    (K.runs_for_experiment_names, K.RUNS_FOR_EXPERIMENT_NAMES_SQL),
     (K.wide_column_families, K.WIDE_COLUMN_FAMILIES_SQL),
     (K.metrics_timeline, K.METRICS_TIMELINE_SQL),
     (K.experiment_summary, K.EXPERIMENT_SUMMARY_SQL),
@@ -43,6 +44,7 @@ CASES = [
     (K.run_event_anomalies, K.RUN_EVENT_ANOMALIES_SQL),
     (M.model_info, M.MODEL_INFO_SQL),
     (M.model_metric_entries, M.MODEL_METRIC_ENTRIES_SQL),
+    (M.model_metric_history, M.MODEL_METRIC_HISTORY_SQL),
     (M.observed_model_keys, M.OBSERVED_MODEL_KEYS_SQL),
     (M.pivot_model_metrics, M.PIVOT_MODEL_METRICS_SQL),
     (M.pivot_model_params, M.PIVOT_MODEL_PARAMS_SQL),
@@ -57,6 +59,9 @@ CASES = [
     (J.orphan_job_runs, J.ORPHAN_JOB_RUNS_SQL),
     (J.job_failure_streaks, J.JOB_FAILURE_STREAKS_SQL),
     (G.registry_listing, G.REGISTRY_LISTING_SQL),
+    (G.feature_lookup_listing, G.FEATURE_LOOKUP_LISTING_SQL),
+    (G.dataset_registry_listing, G.DATASET_REGISTRY_LISTING_SQL),
+    (G.training_notebook_check, G.TRAINING_NOTEBOOK_CHECK_SQL),
     (G.newest_projects, G.NEWEST_PER_KEY_SQL),
     (G.clean_lookup_features, G.CLEAN_LOOKUP_FEATURES_SQL),
     (G.lookup_add_table, G.LOOKUP_ADD_TABLE_SQL),

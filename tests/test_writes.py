@@ -103,6 +103,12 @@ def test_validate_registry_splits_clean_and_quarantine(spark, root):
     report = G.validate_registry(spark, root, clean_suffix=suffix, quarantine_table=quarantine)
     bad = report.where("NOT valid").count()
     assert spark.table(quarantine).count() == bad
+    for name in ("projects", "eol_definitions", "feature_lookups"):
+        clean, failed = spark.table(name + suffix), spark.table(f"{quarantine}_{name}")
+        raw = read_table(spark, root, name)
+        assert failed.where("reason is null").count() == 0
+        both = clean.unionByName(failed.drop("reason"))
+        assert both.exceptAll(raw).count() == 0 and raw.exceptAll(both).count() == 0
     clean = sum(spark.table(f"{t}{suffix}").count() for t in ("projects", "eol_definitions", "feature_lookups"))
     assert clean + bad == report.count()
 
