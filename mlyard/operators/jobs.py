@@ -18,6 +18,7 @@ from ..functions.text import tags_text
 from ..functions.time import epoch_ms_day, from_epoch_ms
 
 FAILED_RESULTS = ["FAILED", "TIMEDOUT"]
+SALTS = 64  # parts over which the runs of one job are dealt
 
 FLAT_COLUMNS = ["job_id", "job_name", "created_time", "creator_user_name", "run_as_user_name",
                 "max_concurrent_runs", "timeout_seconds", "schedule", "email_notifications",
@@ -138,10 +139,10 @@ def orphan_job_runs(jobs: DataFrame, job_runs: DataFrame) -> DataFrame:
 def failure_streaks(jobs: DataFrame, job_runs: DataFrame) -> DataFrame:
     """Per job: failed runs started after its most recent successful run (the current streak).
 
-    The last success per job is one partial aggregate; the runs then meet
-    that one-row-per-job table in a join (split by adaptive execution when
-    a job owns a large share of runs) and are counted with another partial
-    aggregate -- no per-job window over all runs.  Runs with other results
+    The last success per job is one partial aggregate.  The failed runs of a
+    job are dealt over SALTS parts, each of which meets a copy of that one
+    row, and are counted with another partial aggregate, so a job that owns
+    a large share of all runs is no single task.  Runs with other results
     neither count nor break the streak.  Starts of 0 or NULL are ignored.
     """
     result = F.col("state")["result_state"]
@@ -152,7 +153,9 @@ def failure_streaks(jobs: DataFrame, job_runs: DataFrame) -> DataFrame:
                .agg(F.max("start_time").alias("_last_success")))
     failed = F.col("result_state").isin(FAILED_RESULTS)
     after = F.col("_last_success").isNull() | (F.col("start_time") > F.col("_last_success"))
-    streak = (runs.where(failed).join(last_ok, "job_id", "left").where(after)
+    salted = last_ok.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = runs.where(failed).withColumn("_salt", F.pmod(F.xxhash64("run_id"), F.lit(SALTS)).cast("int"))
+    streak = (dealt.join(salted, ["job_id", "_salt"], "left").where(after)
               .groupBy("job_id").agg(F.count(F.lit(1)).alias("failures_since_success"),
                                      F.min("start_time").alias("_streak_start")))
     flat = jobs_flat(jobs).select("job_id", "job_name")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from ..functions.time import to_epoch_ms
 from ..operators.features import FeatureLookup, coverage, split, training_set
 from ..sinks.publish import append_rows, new_version_path, point_table, write_upsert
 from ..sources.schemas import DATASETS
@@ -71,6 +72,37 @@ def split_rows(spark: SparkSession, root: str, percentage: float = 20.0, seed: i
     return split(labels, "label_id", percentage, seed)
 
 
+def training_data_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Size, positive rate and feature hit rate of each UTC day's training labels, as (key, value, step, timestamp).
+
+    `step` is the day's number since 1970-01-01.  Labels are counted per day
+    and customer before they meet the feature table, so no customer is hot.
+    """
+    use_utc(spark)
+    labels = read_table(spark, root, "training_labels").where("observed_at is not null").distinct()
+    known = read_table(spark, root, "customer_features").select("customer_id").distinct().withColumn("known", F.lit(True))
+    counted = labels.groupBy(F.to_date("observed_at").alias("day"), "customer_id").agg(
+        F.count("*").alias("n"), F.count("label").alias("labelled"), F.count_if(F.col("label") == 1).alias("positive"),
+        F.max("observed_at").alias("latest"))
+    daily = counted.join(known, "customer_id", "left").groupBy("day").agg(
+        F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("positive").alias("positive"),
+        F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("hits"), F.max("latest").alias("latest"))
+    values = {"label_rows": F.col("n").cast("double"), "positive_rate": F.col("positive") / F.nullif("labelled", F.lit(0)),
+              "feature_hit_rate": F.col("hits") / F.col("n")}
+    points = F.array(*[F.struct(F.lit(key).alias("key"), value.alias("value")) for key, value in values.items()])
+    return (daily.select(F.explode(points).alias("p"), F.unix_date("day").cast("long").alias("step"), to_epoch_ms("latest").alias("timestamp"))
+            .select("p.key", "p.value", "step", "timestamp").where("value is not null"))
+
+
+def log_training_data_metrics(spark: SparkSession, root: str, run_id: str | None = None,
+                              table: str = "training_data_metrics") -> DataFrame:
+    """Append the daily metrics of the training labels to metric log `table`, under a run id of their own."""
+    run = F.lit(run_id or f"training-data-{uuid.uuid4().hex}")
+    points = training_data_metrics(spark, root).select(run.alias("run_id"), "key", "value", "step", "timestamp")
+    append_rows(points, table)
+    return spark.table(table).where(F.col("run_id") == run)
+
+
 def feature_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Found and missing spine rows, distinct missing customers and NULL features among found rows."""
     use_utc(spark)
@@ -293,6 +325,18 @@ SELECT CAST(timezone('UTC', observed_at) AS DATE) AS day, count(*) AS rows,
 FROM d GROUP BY 1
 """
 
+TRAINING_DATA_METRICS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM training_labels WHERE observed_at IS NOT NULL),
+     g AS (SELECT CAST(timezone('UTC', observed_at) AS DATE) AS day, count(*) AS n, count(label) AS labelled,
+                  count_if(label = 1) AS positive, count_if(customer_id IN (SELECT customer_id FROM customer_features WHERE customer_id IS NOT NULL)) AS hits,
+                  epoch_ms(max(observed_at)) AS latest
+           FROM d GROUP BY 1),
+     k AS (SELECT 'label_rows' AS key, CAST(n AS DOUBLE) AS value, day, latest FROM g
+           UNION ALL SELECT 'positive_rate', positive / labelled, day, latest FROM g WHERE labelled > 0
+           UNION ALL SELECT 'feature_hit_rate', hits / n, day, latest FROM g)
+SELECT key, value, CAST(day - DATE '1970-01-01' AS BIGINT) AS step, latest AS timestamp FROM k
+"""
+
 # Eval when the code of label_id (seed 42) falls under 20 percent of 2**31.
 SPLIT_ROWS_SQL = """
 WITH p AS (SELECT label_id, (label_id % 128 + 128) % 128 AS place FROM training_labels)

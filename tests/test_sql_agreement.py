@@ -16,6 +16,7 @@ CASES = [
     (T.feature_coverage, T.FEATURE_COVERAGE_SQL),
     (T.label_rate_by_tier, T.LABEL_RATE_BY_TIER_SQL),
     (T.late_label_report, T.LATE_LABEL_REPORT_SQL),
+    (T.training_data_metrics, T.TRAINING_DATA_METRICS_SQL),
     (T.split_rows, T.SPLIT_ROWS_SQL),
     (T.feature_leakage_report, T.FEATURE_LEAKAGE_REPORT_SQL),
     (K.run_state, K.RUN_STATE_SQL),

@@ -132,3 +132,13 @@ def test_second_version_of_a_table_has_its_own_columns(spark):
     publish_table(spark.createDataFrame([(1, 2.0, 4.0)], "run_id int, metric_a double, metric_c double"), name)
     assert spark.table(name).columns == ["run_id", "metric_a", "metric_c"]
     assert spark.table(name).first()["metric_c"] == 4.0
+
+
+def test_training_data_metrics_are_appended_under_new_runs(spark, root):
+    table = _name("data_metrics")
+    first = T.log_training_data_metrics(spark, root, table=table)
+    rows, runs = first.count(), {r[0] for r in first.select("run_id").distinct().collect()}
+    second = T.log_training_data_metrics(spark, root, table=table)
+    assert rows == second.count() == T.training_data_metrics(spark, root).count() > 0
+    assert len(runs) == 1 and spark.table(table).count() == 2 * rows
+    assert read_table(spark, root, "run_metrics").where(F.col("run_id").isin(list(runs))).count() == 0
