@@ -4,6 +4,11 @@ A sentence's probability is logistic in the weights of its words; a document
 is toxic unless all of its sentences are clean (noisy-or).  The weights are
 fitted to document labels alone, and then show which sentences offend.
 
+A text does not become toxic by its length.  A sentence counts only if it
+stands out from those of clean documents; all others count together as one
+sentence without any known word.  Sentences of more than MOST_WORDS words,
+as in text without punctuation, are cut into parts of PART_WORDS.
+
 The model is fitted on a bounded sample of labelled documents; every
 document is scored, whole.
 """
@@ -23,6 +28,8 @@ from .tables import filter_batches, map_batches, read
 from .words import NOT_LETTERS, find_words, text_data, total_by
 
 BUCKETS = 1 << 20
+MOST_WORDS = 128
+PART_WORDS = 32
 _ENDS = np.isin(np.arange(256), [10, 33, 46, 63])  # line feed, exclamation mark, full stop, question mark
 
 
@@ -39,6 +46,7 @@ class ToxicityModel(NamedTuple):
     words: np.ndarray  # sorted buckets, of words and stems
     weights: np.ndarray
     bias: float
+    level: float  # log-odds above which a sentence counts
 
 
 def sentences(column: pa.Array) -> Sentences:
@@ -49,6 +57,9 @@ def sentences(column: pa.Array) -> Sentences:
     new = np.ones(len(number), bool)
     new[1:] = (number[1:] != number[:-1]) | (found.text[1:] != found.text[:-1])
     first = np.flatnonzero(new)
+    length = np.diff(np.append(first, len(new)))
+    new |= np.repeat(length > MOST_WORDS, length) & ((np.arange(len(new)) - np.repeat(first, length)) % PART_WORDS == 0)
+    first = np.flatnonzero(new)
     last = np.append(first[1:], len(number)) - 1 if len(first) else first
     return Sentences(found.text[first], found.start[first], found.end[last], np.cumsum(new) - 1,
                      (found.hash % np.uint64(BUCKETS)).astype(np.int32), (found.stem % np.uint64(BUCKETS)).astype(np.int32) + BUCKETS)
@@ -81,7 +92,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: Column, most: int = 12_000, l
     number = np.array([w[-1, 0] - w[0, 0] + 1 if len(w) else 0 for w in words], np.int64)  # of sentences
     known = _suspects(words, truth, least_documents)
     if not len(known):
-        return ToxicityModel(known, np.zeros(0), -12.0)
+        return ToxicityModel(known, np.zeros(0), -12.0, -6.0)
     at, sentence = [], []
     for i, w in enumerate(words):
         own = np.concatenate([w[:, 1], w[:, 2]])
@@ -105,8 +116,13 @@ def fit(docs: DataFrame, labels: DataFrame, label: Column, most: int = 12_000, l
         spread = 0.99 * spread + 0.01 * gradient ** 2
         weights -= 0.2 * (1 - n / (steps + 1)) * (mean / (1 - 0.9 ** n)) / (np.sqrt(spread / (1 - 0.99 ** n)) + 1e-9)
         weights[:-1] = np.maximum(weights[:-1], 0)
-    used = weights[:-1] > 1e-3
-    return ToxicityModel(known[used], weights[:-1][used], float(weights[-1]))
+    used, bias = weights[:-1] > 1e-3, float(weights[-1])
+    weights = np.where(used, weights[:-1], 0)
+    z = total_by(sentence, weights[at], len(named)) + bias
+    # Clean documents not seen here reach a little higher, so the level is half way from the highest sentence
+    # to even odds.  One that is likelier toxic than not is no background, even in a document labelled clean.
+    level = z[(truth[owner] == 0) & (z < 0)].max(initial=bias) / 2
+    return ToxicityModel(known[used], weights[used], bias, float(level))
 
 
 def _suspects(words: list[np.ndarray], truth: np.ndarray, least_documents: float) -> np.ndarray:
@@ -125,7 +141,9 @@ def scorer(model: ToxicityModel) -> Callable[[pa.Array], tuple[Sentences, np.nda
     def sentence_scores(column: pa.Array) -> tuple[Sentences, np.ndarray, np.ndarray]:
         s = sentences(column)
         z = total_by(s.word_sentence, weights[s.word] + weights[s.stem], len(s.text)) + model.bias
-        return s, z, -np.expm1(-total_by(s.text, _softplus(z), len(column)))
+        counts = z > model.level
+        rest = np.bincount(s.text, minlength=len(column)) > 0
+        return s, z, -np.expm1(-total_by(s.text[counts], _softplus(z[counts]), len(column)) - rest * _softplus(model.bias))
 
     return sentence_scores
 

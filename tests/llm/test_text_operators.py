@@ -5,10 +5,13 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from conftest import data_dir
 from pyspark.sql import functions as F
 
 from mlyard.llm import byte_bpe, embedding_dedup, neighbours, ngram_join, packing, quality, records, sharding, token_counts, toxicity
+from mlyard.llm.samples import held_out
 from mlyard.llm.tables import shared_folder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -137,6 +140,18 @@ def test_classifiers_learn_from_documents(spark):
     assert {r["doc_id"] for r in quality.well_written(docs, labels).collect()} == {i for i in range(400) if i % 5}
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    tables = {n: spark.read.parquet(f"{data_dir()}/{n}.parquet") for n in ("documents", "labels")}
+    model = toxicity.fit(tables["documents"], tables["labels"].where(~held_out()), F.col("toxic"))
+    others = tables["documents"].join(tables["labels"].where(held_out()), "doc_id").where("text is not null").orderBy("doc_id").select("text", "toxic").collect()
+    clean = "\n".join(r["text"] for r in others if not r["toxic"])
+    clean *= 3_000_000 // len(clean) + 1
+    # Made up for the test: the same text without sentence ends, and with what toxic documents say in its middle.
+    texts = [clean, re.sub(r"[.!?\n]", " ", clean), "\n".join([clean, *(r["text"] for r in others if r["toxic"]), clean])]
+    scores = toxicity.scorer(model)(pa.array(texts))[2]
+    assert scores[0] < 0.1 and scores[1] < 0.7 <= scores[2]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert packing.packed(none, f"{TOKENIZERS}/byte_bpe_50k.json").count() == 0
