@@ -2,12 +2,14 @@
 
 For byte-level vocabularies, the ranks are taken from the tokenizer file and
 run by tiktoken's encoder: the ids are the same, in a fifth of the time.  Any
-other tokenizer file is run by the tokenizers library itself.
+other tokenizer file is run by the tokenizers library itself, and so are texts
+that tiktoken can't split, such as those with a million spaces in a row.
 """
 
 from __future__ import annotations
 
 import json
+from functools import cached_property
 
 import numpy as np
 import tiktoken
@@ -25,9 +27,10 @@ def _byte_signs() -> dict[str, int]:
 
 class TokenIds:
     def __init__(self, path: str):
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        self.library = self.encoding = None
+        self.encoding = None
         split, model = spec.get("pre_tokenizer") or {}, spec["model"]
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         if (split.get("type"), split.get("use_regex"), split.get("add_prefix_space"), spec["normalizer"], model.get("ignore_merges")) \
@@ -37,12 +40,24 @@ class TokenIds:
             self.encoding = tiktoken.Encoding("ids", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
             self.size = self.encoding.n_vocab
         else:
-            self.library = Tokenizer.from_file(path)
             self.size = self.library.get_vocab_size()
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
+    def _by_library(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _part(self, text: str) -> np.ndarray:
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of white space is too long for its pattern search
+            return self._by_library(text)
+
     def encode(self, text: str) -> np.ndarray:
         """Ids as unsigned 32-bit integers."""
-        if self.library:
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
-        parts = [self.encoding.encode_to_numpy(part, allowed_special="all") for part in slices(text)]
+        if not self.encoding:
+            return self._by_library(text)
+        parts = [self._part(part) for part in slices(text)]
         return parts[0] if len(parts) == 1 else np.concatenate(parts)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mlyard.llm import byte_bpe, embedding_dedup, neighbours, ngram_join, packing, quality, records, sharding, token_counts, toxicity
 from mlyard.llm.samples import held_out
 from mlyard.llm.tables import shared_folder
+from mlyard.llm.token_ids import TokenIds
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 TEXTS = [None, "", " ", "one two", "one two", "a  b   c\n\n  d", "naïve 日本語 🙂 <|endoftext|>", "x" * 3000, "the cat sat on the mat " * 400, "▁ a▁b  ▁"]
@@ -55,6 +56,13 @@ def test_records_round_trip_in_order_and_shuffled(spark, docs):
         assert found == expected
 
 
+def test_token_ids_of_a_very_long_run_of_spaces():
+    from tokenizers import Tokenizer
+    path = f"{TOKENIZERS}/byte_bpe_50k.json"
+    text = "some words " * 100_000 + "a<|endoftext|>" + " " * 1_100_000 + "b" + "\n" * 1_100_000
+    assert TokenIds(path).encode(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_damaged_record_is_noticed():
     data = bytearray(records.frame(5, np.array([1, 2, 3], np.uint32), 2) + b"\n")
     assert records.read_frame(memoryview(data), 0)[0] == 5
