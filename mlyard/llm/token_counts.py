@@ -13,7 +13,9 @@ of bytes anywhere, and each chunk becomes a map from the state before it to
 the state behind it and a count.  The map is kept as the text up to the first
 and from the last such border, and the count between.  Maps compose
 associatively; `compose_all` joins the chunk maps of a document pairwise, in
-a tree.  Only these small maps are shuffled, never the text.
+a tree.  Only these small maps are shuffled, not the text.  The exception is
+text without spaces, such as Chinese, Japanese or base64: it has no borders,
+so it stays in the maps, is shuffled whole and counted in one task.
 """
 
 from __future__ import annotations
@@ -195,7 +197,8 @@ def count_tokens(docs: DataFrame, path: str, key: str = "doc_id", text: str = "t
     """Rows (key, n_bytes, n_tokens), one for each row of `docs`.
 
     A NULL or empty text has no tokens.  No Python worker ever holds more than
-    chunks of `chunk_bytes` and, for each document, the text around their cuts.
+    chunks of `chunk_bytes` and, for each document, the text around their cuts,
+    up to the nearest spaces: all of a document that has none.
     """
     kind = docs.schema[key].dataType.simpleString()
     plain = F.coalesce(text, F.lit(""))
