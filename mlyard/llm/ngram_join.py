@@ -169,7 +169,7 @@ def corner_counts(gram: np.ndarray) -> bytes:
 
 
 def described_sets(docs: DataFrame, wanted: DataFrame, words: int, describe: Callable[[np.ndarray], bytes]) -> DataFrame:
-    """(signature, size, data): a description of the sets of the documents in `wanted` (id), and of a few others.
+    """(id, signature, size, data): a description of the sets of the documents in `wanted` (id), and of a few others.
 
     A bit map of fixed size tells the tasks which texts to take, so texts are
     not shuffled.  Others that share a bit only cost time.
@@ -188,11 +188,19 @@ def described_sets(docs: DataFrame, wanted: DataFrame, words: int, describe: Cal
             text, gram = shingles(batch.column(1), words)
             size, signature = _signatures(text, gram, batch.num_rows)
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            return pa.RecordBatch.from_arrays([pa.array(signature), pa.array(size), pa.array([describe(gram[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                                              ["signature", "size", "data"])
+            return pa.RecordBatch.from_arrays([batch.column(0), pa.array(signature), pa.array(size), pa.array([describe(gram[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                                              ["id", "signature", "size", "data"])
         return step
 
-    return map_batches(docs.select("id", "text", bit.alias("bit")), "signature long, size long, data binary", make)
+    return map_batches(docs.select("id", "text", bit.alias("bit")), "id long, signature long, size long, data binary", make)
+
+
+def with_sets(blocks: DataFrame, wanted: DataFrame, docs: DataFrame, words: int, describe: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """`blocks` with a description of each set, from the one document that `wanted` (signature, id) names for it.
+
+    Joined by id too, as copies of that document would repeat its set in every block.
+    """
+    return blocks.join(wanted, "signature").join(described_sets(docs, wanted, words, describe), ["signature", "id"])
 
 
 def spanning_links(signature: np.ndarray, side: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -250,8 +258,8 @@ def blocks_of(members: DataFrame) -> DataFrame:
                       F.signum(F.col("own") - F.col("other")).cast("int").alias("side")))
 
 
-def possible(blocks: DataFrame, corners: DataFrame, percent: int) -> DataFrame:
-    """The rows of `blocks` that have a partner in their block which sizes and corner counts don't rule out."""
+def possible(blocks: DataFrame, percent: int) -> DataFrame:
+    """The rows of `blocks`, described by corner counts, that have a partner in their block which these and sizes don't rule out."""
     def make():
         def step(batch, starts):
             signature, side, size = (batch.column(n).to_numpy() for n in ("signature", "side", "size"))
@@ -270,7 +278,7 @@ def possible(blocks: DataFrame, corners: DataFrame, percent: int) -> DataFrame:
             return batch.select(["block", "signature", "side"]).filter(pa.array(marked))
         return step
 
-    return map_groups(blocks.join(corners, "signature"), "block", "block long, signature long, side int", make)
+    return map_groups(blocks, "block", "block long, signature long, side int", make)
 
 
 def without_contained(blocks: DataFrame) -> DataFrame:
@@ -288,7 +296,7 @@ def without_contained(blocks: DataFrame) -> DataFrame:
     return blocks.join(inside.select(F.col("inner").alias("block")), "block", "left_anti")
 
 
-def similar(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar(blocks: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all sets whose overlap is at least `percent` of their union."""
     def make():
         def step(batch, starts):
@@ -298,7 +306,7 @@ def similar(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
         return step
 
-    return map_groups(blocks.join(sets, "signature"), "block", "a long, b long", make)
+    return map_groups(blocks, "block", "a long, b long", make)
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, words: int = WORDS) -> DataFrame:
@@ -316,13 +324,13 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = WORDS) ->
     members = columns.select("centre", "signature").distinct()
     ids = sets.where("size > 0").groupBy("signature").agg(F.min("id").alias("id"))
 
-    def described(signatures: DataFrame, describe: Callable[[np.ndarray], bytes]) -> DataFrame:
-        return described_sets(docs, ids.join(signatures, "signature", "left_semi").select("id"), words, describe)
+    def described(blocks: DataFrame, signatures: DataFrame, describe: Callable[[np.ndarray], bytes]) -> DataFrame:
+        return with_sets(blocks, ids.join(signatures, "signature", "left_semi"), docs, words, describe)
 
     # First small descriptions of all candidates, then the n-grams of those that may be similar.
-    left = settle(possible(blocks_of(members), described(members.select("signature").distinct(), corner_counts), percent), "possible")
+    left = settle(possible(described(blocks_of(members), members.select("signature").distinct(), corner_counts), percent), "possible")
     left = settle(without_contained(left), "blocks")
-    links = similar(left, described(left.select("signature").distinct(), pack_grams), percent)
+    links = similar(described(left, left.select("signature").distinct(), pack_grams), percent)
     groups = components(links).withColumnRenamed("id", "signature")
 
     classes = (sets.where("size > 0").groupBy("signature").agg(F.min("id").alias("least")).join(groups, "signature", "left")

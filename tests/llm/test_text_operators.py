@@ -114,6 +114,14 @@ def test_ngram_classes_equal_brute_force(spark):
     assert {r["id"]: (r["n_shingles"], r["component"]) for r in rows} == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+def test_a_set_comes_once_into_a_block_however_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FILTER_BITS", 32)
+    docs = spark.createDataFrame([(i, "one text that many documents have") for i in range(500)], "id long, text string")
+    wanted = ngram_join.document_sets(docs, 5).where("id = 7").select("signature", "id")
+    blocks = wanted.selectExpr("1L as block", "signature", "0 as side")
+    assert ngram_join.with_sets(blocks, wanted, docs, 5, ngram_join.pack_grams).count() == 1
+
+
 VECTORS = [(0, 1, [1.0, 0.0]), (1, 1, [1.0, 0.01]), (2, 2, [1.0, 0.0]), (3, 1, [1.0, 0.0]), (4, None, [1.0, 0.0]), (5, 1, None), (6, 1, [0.0, 0.0]), (7, 1, [float("nan"), 1.0]), (8, 1, [0.0, 1.0])]
 
 
