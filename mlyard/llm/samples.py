@@ -14,7 +14,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, most: int
     """
     chosen = (labels.select(F.col("doc_id").alias("labelled"), label.cast("int").alias("label")).where("label is not null and labelled is not null")
               .groupBy("labelled").agg(F.min("label").alias("label")).orderBy(F.xxhash64("labelled"), "labelled").limit(most))
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("text", "label")
 
 
 def held_out(key: str = "doc_id") -> Column:

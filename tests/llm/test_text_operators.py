@@ -153,7 +153,10 @@ def test_classifiers_learn_from_documents(spark):
     scores = {r["doc_id"]: r for r in toxicity.score(docs, toxicity.fit(docs, labels, F.col("toxic"))).collect()}
     assert all((scores[i]["score"] >= 0.7) == (i % 4 == 0 and i % 5 > 0) for i in range(200, 400)) and scores[1000]["score"] == 0
     assert "zounds" in scores[204]["offending"][0]
-    assert {r["doc_id"] for r in quality.well_written(docs, labels).collect()} == {i for i in range(400) if i % 5}
+    wide = docs.select("*", *[F.lit("x").alias(c) for c in ("label", "labelled", "rank", "length", "score", "toxic", "quality")])
+    kept = quality.well_written(wide, labels)
+    assert {r["doc_id"] for r in kept.collect()} == {i for i in range(400) if i % 5} and kept.columns == wide.columns
+    assert {r["doc_id"] for r in toxicity.civil(wide, labels).collect()} == {i for i in [*range(400), 1000, 1001] if i % 4 or i % 5 == 0 or i >= 400}
 
 
 def test_long_clean_texts_are_not_toxic(spark):
