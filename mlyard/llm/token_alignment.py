@@ -31,6 +31,7 @@ from .tables import map_batches, read, settle, texts_of
 from .token_ids import TokenIds
 
 SPACE = "▁"  # how the model writes a space
+PART_BYTES = 1 << 20  # text that is aligned at once: tokens take a hundred times the memory of their text
 _WORDS = re.compile(" ( *[^ ]*)")
 
 
@@ -137,7 +138,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, key: str = "doc_id",
         size_a, size_b = len(side_a.sizes), len(side_b.sizes)
         signs = pa.array([f"{i}{s}" for i in range(size_a) for s in ",|"] + [f"{i}{s}" for i in range(size_b) for s in (",", ";", "")], pa.large_string())
 
-        def step(batch):
+        def align(batch, together):
             none = np.zeros(0, np.int32)
             encoded = []
             for t in texts_of(batch.column(2)):
@@ -164,9 +165,12 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, key: str = "doc_id",
                 return pa.array(np.bincount(texts, minlength=len(a)).astype(np.int64))
             starts = pa.array(np.searchsorted(counted["text"].to_numpy(), np.arange(len(a) + 1)).astype(np.int32))
             pair_lists = [pa.ListArray.from_arrays(starts, counted[c].combine_chunks().cast(pa.int64())) for c in ("pair", "count_all")]
-            together = pa.array(np.full(len(a), batch.column(0)[0].as_py()))
-            return pa.RecordBatch.from_arrays([batch.column(1), pc.list_value_length(a), pc.list_value_length(b), many(of_group), many(place), groups.cast(pa.string()), *pair_lists, together],
+            return pa.RecordBatch.from_arrays([batch.column(1), pc.list_value_length(a), pc.list_value_length(b), many(of_group), many(place), groups.cast(pa.string()), *pair_lists, pa.array(np.full(len(a), together))],
                                               [key, "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times", "batch"])
+
+        def step(batch):
+            rows = max(1, batch.num_rows * PART_BYTES // max(PART_BYTES, batch.nbytes))
+            return pa.concat_batches([align(batch.slice(at, rows), batch.column(0)[0].as_py()) for at in range(0, batch.num_rows, rows)])
         return step
 
     kind = docs.schema[key].dataType.simpleString()

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .tables import BATCH_BYTES, BATCH_ROWS, map_batches
+from .tables import BATCH_BYTES, BATCH_ROWS, map_batches, settle
 
 #: Fields of a header line by version, as the version block states them.
 ARC_FIELDS = {
@@ -177,7 +177,9 @@ def find_revisits(records: DataFrame, order: Column, least: int = 1000) -> DataF
     """`records` with refers_to: of responses with equal payloads of `least` bytes or more, all refer to the last one by `order`.
 
     Equal `order` values: the greater record_id.  Only identifiers meet in the
-    search; a large group of copies is dealt to TASKS_PER_GROUP tasks.
+    search; a large group of copies is dealt to TASKS_PER_GROUP tasks.  What it
+    finds is written first: if that is small, Spark sends it to the payloads
+    and need not shuffle them.
     """
     long_ = records.where((F.col("type") == "response") & (F.octet_length("payload") >= least)).select("payload_digest", "record_id", "uri", "date", order.alias("order"))
     kept = (long_.groupBy("payload_digest").agg(F.count("*").alias("n"), F.max_by(F.struct("record_id", "uri", "date"), F.struct("order", "record_id")).alias("refers_to"))
@@ -185,7 +187,7 @@ def find_revisits(records: DataFrame, order: Column, least: int = 1000) -> DataF
     part = F.pmod(F.xxhash64("record_id"), F.lit(TASKS_PER_GROUP)).cast("int")
     copies = (long_.select("payload_digest", "record_id", part.alias("part")).join(kept, ["payload_digest", "part"])
               .where("record_id != refers_to.record_id").select("record_id", "refers_to"))
-    return records.join(copies, "record_id", "left")
+    return records.join(settle(copies, "revisits"), "record_id", "left")
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
