@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import families
 from ..operators import runs as R
 from ..operators.wide import check_column_names, observed_map_keys, spread
 from ..sinks.publish import append_rows, publish_table
@@ -25,6 +26,12 @@ def run_state(spark: SparkSession, root: str) -> DataFrame:
     return _state(spark, root)
 
 
+def run_families(spark: SparkSession, root: str) -> DataFrame:
+    """Every run with its parent, its top run, the steps to it and the size of the family."""
+    use_utc(spark)
+    return families.run_families(_state(spark, root))
+
+
 def latest_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Latest logged value per run and metric key."""
     use_utc(spark)
@@ -279,6 +286,19 @@ GROUP BY run_id
 HAVING bool_or(event_type = 'create')
 """
 
+RUN_FAMILIES_SQL = f"""
+WITH RECURSIVE s AS ({RUN_STATE_SQL}),
+ p AS (SELECT s.run_id, u.run_id AS parent FROM s LEFT JOIN s u ON u.run_id = s.tags['parent_run']),
+ a(run_id, above) AS (SELECT run_id, parent FROM p WHERE parent IS NOT NULL
+                      UNION SELECT a.run_id, p.parent FROM a JOIN p ON p.run_id = a.above WHERE p.parent IS NOT NULL),
+ r AS (SELECT p.run_id, p.parent, CASE WHEN p.parent IS NULL THEN p.run_id ELSE t.above END AS root,
+              (SELECT count(*) FROM a WHERE a.run_id = p.run_id) AS steps
+       FROM p LEFT JOIN (SELECT a.run_id, a.above FROM a JOIN p q ON q.run_id = a.above AND q.parent IS NULL) t ON t.run_id = p.run_id)
+SELECT run_id, parent AS parent_run_id, root AS root_run_id, CASE WHEN root IS NOT NULL THEN CAST(steps AS INTEGER) END AS depth,
+       CASE WHEN root IS NOT NULL THEN count(*) OVER (PARTITION BY root) END AS family_size
+FROM r
+"""
+
 LATEST_METRICS_SQL = """
 SELECT run_id, key, value, step, "timestamp" FROM (
   SELECT *, row_number() OVER (

@@ -9,6 +9,7 @@ no feature row.
 from __future__ import annotations
 
 import json
+import os
 import time
 import uuid
 from decimal import Decimal
@@ -164,6 +165,19 @@ def _ensure_side(spark: SparkSession, path: str, schema) -> None:
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
 
 
+def write_split(rows: DataFrame, name: str, out_root: str | None = None) -> tuple[str, str]:
+    """Write `rows` once, by their `split` column; return the folders of the train and the eval rows.
+
+    No table shows them yet.
+    """
+    base = new_version_path(rows.sparkSession, f"{name}_split", out_root)
+    rows.write.mode("errorifexists").partitionBy("split").parquet(base)
+    paths = f"{base}/split=train", f"{base}/split=eval"
+    for path in paths:
+        _ensure_side(rows.sparkSession, path, rows.drop("split").schema)
+    return paths
+
+
 def materialize(spark: SparkSession, root: str, dataset_id: int = 1, project_id: int = 1,
                 name: str = "customer_tier_v1", eol_id: int = 1, percentage: float = 20.0,
                 seed: int = 42, target: str = "label", training_table: str | None = None,
@@ -181,20 +195,16 @@ def materialize(spark: SparkSession, root: str, dataset_id: int = 1, project_id:
     training_table = training_table or f"{name}_train"
     eval_table = eval_table or f"{name}_eval"
     rows = _training_rows(spark, root, percentage, seed)
-    base = new_version_path(spark, f"{name}_split", out_root)
-    rows.write.mode("errorifexists").partitionBy("split").parquet(base)
-    schema = rows.drop("split").schema
-    for side in ("train", "eval"):
-        _ensure_side(spark, f"{base}/split={side}", schema)
+    paths = write_split(rows, name, out_root)
     definition = json.dumps([customer_lookup(spark, root, DEFAULTS).describe()], sort_keys=True)
     record = spark.createDataFrame([(
         dataset_id, project_id, name, eol_id, definition, "hash",
         Decimal(str(percentage)).quantize(Decimal("0.01")), True, training_table, eval_table, target)],
         DATASETS)
     record_path = write_upsert(spark, datasets_table, record, ["id"], out_root)
-    for table, path in ((training_table, f"{base}/split=train"), (eval_table, f"{base}/split=eval"), (datasets_table, record_path)):
+    for table, path in ((training_table, paths[0]), (eval_table, paths[1]), (datasets_table, record_path)):
         point_table(spark, table, path)
-    written = spark.read.schema(rows.schema).parquet(base).select(*rows.columns)
+    written = spark.read.schema(rows.schema).option("basePath", os.path.dirname(paths[0])).parquet(*paths).select(*rows.columns)
     return written, spark.table(datasets_table).where(F.col("id") == F.lit(dataset_id))
 
 

@@ -29,6 +29,10 @@ EXPERIMENTS = _struct(("experiment_id", S), ("name", S), ("artifact_location", S
 CUSTOMER_FEATURES = _struct(("customer_id", L), ("membership_tier", S), ("age", I),
                             ("page_views_count_30days", L), ("updated_at", TS))
 
+CUSTOMER_ACTIVITY = _struct(("customer_id", L), ("sessions_30days", L), ("days_since_login", I), ("favorite_category", S))
+
+CUSTOMER_VALUE = _struct(("customer_id", L), ("lifetime_value", D), ("orders_90days", L), ("value_segment", S))
+
 TRAINING_LABELS = _struct(("label_id", L), ("customer_id", L), ("observed_at", TS), ("label", I),
                           ("ingested_at", TS))
 
@@ -76,6 +80,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "feature_lookups": FEATURE_LOOKUPS,
     "experiments": EXPERIMENTS,
     "customer_features": CUSTOMER_FEATURES,
+    "customer_activity": CUSTOMER_ACTIVITY,
+    "customer_value": CUSTOMER_VALUE,
     "training_labels": TRAINING_LABELS,
     "run_events": RUN_EVENTS,
     "run_metrics": RUN_METRICS,

@@ -20,6 +20,7 @@ CASES = [
     (T.split_rows, T.SPLIT_ROWS_SQL),
     (T.feature_leakage_report, T.FEATURE_LEAKAGE_REPORT_SQL),
     (K.run_state, K.RUN_STATE_SQL),
+    (K.run_families, K.RUN_FAMILIES_SQL),
     (K.latest_metrics, K.LATEST_METRICS_SQL),
     (K.current_params, K.CURRENT_PARAMS_SQL),
     (K.metric_trend, K.METRIC_TREND_SQL),
