@@ -78,3 +78,19 @@ def number_rows(df: DataFrame, order: Sequence[Column] | None = None, name: str
     numbered = tagged.join(F.broadcast(offsets), "_pid")
     return numbered.select(*df.columns,
                            (F.col("_offset") + F.col("_local") + F.lit(start)).alias(name))
+
+
+def running_sums(df: DataFrame, group: str, order: str, columns: Sequence[str]) -> DataFrame:
+    """`df` with `<column>_before` for each of `columns`: its sum over the rows of the group with a smaller `order`.
+
+    (group, order) must be unique.  Rows are sorted into ranges, however large a
+    group is; each row adds what came before its range to what came before
+    it there.  The ranges are checkpointed, so both sums see the same ones.
+    """
+    ranged = df.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    by_range = Window.partitionBy(group).orderBy("_range")
+    totals = ranged.groupBy(group, "_range").agg(*[F.sum(c).alias(c) for c in columns]).select(
+        group, "_range", *[(F.sum(c).over(by_range) - F.col(c)).alias(f"_{c}") for c in columns])
+    within = Window.partitionBy(group, "_range").orderBy(order)
+    return ranged.join(totals, [group, "_range"]).select(
+        *df.columns, *[(F.col(f"_{c}") + F.sum(c).over(within) - F.col(c)).alias(f"{c}_before") for c in columns])

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import is_finite
+
 PARENT_TAG = "parent_run"
 
 
@@ -56,3 +58,23 @@ def run_families(state: DataFrame, tag: str = PARENT_TAG) -> DataFrame:
     sizes = climbed.groupBy("root_run_id").agg((F.count("*") + 1).alias("family_size"))
     return runs.join(sizes, "root_run_id", "left").select(
         "run_id", "parent_run_id", "root_run_id", "depth", F.when(F.col("root_run_id").isNotNull(), F.coalesce("family_size", F.lit(1))).alias("family_size"))
+
+
+def sweep_results(families: DataFrame, latest: DataFrame, current: DataFrame, metric: str = "val_loss") -> DataFrame:
+    """Per family of several runs: its best run by `metric` (lowest finite latest value) and the parameters that were varied.
+
+    A parameter is varied if the family's runs have two different current
+    values for it.  best_params holds the best run's values of these.
+    """
+    members = families.where("family_size > 1").select("run_id", "root_run_id", "family_size").checkpoint()  # read four times
+    scores = latest.where((F.col("key") == metric) & is_finite("value")).select("run_id", "value").join(members, "run_id")
+    best = scores.groupBy("root_run_id").agg(F.count("*").alias("scored_runs"), F.min(F.struct("value", "run_id")).alias("best"))
+    used = current.select("run_id", "key", "value").join(members.select("run_id", "root_run_id"), "run_id")
+    varied = used.groupBy("root_run_id", "key").agg((F.min("value") != F.max("value")).alias("varied")).where("varied").drop("varied")
+    chosen = used.join(best.select(F.col("best.run_id").alias("run_id")), "run_id", "left_semi").select("root_run_id", "key", F.struct("key", "value").alias("setting"))
+    params = varied.join(chosen, ["root_run_id", "key"], "left").groupBy("root_run_id").agg(
+        F.sort_array(F.collect_list("key")).alias("varied_params"), F.map_from_entries(F.collect_list("setting")).alias("best_params"))
+    groups = members.groupBy("root_run_id").agg(F.max("family_size").alias("runs"))
+    return groups.join(best, "root_run_id", "left").join(params, "root_run_id", "left").select(
+        "root_run_id", "runs", F.coalesce("scored_runs", F.lit(0)).alias("scored_runs"), F.col("best.run_id").alias("best_run_id"), F.col("best.value").alias("best_value"),
+        F.coalesce("varied_params", F.array().cast("array<string>")).alias("varied_params"), F.coalesce("best_params", F.create_map().cast("map<string,string>")).alias("best_params"))

@@ -21,11 +21,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .common import running_sums
+
 FOUND_COLUMN = "__lookup_found"
 _FOUND = FOUND_COLUMN
 
@@ -198,3 +201,47 @@ def coverage(spine: DataFrame, table: DataFrame, lookup_key: str,
             F.count_if(~found & F.col(lookup_key).isNotNull()).alias("distinct_missing_keys")]
     aggs += [rows_where(found & F.col(c).isNull()).alias(f"null_{c}_rows") for c in feature_names]
     return j.agg(*aggs)
+
+
+# Signal and history ------------------------------------------------------------------------------
+
+def feature_signal(labels: DataFrame, tables: Mapping[str, tuple[DataFrame, Sequence[str]]], key: str) -> DataFrame:
+    """(table_name, feature, labelled_rows, auc) for each feature: how well it alone separates label 1 from label 0.
+
+    `labels` has `key` and a 0/1 `label`; `tables` maps a name to a feature
+    table and its columns.  auc is the share of pairs of a label-1 and a
+    label-0 row in which the first has the greater value, equal values counting
+    half; a text's value is the share of label 1 among the rows that have it.
+    Labels are counted per key before they meet the features, and rows with one
+    value before they are ordered.
+    """
+    per_key = labels.groupBy(key).agg(F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") == 0).alias("zeros"))
+    counted, names = [], []
+    for table_name, (table, features) in tables.items():
+        joined = per_key.join(unique_feature_rows(table, key, features), key)
+        for feature in features:
+            text = table.schema[feature].dataType.typeName() == "string"
+            value = F.col(feature) if text else F.nanvl(F.col(feature).cast("double"), F.lit(None).cast("double"))
+            found = joined.groupBy(value.alias("value")).agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros")).where("value is not null")
+            score = F.col("ones") / (F.col("ones") + F.col("zeros")) if text else F.col("value")
+            names.append((table_name, feature))
+            counted.append(found.select(F.lit(f"{table_name}.{feature}").alias("name"), score.alias("score"), "ones", "zeros"))
+    by_score = reduce(DataFrame.unionByName, counted).groupBy("name", "score").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
+    pairs = F.col("ones").cast("double") * (F.col("zeros_before") + F.col("zeros") / 2)
+    total = running_sums(by_score, "name", "score", ["zeros"]).groupBy("name").agg(
+        F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"), F.sum(pairs).alias("pairs"))
+    asked = labels.sparkSession.createDataFrame([(t, f, f"{t}.{f}") for t, f in names], "table_name string, feature string, name string")
+    return asked.join(total, "name", "left").select("table_name", "feature", F.coalesce(F.col("ones") + F.col("zeros"), F.lit(0)).alias("labelled_rows"),
+                                                    (F.col("pairs") / F.nullif(F.col("ones").cast("double") * F.col("zeros"), F.lit(0.0))).alias("auc"))
+
+
+def rolling_counts(events: DataFrame, key: str, day: str, days: int, latest: Column | str) -> DataFrame:
+    """(key, day, count) for each day on which a key's number of events in the last `days` days changes, up to `latest`.
+
+    An event adds one on its day and takes it away `days` later, so only days
+    with changes are ever made, and a key has one row for each at most.
+    """
+    daily = events.groupBy(key, day).agg(F.count("*").alias("change"))
+    changes = daily.unionByName(daily.select(key, F.date_add(day, days).alias(day), (-F.col("change")).alias("change")))
+    summed = changes.groupBy(key, day).agg(F.sum("change").alias("change")).where((F.col("change") != 0) & (F.col(day) <= latest))
+    return summed.select(key, day, F.sum("change").over(Window.partitionBy(key).orderBy(day)).alias("count"))

@@ -184,3 +184,34 @@ def daily_run_counts(job_runs: DataFrame) -> DataFrame:
                     F.col("state")["result_state"].isin(FAILED_RESULTS).alias("_failed")))
     return runs.groupBy("job_id", "day").agg(F.count(F.lit(1)).alias("runs"),
                                              F.count_if(F.col("_failed")).alias("failed"))
+
+
+_DAY_MS = 86_400_000
+
+
+def concurrency_peaks(jobs: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """Per job: the most runs active at once, when that was first so, and the seconds with more of them than the job allows.
+
+    A run is active from its start up to its end.  Starts and ends are summed
+    to one change for each moment.  Running totals are taken within a job's
+    days, from the total at the start of each day, so a job with very many
+    runs is dealt over as many tasks as it has days.
+    """
+    runs = distinct_runs(job_runs).where("start_time != 0 and end_time != 0 and end_time > start_time")
+    moments = runs.select("job_id", F.explode(F.array(F.struct(F.col("start_time").alias("at"), F.lit(1).alias("change")),
+                                                      F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("change")))).alias("m"))
+    changes = (moments.groupBy("job_id", F.col("m.at").alias("at")).agg(F.sum("m.change").alias("change"))
+               .withColumn("day", F.expr(f"at div {_DAY_MS}")))
+    by_day = Window.partitionBy("job_id").orderBy("day")
+    days = changes.groupBy("job_id", "day").agg(F.sum("change").alias("change"), F.min("at").alias("first")).select(
+        "job_id", "day", (F.sum("change").over(by_day) - F.col("change")).alias("before"), F.lead("first").over(by_day).alias("next_day"))
+    within = Window.partitionBy("job_id", "day").orderBy("at")
+    active = changes.join(days, ["job_id", "day"]).select(
+        "job_id", "at", (F.col("before") + F.sum("change").over(within)).alias("active"), F.coalesce(F.lead("at").over(within), "next_day").alias("until"))
+    limit = jobs.select("job_id", F.col("settings.max_concurrent_runs").alias("max_concurrent_runs"))
+    over = F.when(F.col("active") > F.col("max_concurrent_runs"), F.col("until") - F.col("at")).otherwise(0)
+    peaks = (active.join(limit, "job_id").groupBy("job_id")
+             .agg(F.max(F.struct("active", (-F.col("at")).alias("at"))).alias("peak"), F.sum(over).alias("over")))
+    return limit.join(peaks, "job_id", "left").select(
+        "job_id", F.coalesce("peak.active", F.lit(0)).alias("peak_runs"), F.timestamp_millis(-F.col("peak.at")).alias("peak_start"), "max_concurrent_runs",
+        F.when(F.col("max_concurrent_runs").isNotNull(), F.coalesce("over", F.lit(0)) / 1000).alias("seconds_over_limit"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ..functions.time import epoch_ms_day, format_epoch_ms, from_epoch_ms
 from .common import fail_on_collisions, is_finite, ranked
 
+FEW_RUNS = 100_000  # whose ids, a few megabytes, may be sent to every task
 STATE_COLUMNS = ["run_id", "experiment_id", "run_name", "status", "start_time", "end_time", "tags"]
 
 
@@ -168,17 +169,27 @@ def runs_wide(state: DataFrame, metrics: DataFrame, params: DataFrame, prefilter
 
     Both maps are built per run in one aggregation after the log reductions
     and left-joined to the run state (both sides end up hash-partitioned by
-    run_id, so the join adds no exchange of its own).  With `prefilter`, the reduced logs are
-    semi-joined to the runs of `state`, which pays off when `state`
-    holds a subset of runs (some experiments), and only their entry names are checked.
+    run_id, so the join adds no exchange of its own).  With `prefilter`, for
+    a `state` that holds a subset of runs (some experiments), only their rows
+    count: the logs are filtered before anything is shuffled if there are at most
+    FEW_RUNS runs, and the reduced logs otherwise.  Only their entry names are checked.
     """
+    if prefilter:
+        ids = state.select("run_id").checkpoint()  # counted, then joined
+        if ids.count() <= FEW_RUNS:
+            metrics, params = (log.join(F.broadcast(ids), "run_id", "left_semi") for log in (metrics, params))
+            prefilter = False
     latest, current = latest_metrics(metrics), current_params(params)
     if prefilter:
-        ids = state.select("run_id")
         latest, current = (log.join(ids, "run_id", "left_semi") for log in (latest, current))
         metrics, params = (log.select("run_id", "key").distinct().join(ids, "run_id", "left_semi") for log in (metrics, params))
     if check_names:
         check_log_key_names(metrics, params)
+    return runs_wide_of(state, latest, current)
+
+
+def runs_wide_of(state: DataFrame, latest: DataFrame, current: DataFrame) -> DataFrame:
+    """`runs_wide` from logs that are already reduced to latest metrics and current parameters."""
     maps = run_maps(latest, current)
     empty_m = F.create_map().cast("map<string,double>")
     empty_p = F.create_map().cast("map<string,string>")
@@ -191,6 +202,22 @@ def runs_wide(state: DataFrame, metrics: DataFrame, params: DataFrame, prefilter
                     F.coalesce("params", empty_p).alias("params")))
 
 
+def metric_curves(metrics: DataFrame, points: int = 200) -> DataFrame:
+    """Each run's metric history in at most `points` buckets of equal width in steps, with their extremes and means.
+
+    Rows of one step are combined first, map-side, so a run that logs much is
+    small before its first and last step are joined back.
+    """
+    rows = metrics.distinct().where(F.col("step").isNotNull() & is_finite("value"))
+    steps = rows.groupBy("run_id", "key", "step").agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"), F.sum("value").alias("total"))
+    span = rows.groupBy("run_id", "key").agg(F.min("step").alias("first"), F.max("step").alias("last"))
+    width = F.expr(f"(last - first) div {int(points)} + 1")
+    return (steps.join(span.select("run_id", "key", "first", width.alias("width")), ["run_id", "key"])
+            .groupBy("run_id", "key", F.expr("(step - first) div width").cast("int").alias("bucket"))
+            .agg(F.min("step").alias("first_step"), F.max("step").alias("last_step"), F.sum("rows").alias("rows"), F.min("low").alias("min_value"),
+                 F.max("high").alias("max_value"), (F.sum("total") / F.sum("rows")).alias("mean_value")))
+
+
 def for_experiment(df: DataFrame, experiments: DataFrame, name: str | Sequence[str] | DataFrame) -> DataFrame:
     """Rows of `df` whose experiment_id belongs to an experiment named exactly `name`.
 

@@ -26,6 +26,11 @@ def job_stats(spark: SparkSession, root: str) -> DataFrame:
     return J.job_stats(J.jobs_flat(_read(spark, root, "jobs")))
 
 
+def job_concurrency_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per job: the most runs active at once, since when, and how long they exceeded the job's own limit."""
+    return J.concurrency_peaks(_read(spark, root, "jobs"), _read(spark, root, "job_runs"))
+
+
 def job_run_durations(spark: SparkSession, root: str) -> DataFrame:
     """Distinct job runs with their state flattened and duration in seconds."""
     return J.job_run_durations(_read(spark, root, "job_runs"))
@@ -75,6 +80,18 @@ def refresh_jobs_report(spark: SparkSession, root: str, flat_table: str = "jobs_
 
 # Plain-SQL statements of the same results over the raw tables (DuckDB dialect) --------------
 
+JOB_CONCURRENCY_PEAKS_SQL = """
+WITH r AS (SELECT DISTINCT job_id, run_id, start_time, end_time FROM job_runs WHERE start_time <> 0 AND end_time <> 0 AND end_time > start_time),
+ c AS (SELECT job_id, moment, sum(change) AS change FROM (SELECT job_id, start_time AS moment, 1 AS change FROM r UNION ALL SELECT job_id, end_time, -1 FROM r) GROUP BY ALL),
+ a AS (SELECT job_id, moment, sum(change) OVER w AS active, lead(moment) OVER w AS ended FROM c WINDOW w AS (PARTITION BY job_id ORDER BY moment)),
+ p AS (SELECT a.job_id, max(active) AS peak, sum(CASE WHEN active > settings.max_concurrent_runs THEN ended - moment ELSE 0 END) AS beyond
+       FROM a JOIN jobs USING (job_id) GROUP BY 1)
+SELECT j.job_id, CAST(coalesce(p.peak, 0) AS BIGINT) AS peak_runs,
+       (SELECT make_timestamp(min(moment) * 1000) FROM a WHERE a.job_id = j.job_id AND a.active = p.peak) AS peak_start,
+       j.settings.max_concurrent_runs, CASE WHEN j.settings.max_concurrent_runs IS NOT NULL THEN coalesce(p.beyond, 0) / 1000 END AS seconds_over_limit
+FROM jobs j LEFT JOIN p ON p.job_id = j.job_id
+"""
+
 JOBS_FLAT_SQL = """
 SELECT job_id,
   coalesce(nullif(settings.name, ''), 'Unnamed Job') AS job_name,

@@ -6,16 +6,19 @@ named in their docstring; the registry tables are read from `root`.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.arrays import add_table, clean_features, remove_at
 from ..functions.text import optional_id
 from ..operators import changes as C
 from ..operators import registry as G
-from ..sinks.publish import publish_tables
+from ..sinks.publish import OutdatedVersion, append_rows, publish_successor, publish_tables
+from ..sources.schemas import SCHEMAS
 from ..sources.sql import spine, sql_source
 from ..sources.tables import read_table, register_views
 from . import use_utc
@@ -122,6 +125,53 @@ def apply_registry_changes(spark: SparkSession, root: str, batches: dict[str, di
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
 
 
+def apply_definition_batch(spark: SparkSession, table: str, prepared_on: str, batches_table: str = "registry_batches",
+                           out_root: str | None = None, **changes: Any) -> str:
+    """Apply a batch of changes to published registry table `table`; return its new version.
+
+    `changes` are those of `mlyard.operators.changes.apply_changes`, and
+    `prepared_on` is the version that they were made for.  If somebody else has
+    published a version since, the batch is refused with OutdatedVersion and
+    the table stays as it is.  `batches_table` lists accepted and refused batches.
+    """
+    use_utc(spark)
+
+    def note(published: str | None) -> None:
+        row = (table, prepared_on, published, "refused" if published is None else "published")
+        rows = spark.createDataFrame([row], "table_name string, prepared_on string, published string, status string")
+        append_rows(rows.withColumn("at", F.current_timestamp()), batches_table)
+
+    try:
+        version = publish_successor(C.apply_changes(spark.read.parquet(prepared_on), **changes), table, prepared_on, out_root)
+    except OutdatedVersion:
+        note(None)
+        raise
+    note(version)
+    return version
+
+
+def import_registry_rows(spark: SparkSession, deliveries: dict[str, DataFrame], suffix: str = "_imported",
+                         quarantine_suffix: str = "_not_imported", out_root: str | None = None) -> DataFrame:
+    """Load deliveries of registry rows that hold only text; return (table_name, row_id, loaded, reason).
+
+    `deliveries` maps a registry table to its rows.  Values are converted to
+    the declared column types.  Rows that convert go to `<table><suffix>`, the
+    others, as delivered and with the first column that doesn't convert, to
+    `<table><quarantine_suffix>`.
+    """
+    use_utc(spark)
+    outputs, report = {}, []
+    for name, rows in deliveries.items():
+        given = rows.withColumn("_given", F.struct("*"))
+        schema = StructType([*SCHEMAS[name].fields, given.schema["_given"]])
+        checked = C.conform(given, schema).withColumn("reason", F.substring_index(F.get("errors", F.lit(0)), ":", -1)).checkpoint()  # three readers
+        outputs[f"{name}{suffix}"] = checked.where("reason is null").select(*SCHEMAS[name].names)
+        outputs[f"{name}{quarantine_suffix}"] = checked.where("reason is not null").select("_given.*", "reason")
+        report.append(checked.select(F.lit(name).alias("table_name"), F.col("_given.id").alias("row_id"), F.col("reason").isNull().alias("loaded"), "reason"))
+    publish_tables(outputs, out_root)
+    return reduce(DataFrame.unionByName, report)
+
+
 def validate_registry(spark: SparkSession, root: str, clean_suffix: str = "_clean",
                       quarantine_table: str = "registry_quarantine", out_root: str | None = None) -> DataFrame:
     """Check every registry row; write valid rows to the clean tables.
@@ -140,10 +190,9 @@ def validate_registry(spark: SparkSession, root: str, clean_suffix: str = "_clea
     return report
 
 
-def project_notebooks(spark: SparkSession, root: str, files: DataFrame, folder: str = "notebooks") -> DataFrame:
-    """Files in each project's repository `folder`, from a repository listing
-    (owner, repo, folder, name, type)."""
-    return G.project_notebooks(_read(spark, root, "projects"), files, folder)
+def project_notebooks(spark: SparkSession, root: str, folder: str = "notebooks") -> DataFrame:
+    """Files in each project's repository `folder`, from the listing of repository files."""
+    return G.project_notebooks(_read(spark, root, "projects"), _read(spark, root, "repo_files"), folder)
 
 
 def sql_over_tables(spark: SparkSession, root: str, sql: str, args: dict[str, Any] | None = None,

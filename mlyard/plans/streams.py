@@ -13,10 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import checkpoint_root, warehouse_root
+from ..session import checkpoint_root
 from ..sources.tables import read_table, stream_table, table_path
 from ..streaming import jobs as S
-from ..streaming.sinks import read_upsert_table
+from ..streaming.sinks import read_changes
 from . import use_utc
 from .training import DEFAULTS, SPINE_COLUMNS, customer_lookup
 
@@ -35,9 +35,8 @@ def _source(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _parallelism(spark: SparkSession) -> dict:
-    """State partitions and table buckets: one per core the cluster offers."""
-    n = spark.sparkContext.defaultParallelism
-    return {"state_partitions": n, "buckets": n}
+    """State partitions: one per core the cluster offers."""
+    return {"state_partitions": spark.sparkContext.defaultParallelism}
 
 
 def _finish(query) -> None:
@@ -51,7 +50,7 @@ def stream_run_state(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_run_state")
     _finish(S.start_run_state(_source(spark, root, "run_events"), table, ckpt, **_parallelism(spark)))
-    return read_upsert_table(spark, table)
+    return read_changes(spark, table)
 
 
 def stream_latest_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +58,7 @@ def stream_latest_metrics(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_latest_metrics")
     _finish(S.start_latest_metrics(_source(spark, root, "run_metrics"), table, ckpt, **_parallelism(spark)))
-    return read_upsert_table(spark, table)
+    return read_changes(spark, table)
 
 
 def stream_metric_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +66,7 @@ def stream_metric_activity(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_metric_activity")
     _finish(S.start_metric_activity(_source(spark, root, "run_metrics"), table, ckpt, **_parallelism(spark)))
-    return S.metric_activity_report(read_upsert_table(spark, table))
+    return S.metric_activity_report(read_changes(spark, table))
 
 
 def stream_job_run_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -75,15 +74,27 @@ def stream_job_run_daily(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     table, ckpt = _fresh(spark, "stream_job_run_daily")
     _finish(S.start_job_run_daily(_source(spark, root, "job_runs"), table, ckpt, **_parallelism(spark)))
-    return S.job_run_daily_report(read_upsert_table(spark, table))
+    return S.job_run_daily_report(read_changes(spark, table))
+
+
+def stream_runs_table(spark: SparkSession, root: str) -> DataFrame:
+    """The wide run table kept current from the event, metric and parameter logs read as streams."""
+    use_utc(spark)
+    kept = []
+    for start, log in ((S.start_run_state, "run_events"), (S.start_latest_metrics, "run_metrics"), (S.start_current_params, "run_params")):
+        table, ckpt = _fresh(spark, f"stream_{log}")
+        kept.append((table, start(_source(spark, root, log), table, ckpt, **_parallelism(spark))))
+    for _, query in kept:
+        _finish(query)
+    target, _ = _fresh(spark, "stream_runs_table")
+    S.refresh_changed_runs(spark, target, *[table for table, _ in kept])
+    return read_changes(spark, target)
 
 
 def stream_training_rows(spark: SparkSession, root: str) -> DataFrame:
     """Training rows with features and defaults appended as spine rows arrive."""
     use_utc(spark)
-    name, ckpt = _fresh(spark, "stream_training_rows")
-    path = f"{warehouse_root(spark)}/{name}"
+    table, ckpt = _fresh(spark, "stream_training_rows")
     spine = _source(spark, root, "training_labels").select(*SPINE_COLUMNS)
-    _finish(S.start_training_rows(spine, [customer_lookup(spark, root, DEFAULTS)], path, ckpt,
-                                  buckets=_parallelism(spark)["buckets"]))
-    return spark.read.parquet(path)
+    _finish(S.start_training_rows(spine, [customer_lookup(spark, root, DEFAULTS)], table, ckpt, buckets=spark.sparkContext.defaultParallelism))
+    return read_changes(spark, table)

@@ -32,6 +32,18 @@ def run_families(spark: SparkSession, root: str) -> DataFrame:
     return families.run_families(_state(spark, root))
 
 
+def sweep_results(spark: SparkSession, root: str, metric: str = "val_loss") -> DataFrame:
+    """Per group of nested runs: the best run by a metric, and the parameters that were varied with its settings."""
+    use_utc(spark)
+    return families.sweep_results(run_families(spark, root), latest_metrics(spark, root), current_params(spark, root), metric)
+
+
+def metric_curves(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
+    """Each run's metric history as a curve of at most `points` buckets that keeps its extremes, for plotting."""
+    use_utc(spark)
+    return R.metric_curves(read_table(spark, root, "run_metrics"), points)
+
+
 def latest_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Latest logged value per run and metric key."""
     use_utc(spark)
@@ -308,6 +320,15 @@ SELECT run_id, key, value, step, "timestamp" FROM (
   FROM run_metrics) WHERE rn = 1
 """
 
+METRIC_CURVES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM run_metrics WHERE step IS NOT NULL AND isfinite(value)),
+ w AS (SELECT *, min(step) OVER g AS first, (max(step) OVER g - min(step) OVER g) // 200 + 1 AS width
+       FROM r WINDOW g AS (PARTITION BY run_id, key))
+SELECT run_id, key, CAST((step - first) // width AS INTEGER) AS bucket, min(step) AS first_step, max(step) AS last_step,
+       count(*) AS rows, min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+FROM w GROUP BY ALL
+"""
+
 METRIC_TREND_SQL = """
 WITH o AS (
   SELECT *,
@@ -329,6 +350,20 @@ SELECT run_id, key, arg_max(value, seq) AS value, count(DISTINCT value) > 1 AS c
 FROM run_params GROUP BY run_id, key
 """
 
+SWEEP_RESULTS_SQL = f"""
+WITH f AS (SELECT * FROM ({RUN_FAMILIES_SQL}) WHERE family_size > 1),
+ s AS (SELECT f.root_run_id, m.run_id, m.value FROM ({LATEST_METRICS_SQL}) m JOIN f USING (run_id) WHERE m.key = 'val_loss' AND isfinite(m.value)),
+ b AS (SELECT root_run_id, count(*) AS scored_runs, min({{'value': value, 'run_id': run_id}}) AS best FROM s GROUP BY 1),
+ p AS (SELECT f.root_run_id, c.* FROM ({CURRENT_PARAMS_SQL}) c JOIN f USING (run_id)),
+ v AS (SELECT root_run_id, key FROM p GROUP BY 1, 2 HAVING count(DISTINCT value) > 1),
+ k AS (SELECT v.root_run_id, list_sort(list(v.key)) AS varied_params,
+              map_from_entries(list({{'k': v.key, 'v': p.value}}) FILTER (WHERE p.run_id IS NOT NULL)) AS best_params
+       FROM v LEFT JOIN b USING (root_run_id) LEFT JOIN p ON p.run_id = b.best.run_id AND p.key = v.key GROUP BY 1)
+SELECT r.root_run_id, r.runs, coalesce(b.scored_runs, 0) AS scored_runs, b.best.run_id AS best_run_id, b.best.value AS best_value,
+       coalesce(k.varied_params, []) AS varied_params, coalesce(k.best_params, MAP {{}}) AS best_params
+FROM (SELECT root_run_id, max(family_size) AS runs FROM f GROUP BY 1) r LEFT JOIN b USING (root_run_id) LEFT JOIN k USING (root_run_id)
+"""
+
 RUN_INFO_SQL = f"""
 WITH s AS ({RUN_STATE_SQL})
 SELECT run_name, run_id, status, epoch_ms(start_time) AS start_time,

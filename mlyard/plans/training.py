@@ -19,14 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from ..functions.time import to_epoch_ms
-from ..operators.features import FeatureLookup, coverage, split, training_set
-from ..sinks.publish import append_rows, new_version_path, point_table, write_upsert
-from ..sources.schemas import DATASETS
+from ..operators.features import FeatureLookup, coverage, feature_signal, rolling_counts, split, training_set
+from ..sinks.publish import append_rows, new_version_path, point_table, publish_table, write_upsert
+from ..sources.schemas import DATASETS, LOGGED_MODELS
 from ..sources.tables import read_table
 from . import use_utc
 
 SPINE_COLUMNS = ["label_id", "customer_id", "observed_at", "label"]
 FEATURES = ["membership_tier", "age", "page_views_count_30days"]
+#: Columns that each feature table adds by customer_id.
+FEATURE_TABLES = {
+    "customer_features": FEATURES,
+    "customer_activity": ["sessions_30days", "days_since_login", "favorite_category"],
+    "customer_value": ["lifetime_value", "orders_90days", "value_segment"],
+}
 # Defaults applied when a customer has no feature row.
 DEFAULTS = {"age": 18, "membership_tier": "bronze"}
 FEATURE_TABLE_NAME = "ml.recsys.customer_features"
@@ -150,6 +156,27 @@ def late_label_report(spark: SparkSession, root: str, lateness_hours: float = 24
                  F.max(delay_us / F.lit(3600.0 * 1_000_000)).alias("max_delay_hours")))
 
 
+def feature_signal_report(spark: SparkSession, root: str) -> DataFrame:
+    """How well each column of the feature tables alone separates positive from negative labels."""
+    use_utc(spark)
+    labels = read_table(spark, root, "training_labels").distinct().where("label in (0, 1)")
+    return feature_signal(labels, {t: (read_table(spark, root, t), columns) for t, columns in FEATURE_TABLES.items()}, "customer_id")
+
+
+def build_page_view_features(spark: SparkSession, root: str, table: str = "page_view_history") -> DataFrame:
+    """The history of each customer's 30-day page view count: one row for each day on which it changed.
+
+    A training row's count is that of the newest row on or before its day.
+    """
+    use_utc(spark)
+    events = read_table(spark, root, "events").where("event_type = 'view' and ts is not null and user_id is not null").distinct()
+    views = events.select(F.col("user_id").alias("customer_id"), F.to_date("ts").alias("day"))
+    latest = views.agg(F.max("day")).first()[0]
+    history = rolling_counts(views, "customer_id", "day", 30, F.lit(latest)).withColumnRenamed("count", "page_views_count_30days")
+    publish_table(history, table)
+    return spark.table(table)
+
+
 # Materialization ------------------------------------------------------------------------------
 
 def _training_rows(spark: SparkSession, root: str, percentage, seed: int) -> DataFrame:
@@ -223,6 +250,14 @@ def materialize_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 # Label model ------------------------------------------------------------------------------
 
+def model_record(spark: SparkSession, name: str, description: str, auc: float | None, params: dict) -> DataFrame:
+    """A row for the table of logged models, with the area under the ROC curve over the eval rows."""
+    now = int(time.time() * 1000)
+    return spark.createDataFrame([(
+        "m-" + uuid.uuid4().hex, "label_model", name, now, now, spark.sparkContext.sparkUser(), description, None,
+        [] if auc is None else [("auc", auc, "eval", 0)], [(k, str(v)) for k, v in sorted(params.items())])], LOGGED_MODELS)
+
+
 def train_label_model(spark: SparkSession, root: str, percentage: float = 20.0, seed: int = 42,
                       models_table: str = "trained_models", out_root: str | None = None) -> DataFrame:
     """Fit a gradient-boosted classifier on the train rows and score every labeled eval row.
@@ -268,20 +303,10 @@ def train_label_model(spark: SparkSession, root: str, percentage: float = 20.0,
         "label_id", "label", vector_to_array("probability")[1].alias("score"))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score",
                                         metricName="areaUnderROC").evaluate(scored)
-    model_id = "m-" + uuid.uuid4().hex
     model_path = new_version_path(spark, "label_models", out_root)
     model.write().save(model_path)
-    now = int(time.time() * 1000)
-    record = spark.createDataFrame([(
-        model_id, "label_model", "label_model", now, now, spark.sparkContext.sparkUser(),
-        f"gradient-boosted trees on {FEATURES}; pipeline at {model_path}", None,
-        [("auc", float(auc), "eval", 0)],
-        [(k, str(v)) for k, v in sorted({**params, "percentage": percentage}.items())])],
-        "model_id string, experiment_id string, name string, creation_timestamp bigint, "
-        "last_updated_timestamp bigint, user_id string, description string, source_run_id string, "
-        "metrics array<struct<key:string,value:double,dataset_name:string,step:bigint>>, "
-        "params array<struct<key:string,value:string>>")
-    append_rows(record, models_table)
+    append_rows(model_record(spark, "label_model", f"gradient-boosted trees on {FEATURES}; pipeline at {model_path}", float(auc),
+                             {**params, "percentage": percentage}), models_table)
     return scored
 
 
@@ -290,6 +315,34 @@ def train_label_model(spark: SparkSession, root: str, percentage: float = 20.0,
 _FEATURE_ROWS = """SELECT DISTINCT customer_id, membership_tier, age, page_views_count_30days
   FROM customer_features WHERE customer_id IS NOT NULL"""
 
+TEXT_FEATURES = ("membership_tier", "favorite_category", "value_segment")
+
+_SIGNALS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS feature, CAST({'NULL' if c in TEXT_FEATURES else c} AS DOUBLE) AS number, "
+    f"{c if c in TEXT_FEATURES else 'NULL'} AS text, label FROM l JOIN (SELECT DISTINCT * FROM {t}) USING (customer_id)"
+    for t, columns in FEATURE_TABLES.items() for c in columns)
+
+FEATURE_SIGNAL_REPORT_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM training_labels WHERE label IN (0, 1)),
+ v AS ({_SIGNALS}),
+ s AS (SELECT table_name, feature, label, coalesce(number, avg(label) OVER (PARTITION BY table_name, feature, text)) AS score
+       FROM v WHERE text IS NOT NULL OR (number IS NOT NULL AND NOT isnan(number))),
+ r AS (SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY table_name, feature, score) - 1) / 2 AS place
+       FROM s WINDOW w AS (PARTITION BY table_name, feature ORDER BY score))
+SELECT table_name, feature, count(*) AS labelled_rows,
+       (sum(place) FILTER (WHERE label = 1) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0) AS auc
+FROM r GROUP BY 1, 2
+"""
+
+PAGE_VIEW_FEATURES_SQL = """
+WITH v AS (SELECT user_id, CAST(ts AS DATE) AS day FROM (SELECT DISTINCT * FROM events WHERE event_type = 'view' AND ts IS NOT NULL AND user_id IS NOT NULL)),
+ d AS (SELECT u.user_id, CAST(x.day AS DATE) AS day FROM (SELECT DISTINCT user_id FROM v) u,
+              (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day FROM v) x),
+ c AS (SELECT d.user_id, d.day, count(v.day) AS n FROM d LEFT JOIN v ON v.user_id = d.user_id AND v.day BETWEEN d.day - 29 AND d.day GROUP BY ALL)
+SELECT user_id AS customer_id, day, n AS page_views_count_30days
+FROM (SELECT *, lag(n, 1, 0) OVER (PARTITION BY user_id ORDER BY day) AS before FROM c) WHERE n <> before
+"""
+
 FEATURE_LOOKUP_SQL = f"""
 WITH f AS ({_FEATURE_ROWS})
 SELECT s.label_id, s.customer_id, s.observed_at, s.label,

@@ -15,9 +15,12 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import warehouse_root
 
+VERSION = "version"  # the view property that names the folder it reads
+
 
 def quote_name(name: str) -> str:
     """Back-quote each part of a dotted table name."""
@@ -50,7 +53,16 @@ def point_table(spark: SparkSession, name: str, path: str) -> None:
         elif kind != "VIEW":
             raise ValueError(f"refusing to replace {name!r}: it is a {kind.lower()} table")
     folder = path.replace("`", "``")
-    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS SELECT * FROM parquet.`{folder}`")
+    version = f"TBLPROPERTIES ({sql_string_literal(VERSION)} = {sql_string_literal(path)})"
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} {version} AS SELECT * FROM parquet.`{folder}`")
+
+
+def current_version(spark: SparkSession, name: str) -> str:
+    """The folder that published table `name` reads now."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").where(F.col("key") == VERSION).collect()
+    if not rows:
+        raise ValueError(f"{name!r} was not published as a version")
+    return rows[0]["value"]
 
 
 def write_version(df: DataFrame, name: str, root: str | None = None,
@@ -83,6 +95,27 @@ def publish_table(df: DataFrame, name: str, root: str | None = None) -> str:
     return publish_tables({name: df}, root)[name]
 
 
+class OutdatedVersion(ValueError):
+    """Somebody else has published a table since the version that a change was prepared on."""
+
+
+def publish_successor(df: DataFrame, name: str, prepared_on: str, root: str | None = None) -> str:
+    """Publish `df` as the next version of `name`, if `prepared_on` is still the current one; return its folder.
+
+    Otherwise raises OutdatedVersion and changes nothing.  The version is
+    checked again after the write, right before the switch.
+    """
+    def check() -> None:
+        if current_version(df.sparkSession, name) != prepared_on:
+            raise OutdatedVersion(f"{name!r} has been replaced since {prepared_on}")
+
+    check()
+    path = write_version(df, name, root)
+    check()
+    point_table(df.sparkSession, name, path)
+    return path
+
+
 def write_upsert(spark: SparkSession, name: str, rows: DataFrame, keys: list[str], root: str | None = None) -> str:
     """Write, but don't yet show, the next version of `name`: its rows without the keys in `rows`, plus `rows`."""
     if spark.catalog.tableExists(name):

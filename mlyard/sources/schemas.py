@@ -67,6 +67,9 @@ JOB_RUNS = _struct(("run_id", L), ("job_id", L), ("run_name", S),
                    ("state", _struct(("life_cycle_state", S), ("result_state", S), ("state_message", S))),
                    ("start_time", L), ("end_time", L), ("trigger", S))
 
+# Stored without a time zone.
+EVENTS = _struct(("event_id", L), ("ts", T.TimestampNTZType()), ("user_id", L), ("event_type", S), ("value", D), ("props", S))
+
 DATASETS = _struct(("id", L), ("project_id", L), ("name", S), ("eol_id", L),
                    ("feature_lookup_definition", S), ("evaluation_type", S),
                    ("percentage", T.DecimalType(10, 2)), ("materialized", B),
@@ -91,4 +94,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "job_runs": JOB_RUNS,
     "datasets": DATASETS,
     "repo_files": REPO_FILES,
+    "events": EVENTS,
 }

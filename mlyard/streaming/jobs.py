@@ -13,8 +13,11 @@ keys, which is the size of the output table itself.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,19 +25,20 @@ from ..functions.time import epoch_ms_day, epoch_ms_hour
 from ..operators import runs as R
 from ..operators.features import FOUND_COLUMN, FeatureLookup, training_set, unique_feature_rows
 from ..operators.jobs import FAILED_RESULTS
-from .sinks import UpsertTable
+from ..sinks.publish import new_version_path
+from .sinks import BATCH, ChangeTable, batches_of, read_changes, set_property, table_properties
 
 
-def _start(df: DataFrame, sink: UpsertTable, checkpoint: str, name: str,
+def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, name: str,
            available_now: bool, processing_time: str | None,
-           state_partitions: int | None = None) -> StreamingQuery:
-    """Start an update-mode query into `sink`.
+           state_partitions: int | None = None, mode: str = "update") -> StreamingQuery:
+    """Start a query into `sink`.
 
     `state_partitions` fixes the number of aggregation state partitions the
     first time a checkpoint is used (later restarts keep the recorded
     number); by default the session's shuffle partition count applies.
     """
-    writer = (df.writeStream.outputMode("update").foreachBatch(sink)
+    writer = (df.writeStream.outputMode(mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint).queryName(name))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -54,31 +58,28 @@ def _start(df: DataFrame, sink: UpsertTable, checkpoint: str, name: str,
 
 def start_run_state(events: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                     processing_time: str | None = None, root: str | None = None,
-                    state_partitions: int | None = None, buckets: int | None = None) -> StreamingQuery:
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Keep `table` equal to the run state of all events read so far (highest event_seq per field)."""
-    return _start(R.run_state(events), UpsertTable(table, ["run_id"], root, buckets), checkpoint,
+    return _start(R.run_state(events), ChangeTable(table, ["run_id"], root), checkpoint,
                   f"run_state_{abs(hash(table)) % 10**8}", available_now, processing_time, state_partitions)
 
 
 def start_latest_metrics(metrics: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                          processing_time: str | None = None, root: str | None = None,
-                         state_partitions: int | None = None, buckets: int | None = None) -> StreamingQuery:
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Keep `table` equal to the latest value per (run_id, key) of all metric rows read so far."""
-    return _start(R.latest_metrics(metrics), UpsertTable(table, ["run_id", "key"], root, buckets), checkpoint,
+    return _start(R.latest_metrics(metrics), ChangeTable(table, ["run_id", "key"], root), checkpoint,
                   f"latest_metrics_{abs(hash(table)) % 10**8}", available_now, processing_time, state_partitions)
 
 
 def start_metric_activity(metrics: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                           processing_time: str | None = None, root: str | None = None,
-                          state_partitions: int | None = None, buckets: int | None = None) -> StreamingQuery:
-    """Keep `table` with rows per (key, UTC hour, run_id); `metric_activity_report` rolls it up.
-
-    The table is partitioned by UTC week, so each micro-batch rewrites only the weeks it touched.
-    """
+                          state_partitions: int | None = None) -> StreamingQuery:
+    """Keep `table` with rows per (key, UTC hour, run_id); `metric_activity_report` rolls it up."""
     counts = (metrics.where(F.col("timestamp").isNotNull())
               .groupBy("key", epoch_ms_hour("timestamp").alias("hour"), "run_id")
               .agg(F.count(F.lit(1)).alias("rows")))
-    return _start(counts, UpsertTable(table, ["key", "hour", "run_id"], root, buckets, day_of="hour"), checkpoint,
+    return _start(counts, ChangeTable(table, ["key", "hour", "run_id"], root), checkpoint,
                   f"metric_activity_{abs(hash(table)) % 10**8}", available_now, processing_time, state_partitions)
 
 
@@ -90,17 +91,16 @@ def metric_activity_report(table: DataFrame) -> DataFrame:
 
 def start_job_run_daily(job_runs: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                         processing_time: str | None = None, root: str | None = None,
-                        state_partitions: int | None = None, buckets: int | None = None) -> StreamingQuery:
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Keep `table` with one row per (job_id, UTC day, run_id) and whether the run failed.
 
-    Keying by run_id makes repeated rows count once however they arrive.  The table is
-    partitioned by week, so each micro-batch rewrites only the weeks it touched.
+    Keying by run_id makes repeated rows count once however they arrive.
     """
     s = F.col("start_time")
     runs = (job_runs.where(s.isNotNull() & (s != 0))
             .groupBy("job_id", epoch_ms_day("start_time").alias("day"), "run_id")
             .agg(F.max(F.col("state")["result_state"].isin(FAILED_RESULTS)).alias("failed")))
-    return _start(runs, UpsertTable(table, ["job_id", "day", "run_id"], root, buckets, day_of="day"), checkpoint,
+    return _start(runs, ChangeTable(table, ["job_id", "day", "run_id"], root), checkpoint,
                   f"job_run_daily_{abs(hash(table)) % 10**8}", available_now, processing_time, state_partitions)
 
 
@@ -110,38 +110,92 @@ def job_run_daily_report(table: DataFrame) -> DataFrame:
                                               F.count_if(F.coalesce("failed", F.lit(False))).alias("failed"))
 
 
-def _bucketed_features(lk: FeatureLookup, buckets: int, folder: str) -> FeatureLookup:
+# The wide run table ---------------------------------------------------------------------------
+
+def start_current_params(params: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                         processing_time: str | None = None, root: str | None = None,
+                         state_partitions: int | None = None) -> StreamingQuery:
+    """Keep `table` equal to the current parameters of all rows read so far."""
+    return _start(R.current_params(params), ChangeTable(table, ["run_id", "key"], root), checkpoint,
+                  f"current_params_{abs(hash(table)) % 10**8}", available_now, processing_time, state_partitions)
+
+
+def refresh_changed_runs(spark: SparkSession, target: str, states: str, metrics: str, params: str,
+                         root: str | None = None) -> int:
+    """Bring `target`, a change table of wide runs, up to date with the three tables that streams keep.
+
+    Only runs in batches that `target` hasn't seen are recomputed, and only
+    these are written.  How far it has seen is noted after the write; a
+    failure between the two repeats the same rows.  Returns the number of
+    runs written.
+    """
+    sources = [states, metrics, params]
+    known = spark.catalog.tableExists(target)
+    properties = table_properties(spark, target) if known else {}
+    newest = {t: max(batches_of(spark, t), default=-1) for t in sources}
+    seen = {t: int(properties.get(f"seen.{t}", -1)) for t in sources}
+    touched = [spark.table(t).where(F.col(BATCH) > seen[t]).select("run_id") for t in sources if newest[t] > seen[t]]
+    if not touched:
+        return 0
+    changed = reduce(DataFrame.union, touched).distinct().checkpoint()
+    state, latest, current = (read_changes(spark, t, only=changed) for t in sources)
+    rows = R.runs_wide_of(state, latest, current)
+    ChangeTable(target, ["run_id"], root)(rows, max(batches_of(spark, target)) + 1 if known else 0)
+    for table, batch in newest.items():
+        set_property(spark, target, f"seen.{table}", str(batch))
+    return changed.count()
+
+
+# Training rows --------------------------------------------------------------------------------
+
+def _stored_features(lk: FeatureLookup, buckets: int, root: str | None) -> FeatureLookup:
     """The lookup's features reduced to one row per key once, stored bucketed by the key."""
     spark = lk.table.sparkSession
     name = f"stream_features_{uuid.uuid4().hex[:12]}"
     (unique_feature_rows(lk.table, lk.lookup_key, lk.feature_names).drop(FOUND_COLUMN)
      .write.format("parquet").bucketBy(buckets, lk.lookup_key).sortBy(lk.lookup_key)
-     .option("path", f"{folder}/{name}").saveAsTable(name))
+     .option("path", new_version_path(spark, name, root)).saveAsTable(name))
     return FeatureLookup(spark.table(name), lk.lookup_key, lk.feature_names, lk.default_values, lk.table_name)
 
 
-def start_training_rows(spine: DataFrame, lookups: list[FeatureLookup], path: str, checkpoint: str,
+def spread_lookup(rows: DataFrame, lk: FeatureLookup, tasks: int) -> DataFrame:
+    """`training_set` for one lookup, with keys that hold more than a task's share of `rows` spread over all tasks.
+
+    There are fewer such keys than tasks, so their features are sent to
+    every task, and their rows stay where they are.  The others are shuffled.
+    Streams need this because Spark doesn't split skewed joins in them.
+    """
+    counts = rows.groupBy(lk.lookup_key).count()
+    share = rows.count() / tasks
+    hot = [r[0] for r in counts.where((F.col("count") > share) & F.col(lk.lookup_key).isNotNull()).select(lk.lookup_key).collect()]
+    if not hot:
+        return training_set(rows, [lk])
+    frequent = F.coalesce(F.col(lk.lookup_key).isin(hot), F.lit(False))
+    features = lk.table.where(F.col(lk.lookup_key).isin(hot)).select(lk.lookup_key, *lk.feature_names)
+    small = features.sparkSession.createDataFrame(features.collect(), features.schema)
+    return training_set(rows.where(~frequent), [lk]).unionByName(training_set(rows.where(frequent), [replace(lk, table=small)]))
+
+
+def start_training_rows(spine: DataFrame, lookups: list[FeatureLookup], table: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None,
-                        buckets: int | None = None) -> StreamingQuery:
-    """Append a training row for every arriving spine row to the Parquet folder `path`.
+                        buckets: int | None = None, root: str | None = None) -> StreamingQuery:
+    """Append a training row for every arriving spine row to change table `table`.
 
     The feature tables are static: each is read and reduced to one row per
-    key once, at start, and stored as a table bucketed by the lookup key
-    (next to `path`).  Every micro-batch then joins its new spine rows to
-    it (stream-static left join): Spark broadcasts a small feature table
-    (its size is known from the written files) and otherwise shuffles only
-    the micro-batch's spine rows into the buckets, never the feature table.
-    The file sink's commit log makes each spine row appear exactly once in
-    `path` across restarts; read it with `spark.read.parquet(path)`.
+    key once, at start, and stored as a table bucketed by the lookup key.
+    Every micro-batch joins its new spine rows to it, so only these are
+    shuffled, and rows of very frequent keys not even that.  Each spine row
+    appears exactly once across restarts; read the table with `read_changes`.
     """
     n = buckets or int(spine.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folder = path.rstrip("/") + "__features"
-    reduced = [_bucketed_features(lk, n, folder) for lk in lookups]
-    rows = training_set(spine, reduced)
-    writer = (rows.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", path))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    stored = [_stored_features(lk, n, root) for lk in lookups]
+    sink = ChangeTable(table, root=root)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            sink(reduce(lambda rows, lk: spread_lookup(rows, lk, n), stored, batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(spine, append, checkpoint, f"training_rows_{abs(hash(table)) % 10**8}", available_now, processing_time, mode="append")

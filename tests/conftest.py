@@ -11,7 +11,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 TABLES = ["projects", "eol_definitions", "feature_lookups", "experiments", "customer_features",
           "training_labels", "run_events", "run_metrics", "run_params", "logged_models", "jobs", "job_runs",
-          "datasets", "repo_files"]
+          "datasets", "repo_files", "customer_activity", "customer_value", "events"]
 
 
 def data_dir(sf: str = "sf0.01") -> str:

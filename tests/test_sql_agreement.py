@@ -17,10 +17,14 @@ CASES = [
     (T.label_rate_by_tier, T.LABEL_RATE_BY_TIER_SQL),
     (T.late_label_report, T.LATE_LABEL_REPORT_SQL),
     (T.training_data_metrics, T.TRAINING_DATA_METRICS_SQL),
+    (T.feature_signal_report, T.FEATURE_SIGNAL_REPORT_SQL),
+    (T.build_page_view_features, T.PAGE_VIEW_FEATURES_SQL),
     (T.split_rows, T.SPLIT_ROWS_SQL),
     (T.feature_leakage_report, T.FEATURE_LEAKAGE_REPORT_SQL),
     (K.run_state, K.RUN_STATE_SQL),
     (K.run_families, K.RUN_FAMILIES_SQL),
+    (K.sweep_results, K.SWEEP_RESULTS_SQL),
+    (K.metric_curves, K.METRIC_CURVES_SQL),
     (K.latest_metrics, K.LATEST_METRICS_SQL),
     (K.current_params, K.CURRENT_PARAMS_SQL),
     (K.metric_trend, K.METRIC_TREND_SQL),
@@ -54,6 +58,7 @@ CASES = [
     (M.best_model_per_dataset_metric, M.BEST_MODEL_PER_DATASET_METRIC_SQL),
     (M.model_source_runs, M.MODEL_SOURCE_RUNS_SQL),
     (J.jobs_flat, J.JOBS_FLAT_SQL),
+    (J.job_concurrency_peaks, J.JOB_CONCURRENCY_PEAKS_SQL),
     (J.job_stats, J.JOB_STATS_SQL),
     (J.job_run_durations, J.JOB_RUN_DURATIONS_SQL),
     (J.recent_job_runs, J.RECENT_JOB_RUNS_SQL),
