@@ -5,9 +5,9 @@ product, which leaves the best of the block for each query; the best of all
 blocks are then ranked.  The result is exact.  No task holds more than two
 blocks, and each vector travels once for every QUERIES queries.
 
-A neighbour graph that is searched greedily would look at fewer vectors, but
-only where neighbours of neighbours tend to be neighbours.  Vectors without
-such structure (random directions in 64 dimensions) lead it astray.
+A neighbour graph that is built by joining neighbours of neighbours looks at
+fewer vectors from some hundred thousand on, but each round sends every vector
+to all that have it as a neighbour, many times the size of the table.
 """
 
 from __future__ import annotations

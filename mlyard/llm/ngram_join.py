@@ -129,14 +129,24 @@ def frequency_levels(counted: DataFrame) -> np.ndarray:
 
 
 def first_grams(docs: DataFrame, levels: np.ndarray, percent: int, words: int) -> DataFrame:
-    """(gram, signature): for each document, the n-grams of which similar documents share one."""
+    """(gram, signature): for each set, the n-grams of which similar sets share one.
+
+    Each task sends a set once, however many documents have it.
+    """
     def make():
+        sent: set[int] = set()
+
         def step(batch):
             text, gram = shingles(batch.column(1), words)
             size, signature = _signatures(text, gram, batch.num_rows)
+            new = np.zeros(len(signature), bool)
+            for i, known in enumerate(signature.tolist()):
+                if known not in sent:
+                    sent.add(known)
+                    new[i] = True
             order = np.argsort((text << 8) + levels[gram & np.uint64(CELLS - 1)], kind="stable")
             place = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
-            kept = place < (size + (-percent * size) // 100 + 1)[text]
+            kept = (place < (size + (-percent * size) // 100 + 1)[text]) & new[text]
             return pa.RecordBatch.from_arrays([pa.array(gram[order][kept].astype(np.int64)), pa.array(signature[text[kept]])], ["gram", "signature"])
         return step
 

@@ -33,6 +33,7 @@ from .tables import map_batches, read, shared_folder, texts_of
 from .token_ids import TokenIds
 
 MASK = 0xA282EAD8
+FILE_BYTES = 256 << 20  # text for one file; a file is read back whole, which Spark can do up to 2 GB
 INDEX = "file int, path string, offset long, length long, key long, n_ids long, start long"
 
 
@@ -69,10 +70,21 @@ def frames(data: bytes) -> Iterator[tuple[int, int, np.ndarray, int]]:
         at = end
 
 
-def write_records(docs: DataFrame, folder: str, path: str, end_id: int = 0) -> None:
+def in_order(docs: DataFrame, file_bytes: int) -> DataFrame:
+    """(doc_id, text) sorted into partitions by doc_id, of about `file_bytes` of text at most."""
+    rows = docs.select("doc_id", "text")
+    needed = -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // file_bytes)
+    usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(needed, "doc_id") if needed > usual else rows.repartitionByRange("doc_id")
+    return ranged.sortWithinPartitions("doc_id")
+
+
+def write_records(docs: DataFrame, folder: str, path: str, end_id: int = 0, file_bytes: int = FILE_BYTES) -> None:
     """Write the token ids of `docs` (doc_id, text) to record files in ascending doc_id order, then the index.
 
-    Every document ends with `end_id`; a NULL text has no other id.
+    Every document ends with `end_id`; a NULL text has no other id.  Repeated
+    rows give repeated records, and an empty table an empty index.  Other
+    columns of `docs` may have any names.
     """
     def make():
         tokens = TokenIds(path)
@@ -84,9 +96,8 @@ def write_records(docs: DataFrame, folder: str, path: str, end_id: int = 0) -> N
             return pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["frame"])
         return step
 
-    rows = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     # The cast keeps the bytes as they are.
-    map_batches(rows, "frame binary", make).select(F.col("frame").cast("string")).write.text(f"{folder}/records")
+    map_batches(in_order(docs, file_bytes), "frame binary", make).select(F.col("frame").cast("string")).write.text(f"{folder}/records")
     index_records(docs.sparkSession, folder).write.parquet(f"{folder}/index")
 
 

@@ -63,6 +63,15 @@ def test_token_ids_of_a_very_long_run_of_spaces():
     assert TokenIds(path).encode(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+def test_record_files_stay_small_and_ordered(spark):
+    path, folder = f"{TOKENIZERS}/byte_bpe_50k.json", shared_folder(spark, "test-records")
+    many = spark.createDataFrame([(i, f"text number {i} " * (i % 7)) for i in range(200)], "doc_id long, text string")
+    records.write_records(many, folder, path, file_bytes=1000)
+    index = sorted(spark.read.parquet(f"{folder}/index").collect(), key=lambda r: r["key"])
+    assert len({r["file"] for r in index}) > 8 and len(index) == 200
+    assert [r["start"] for r in index] == np.cumsum([0, *(r["n_ids"] for r in index)]).tolist()[:-1]
+
+
 def test_damaged_record_is_noticed():
     data = bytearray(records.frame(5, np.array([1, 2, 3], np.uint32), 2) + b"\n")
     assert records.read_frame(memoryview(data), 0)[0] == 5
@@ -85,6 +94,18 @@ def test_packing_fills_sequences_without_gaps(docs):
     assert len(sequences) == -(-sum(r["length"] for r in rows) // 64)
 
 
+def test_packing_pieces_equal_the_library(spark):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
+    texts = ["word " * n for n in (0, 1, 5, 20, 33, 61, 62, 63, 64, 65, 200)]
+    rows = packing.packed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), f"{TOKENIZERS}/byte_bpe_50k.json", 64).collect()
+    for i, text in enumerate(texts):
+        pieces = sorted((r["piece"], r["start"], r["length"]) for r in rows if r["doc_id"] == i)
+        total = len(library.encode(text, add_special_tokens=False).ids) + 1
+        assert [p for p, _, _ in pieces] == list(range(-(-total // 64))) and sum(n for _, _, n in pieces) == total
+        assert [s for _, s, _ in pieces] == np.cumsum([0, *(n for _, _, n in pieces)]).tolist()[:-1] and all(n == 64 for _, _, n in pieces[1:])
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     def placed(shards):
         rows = sharding.assign_shards(spark.range(2000).withColumn("rank", F.lit(1)), F.col("id"), shards).collect()
@@ -114,6 +135,12 @@ def test_ngram_classes_equal_brute_force(spark):
     assert {r["id"]: (r["n_shingles"], r["component"]) for r in rows} == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
+def test_copies_send_their_ngrams_once(spark):
+    copies = spark.range(10_000).coalesce(1).select("id", F.lit("one text that ten thousand documents have in common").alias("text"))
+    sent = ngram_join.first_grams(copies, np.zeros(ngram_join.CELLS, np.uint8), 80, 5)
+    assert 0 < sent.count() <= 5 and sent.select("signature").distinct().count() == 1
+
+
 def test_a_set_comes_once_into_a_block_however_many_copies(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "FILTER_BITS", 32)
     docs = spark.createDataFrame([(i, "one text that many documents have") for i in range(500)], "id long, text string")
@@ -140,6 +167,38 @@ def test_embedding_links(spark):
     assert {r["id"]: (r["n_links"], r["component"]) for r in rows} == expected
 
 
+def planted_vectors():
+    """Random directions, and near copies of some with cosines around 0.98."""
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(size=(900, 24))
+    noise = rng.normal(size=(300, 24)) * np.linalg.norm(vectors[:300], axis=1)[:, None] / np.sqrt(24)
+    return np.concatenate([vectors, vectors[:300] + noise * rng.uniform(0.05, 0.3, 300)[:, None]])
+
+
+def vector_table(spark, vectors):
+    return spark.createDataFrame([(i, i % 2, v) for i, v in enumerate(vectors.tolist())], "id long, label int, vector array<double>")
+
+
+def test_planted_near_copies_equal_brute_force(spark):
+    vectors = planted_vectors()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    label = np.arange(len(vectors)) % 2
+    linked = (unit @ unit.T >= 0.98) & (label[:, None] == label) & ~np.eye(len(vectors), dtype=bool)
+    found = {r["id"]: r["n_links"] for r in embedding_dedup.near_duplicates(vector_table(spark, vectors)).collect()}
+    expected = dict(enumerate(linked.sum(1).tolist()))
+    assert sum(expected.values()) > 100 and all(found[i] <= n for i, n in expected.items())
+    assert sum(found.values()) >= 0.95 * sum(expected.values())
+
+
+def test_nearest_vectors_equal_brute_force(spark):
+    vectors = planted_vectors()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    rows = neighbours.nearest(vector_table(spark, vectors), F.col("id") % 100 == 0, 5).collect()
+    for i in range(0, len(vectors), 100):
+        assert [r["id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["query_id"] == i] == np.argsort(-scores[i], kind="stable")[:5].tolist()
+
+
 def test_nearest_vectors_with_ties(spark):
     rows = neighbours.nearest(spark.createDataFrame(VECTORS, "id long, label int, vector array<float>"), F.col("id") == 0, 3).collect()
     assert [r["id"] for r in sorted(rows, key=lambda r: r["rank"])] == [1, 2, 3]
@@ -171,8 +230,13 @@ def test_long_clean_texts_are_not_toxic(spark):
     assert scores[0] < 0.1 and scores[1] < 0.7 <= scores[2]
 
 
-def test_empty_tables(spark):
+def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string")
-    assert packing.packed(none, f"{TOKENIZERS}/byte_bpe_50k.json").count() == 0
+    path = f"{TOKENIZERS}/byte_bpe_50k.json"
+    assert packing.packed(none, path).count() == 0
     assert sharding.assign_shards(none, F.col("doc_id"), 4).count() == 0
     assert ngram_join.one_of_each(none).count() == 0
+    assert byte_bpe.encode_texts(none, f"{TOKENIZERS}/byte_bpe_50k.tiktoken").count() == 0
+    assert token_counts.count_tokens(none, f"{TOKENIZERS}/piece_bpe_32k.model").count() == 0
+    vectors = spark.createDataFrame([], "id long, label int, vector array<double>")
+    assert embedding_dedup.near_duplicates(vectors).count() == 0 and neighbours.nearest(vectors, F.lit(True), 3).count() == 0
