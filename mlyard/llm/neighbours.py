@@ -1,13 +1,16 @@
-"""Nearest neighbours by inner product, for a stated set of queries against all vectors.
-
-Queries and vectors are dealt into blocks.  Each pair of blocks is one matrix
-product, which leaves the best of the block for each query; the best of all
-blocks are then ranked.  The result is exact.  No task holds more than two
-blocks, and each vector travels once for every QUERIES queries.
-
-A neighbour graph that is built by joining neighbours of neighbours looks at
-fewer vectors from some hundred thousand on, but each round sends every vector
-to all that have it as a neighbour, many times the size of the table.
+"""Nearest neighbours by inner product, through a graph of neighbours (NN-descent).
+
+Every vector starts with its best few among random others.  In each round,
+all vectors that name one vector or are named by it meet there and are
+compared: a neighbour of a neighbour is likely a neighbour.  Only pairs with a
+link that is new since the last round are compared again, and the rounds end
+once few links change.  Queries then walk the graph greedily: each visits
+the best vectors that it has found so far, and meets their neighbours.
+
+Meeting places are dealt into blocks.  A vector travels once to each block,
+with the list of its places there.  Where very many vectors meet, as at one that is
+everybody's neighbour, they are dealt over several places, so none is dropped
+and no place grows with the table.  Equal vectors are one node of the graph.
 """
 
 from __future__ import annotations
@@ -19,8 +22,14 @@ from pyspark.sql import functions as F
 
 from .tables import map_groups, read, settle
 
-QUERIES = 4096
-VECTORS = 8192
+LINKS = 32  # neighbours of each vector in the graph
+PLACES = 4096  # meeting places in a block
+CROWD = 256  # vectors that name another one and meet at one place
+DEALS, HAND = 4, 512  # how often vectors are dealt at random at the start, and into groups of how many
+CHANGED = 0.1  # the rounds end when a smaller share of the links is new
+STEPS, VISITS, BEAM = 3, 100, 200  # steps of a query, places it visits in each, vectors it keeps in mind
+SPARE = 12  # found vectors whose exact score is computed beyond those asked for
+PAIRS = 2_000_000  # found pairs held before only the best are kept
 
 
 def usable(vector: str) -> Column:
@@ -30,62 +39,166 @@ def usable(vector: str) -> Column:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.asarray(column.flatten()).reshape(len(column), -1)
-
-
-def best_of_block(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query's position, id, score) of each query's `k` best in a block, ties to smaller ids, without itself."""
-    rough = queries @ vectors.T
-    rough[own[:, None] == ids] = -np.inf
-    place = min(k, len(ids)) - 1
-    least = -np.partition(-rough, place, 1)[:, place]
-    # A product's rounding depends on its shape: near ties are summed again, all in one way.
-    margin = 1e-12 * np.abs(queries).sum(1) * np.abs(vectors).max()
-    found = []
-    for i, (query, row) in enumerate(zip(queries, rough)):
-        near = np.flatnonzero((row >= least[i] - margin[i]) & (row > -np.inf))
-        scores = (vectors[near] * query).sum(1)
-        top = np.lexsort((ids[near], -scores))[:k]
-        found.append((np.full(len(top), i), ids[near][top], scores[top]))
-    return tuple(np.concatenate(x) for x in zip(*found))
+    """The vectors as rows, shorter ones filled up with zeros."""
+    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
+    rows = np.zeros((len(column), lengths.max()), np.float32)
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    return rows
 
 
-def nearest(vectors: DataFrame, wanted: Column, k: int) -> DataFrame:
-    """(query_id, rank, id, score): the `k` nearest others of those `vectors` (id, vector) for which `wanted` holds.
-
-    Ties go to the smaller id; with fewer than `k` others, all are named.
-    Vectors that are NULL, zero or hold a NULL or non-finite number take no
-    part.  Ids are unique, and all vectors have one length.
-    """
-    rows = settle(vectors.where(usable("vector")).select("id", F.col("vector").cast("array<double>").alias("vector"), wanted.alias("asks")), "vectors")
-    asked, total = rows.where("asks").count(), rows.count()
-    query_blocks, vector_blocks = -(-asked // QUERIES), max(1, -(-total // VECTORS))
+def _best(a: np.ndarray, b: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each `a`'s `k` best different `b`."""
+    order = np.lexsort((b, -score, a))  # a pair found twice has one score, so its copies are neighbours here
+    a, b, score = a[order], b[order], score[order]
+    once = np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][:len(a)]
+    a, b, score = a[once], b[once], score[once]
+    keep = np.arange(len(a)) - np.searchsorted(a, a) < k
+    return a[keep], b[keep], score[keep]
 
-    def dealt(blocks: int, seed: int) -> Column:
-        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(1, blocks)))
 
-    def everywhere(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(1, blocks) - 1).cast("long")))
+def compare(vectors: np.ndarray, least: np.ndarray, who: np.ndarray, place: np.ndarray, new: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(a, b, score): each vector's `k` best among those that it meets and that score above its `least`.
 
-    queries = rows.where("asks").select(dealt(query_blocks, 1).alias("q"), everywhere(vector_blocks).alias("v"), "id", "vector", F.lit(True).alias("asks"))
-    others = rows.select(everywhere(query_blocks).alias("q"), dealt(vector_blocks, 2).alias("v"), "id", "vector", F.lit(False).alias("asks"))
+    Vector `who[i]` (a row number) is at `place[i]`; of two vectors that meet, one at least must be `new` there.
+    """
+    order = np.lexsort((~new, who, place))
+    who, place, new = who[order], place[order], new[order]
+    once = np.r_[True, (who[1:] != who[:-1]) | (place[1:] != place[:-1])][:len(who)]
+    who, place, new = who[once], place[once], new[once]
+    least = least.copy()
+    found, held = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))], 0
+    starts = np.r_[np.flatnonzero(np.r_[True, place[1:] != place[:-1]]), len(place)]
+    for start, end in zip(starts, starts[1:]):
+        here, fresh, seen = who[start:end], who[start:end][new[start:end]], who[start:end][~new[start:end]]
+        for at in range(0, len(fresh), HAND):
+            some = fresh[at:at + HAND]
+            scores = vectors[some] @ vectors[here].T
+            scores[some[:, None] == here] = -np.inf
+            wanted = scores > least[some][:, None]
+            if len(here) > 4 * k:
+                wanted &= scores >= np.partition(scores, -k, 1)[:, -k:][:, :1]
+            back = scores[:, ~new[start:end]]
+            for values, mask, turn in ((scores, wanted, False), (back, back > least[seen], True)):
+                i, j = np.nonzero(mask)
+                found.append((seen[j], some[i], values[i, j]) if turn else (some[i], here[j], values[i, j]))
+                held += len(i)
+            if held > PAIRS:
+                a, b, score = _best(*map(np.concatenate, zip(*found)), k)
+                full = np.flatnonzero(np.r_[a[1:] != a[:-1], True])
+                full = full[np.diff(np.r_[-1, full]) == k]
+                least[a[full]] = np.maximum(least[a[full]], score[full])
+                found, held = [(a, b, score)], 0
+    return _best(*map(np.concatenate, zip(*found)), k)
+
+
+def meet(guests: DataFrame, nodes: DataFrame, least: DataFrame, blocks: int, k: int) -> DataFrame:
+    """(a, b, score): the best pairs among vectors that meet.
+
+    `guests` (place, who, new) says where vectors meet, `nodes` (id, vector)
+    holds them, and `least` (id, least) what a score must exceed; ids without it look for nothing.
+    """
+    blocked = guests.groupBy(F.pmod(F.xxhash64("place", F.lit(1)), F.lit(blocks)).alias("block"), F.col("who").alias("id"))
+    lists = blocked.agg(F.collect_list("place").alias("places"), F.collect_list("new").alias("new"))
+    sent = lists.join(nodes.select("id", F.col("vector").cast("array<float>").alias("vector")), "id").join(least, "id", "left")
 
     def make():
         def step(batch, starts):
-            out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-            for a, b in zip(starts, starts[1:]):
-                asks = np.asarray(batch.column("asks").slice(a, b - a))
-                if asks.any() and not asks.all():
-                    ids, all_vectors = batch.column("id").to_numpy()[a:b], _matrix(batch.column("vector").slice(a, b - a))
-                    at, found, scores = best_of_block(all_vectors[asks], ids[asks], all_vectors[~asks], ids[~asks], k)
-                    out.append((ids[asks][at], found, scores))
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["query_id", "id", "score"])
+            out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+            for start, end in zip(starts, starts[1:]):
+                block = batch.slice(start, end - start)
+                ids, places, news = (block.column(c) for c in ("id", "places", "new"))
+                who = np.repeat(np.arange(len(ids)), places.value_lengths().to_numpy())
+                least = block.column("least").fill_null(np.inf).to_numpy()
+                a, b, score = compare(_matrix(block.column("vector")), least, who, places.flatten().to_numpy(), news.flatten().to_numpy(zero_copy_only=False), k)
+                out.append((ids.to_numpy()[a], ids.to_numpy()[b], score))
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["a", "b", "score"])
         return step
 
-    pairs = queries.unionByName(others).select((F.col("q") * vector_blocks + F.col("v")).alias("block"), "id", "vector", "asks")
-    best = map_groups(pairs, "block", "query_id long, id long, score double", make)
+    return map_groups(sent.select("block", "id", "places", "new", "vector", F.col("least").cast("float").alias("least")), "block", "a long, b long, score float", make)
+
+
+def places_of(links: DataFrame, visits: DataFrame | None = None) -> DataFrame:
+    """(place, who, new): where vectors meet by `links` (a, b, new), and whom queries visit by `visits` (a, b).
+
+    At each vector meet its neighbours and those that have it as a neighbour.
+    The latter are dealt over several places if they are many; the neighbours and visitors go to all of these.
+    """
+    columns = ("node", "who", "new", "everywhere")
+    guests = links.select("a", "b", "new", F.lit(True)).toDF(*columns).unionByName(links.select("b", "a", "new", F.lit(False)).toDF(*columns))
+    if visits is not None:
+        guests = guests.unionByName(visits.select("b", "a", F.lit(True), F.lit(True)).toDF(*columns))
+    crowded = links.groupBy(F.col("b").alias("node")).agg(F.ceil(F.count("*") / CROWD).alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1).cast("long"))
+    part = F.when(F.col("everywhere"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("who"), parts)))
+    return guests.join(crowded, "node", "left").select("node", "who", "new", F.explode(part).alias("part")).select(F.xxhash64("node", "part").alias("place"), "who", "new")
+
+
+def _least(links: DataFrame, k: int) -> DataFrame:
+    return links.groupBy(F.col("a").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).otherwise(F.lit(float("-inf"))).alias("least"))
+
+
+def _merge(links: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The `k` best links of each `a`; those of `links` keep their mark, found ones are new."""
+    both = links.unionByName(found.withColumn("new", F.lit(True))).repartition("a")
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), "b"))
+    return both.groupBy("a", "b").agg(F.max("score").alias("score"), F.min("new").alias("new")).withColumn("place", place).where(F.col("place") <= k).drop("place")
+
+
+def neighbour_graph(nodes: DataFrame, k: int = LINKS) -> DataFrame:
+    """(a, b, score, new): about the `k` nearest others of each of the different vectors `nodes` (id, vector)."""
+    total = nodes.count()
+    blocks, hands = -(-total // PLACES) or 1, -(-total // HAND) or 1
+    deals = nodes.select("id", F.explode(F.sequence(F.lit(1), F.lit(DEALS))).alias("deal"))
+    dealt = deals.select(F.xxhash64("deal", F.pmod(F.xxhash64("id", "deal"), F.lit(hands))).alias("place"), F.col("id").alias("who"), F.lit(True).alias("new"))
+    first = meet(dealt, nodes, nodes.select("id", F.lit(float("-inf")).alias("least")), blocks, k)
+    links = settle(_merge(first.withColumn("new", F.lit(True)).limit(0), first, k), "links")
+    while (links.agg(F.avg(F.col("new").cast("int"))).first()[0] or 0) > CHANGED:
+        found = meet(places_of(links), nodes, _least(links, k), blocks, k)
+        links = settle(_merge(links.withColumn("new", F.lit(False)), found, k), "links")
+    return links
+
+
+def search(graph: DataFrame, nodes: DataFrame, asked: DataFrame) -> DataFrame:
+    """(a, b, score, new): the best vectors that each node of `asked` (a) finds by walking the graph from its own neighbours."""
+    blocks = -(-nodes.count() // PLACES) or 1
+    known = graph.withColumn("new", F.lit(False))
+    pool = settle(graph.withColumn("new", F.lit(True)).join(asked, "a", "left_semi"), "found")
+    for _ in range(STEPS):
+        turn = F.row_number().over(Window.partitionBy("a", "new").orderBy(F.desc("score"), "b"))
+        marked = pool.withColumn("visits", F.col("new") & (turn <= VISITS))
+        found = meet(places_of(known, marked.where("visits")), nodes, _least(pool, BEAM), blocks, BEAM)
+        pool = settle(_merge(marked.withColumn("new", F.col("new") & ~F.col("visits")).drop("visits"), found, BEAM), "found")
+    return pool
+
+
+def nearest(vectors: DataFrame, wanted: Column, k: int) -> DataFrame:
+    """(query_id, rank, id, score): the `k` nearest others found for those `vectors` (id, vector) for which `wanted` holds.
+
+    Scores are exact inner products in double precision.  Ties go to the
+    smaller id; with fewer than `k` others, all are named.  Vectors that are
+    NULL, zero or hold a NULL or non-finite number take no part; shorter ones
+    count as if filled up with zeros.  Ids are unique.  An empty table gives no rows.
+    """
+    rows = vectors.where(usable("vector")).select("id", F.col("vector").cast("array<double>").alias("vector"), wanted.alias("asks"))
+    same = Window.partitionBy("vector").orderBy("id")
+    # Of equal vectors, no result names more than the first k + 1.
+    firsts = rows.select("id", "vector").withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
+    copies = settle(firsts.withColumn("node", F.first("id").over(same)), "copies")
+    nodes = copies.where("copy = 1").select("id", "vector")
+    queries = settle(rows.where("asks").select(F.col("id").alias("query_id"), "vector").join(nodes, "vector").select("query_id", F.col("id").alias("a")), "queries")
+    asked = queries.select("a").distinct()
+
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), "b"))
+    pool = search(neighbour_graph(nodes), nodes, asked).withColumn("place", place).where(F.col("place") <= k + SPARE)
+    pairs = pool.select("a", "b").unionByName(asked.select("a", F.col("a").alias("b")))
+    products = F.zip_with("x", "y", lambda x, y: F.coalesce(x * y, F.lit(0.0)))
+    scored = (pairs.join(nodes.select(F.col("id").alias("a"), F.col("vector").alias("x")), "a").join(nodes.select(F.col("id").alias("b"), F.col("vector").alias("y")), "b")
+              .select("a", "b", F.aggregate(products, F.lit(0.0), lambda total, x: total + x).alias("score")))
+    named = scored.join(copies.select(F.col("node").alias("b"), "id"), "b")
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), "id"))
+    answers = queries.join(named.withColumn("rank", rank).where(F.col("rank") <= k + 1).drop("rank"), "a").where("id != query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    return answers.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
