@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from .tables import map_groups, read, settle
 
 LINKS = 32  # neighbours of each vector in the graph
-PLACES = 4096  # meeting places in a block
+PLACES = 8192  # meeting places in a block
 CROWD = 256  # vectors that name another one and meet at one place
 DEALS, HAND = 4, 512  # how often vectors are dealt at random at the start, and into groups of how many
-CHANGED = 0.1  # the rounds end when a smaller share of the links is new
-STEPS, VISITS, BEAM = 3, 100, 200  # steps of a query, places it visits in each, vectors it keeps in mind
+CHANGED = 0.2  # the rounds end when a smaller share of the links is new
+STEPS, VISITS, BEAM = 3, 200, 200  # steps of a query, places it visits in each, vectors it keeps in mind
 SPARE = 12  # found vectors whose exact score is computed beyond those asked for
 PAIRS = 2_000_000  # found pairs held before only the best are kept
 
@@ -97,8 +97,9 @@ def meet(guests: DataFrame, nodes: DataFrame, least: DataFrame, blocks: int, k:
     `guests` (place, who, new) says where vectors meet, `nodes` (id, vector)
     holds them, and `least` (id, least) what a score must exceed; ids without it look for nothing.
     """
-    blocked = guests.groupBy(F.pmod(F.xxhash64("place", F.lit(1)), F.lit(blocks)).alias("block"), F.col("who").alias("id"))
-    lists = blocked.agg(F.collect_list("place").alias("places"), F.collect_list("new").alias("new"))
+    blocked = guests.groupBy(F.pmod("place", F.lit(blocks)).alias("block"), F.col("who").alias("id"))
+    # In a block, 32 bits tell places apart; should two share them, their vectors only meet more others.
+    lists = blocked.agg(F.collect_list(F.shiftright("place", 32).cast("int")).alias("places"), F.collect_list("new").alias("new"))
     sent = lists.join(nodes.select("id", F.col("vector").cast("array<float>").alias("vector")), "id").join(least, "id", "left")
 
     def make():

@@ -204,6 +204,26 @@ def test_nearest_vectors_with_ties(spark):
     assert [r["id"] for r in sorted(rows, key=lambda r: r["rank"])] == [1, 2, 3]
 
 
+def test_vectors_that_meet_are_compared_once_new():
+    draw = np.random.default_rng(5)
+    vectors, who, place, new = draw.normal(size=(50, 8)).astype("f4"), draw.integers(0, 50, 300), draw.integers(0, 9, 300), draw.random(300) < 0.5
+    least = np.where(np.arange(50) < 9, np.inf, 0).astype("f4")
+    wanted = {}
+    for i, j in np.ndindex(300, 300):
+        score = float(vectors[who[i]] @ vectors[who[j]])
+        if place[i] == place[j] and who[i] != who[j] and (new[i] or new[j]) and score > least[who[i]]:
+            wanted.setdefault(who[i], {})[who[j]] = score
+    a, b, _ = neighbours.compare(vectors, least, who, place, new, 3)
+    assert set(zip(a, b)) == {(x, y) for x, found in wanted.items() for y in sorted(found, key=found.get, reverse=True)[:3]}
+
+
+def test_nearest_of_many_copies_and_shorter_vectors(spark):
+    rows = [(i, [1.0, 0.0] if i < 600 else [0.5]) for i in range(900)] + [(900, None), (901, [0.0, 0.0]), (902, [1.0, None])]
+    found = neighbours.nearest(spark.createDataFrame(rows, "id long, vector array<double>"), F.col("id").isin(0, 300, 899, 900), 3).collect()
+    ranked = {q: [(r["id"], r["score"]) for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] for q in (0, 300, 899, 900)}
+    assert ranked == {0: [(1, 1), (2, 1), (3, 1)], 300: [(0, 1), (1, 1), (2, 1)], 899: [(0, 0.5), (1, 0.5), (2, 0.5)], 900: []}
+
+
 def test_classifiers_learn_from_documents(spark):
     # Invented sentences; "zounds" stands for an offensive word, "!!" for bad style.
     rows = [(i, f"plain words number {i} here. {'you zounds fool. ' if i % 4 == 0 else ''}more plain text." if i % 5 else "BUY!! NOW!! " * 5) for i in range(400)]
