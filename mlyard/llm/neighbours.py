@@ -7,8 +7,8 @@ link that is new since the last round are compared again, and the rounds end
 once few links change.  Queries then walk the graph greedily: each visits
 the best vectors that it has found so far, and meets their neighbours.
 
-Meeting places are dealt into blocks.  A vector travels once to each block,
-with the list of its places there.  Where very many vectors meet, as at one that is
+Meeting places are dealt into blocks.  A vector travels once to each block, as
+small whole numbers, with the list of its places there.  Where very many vectors meet, as at one that is
 everybody's neighbour, they are dealt over several places, so none is dropped
 and no place grows with the table.  Equal vectors are one node of the graph.
 """
@@ -38,6 +38,16 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def rounded(nodes: DataFrame) -> DataFrame:
+    """`nodes` (id, vector) as (id, scale, vector): a quarter of the size, near enough to find neighbours by.
+
+    Each number is stored as a multiple of `scale`, a 127th of the vector's largest.
+    """
+    largest = F.greatest(F.array_max(F.transform("vector", F.abs)) / 127, F.lit(1e-300))  # never zero
+    scaled = nodes.select("id", F.col("vector").cast("array<double>").alias("vector")).withColumn("scale", largest)
+    return scaled.select("id", F.col("scale").cast("float").alias("scale"), F.transform("vector", lambda x: F.rint(x / F.col("scale")).cast("byte")).alias("vector"))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     """The vectors as rows, shorter ones filled up with zeros."""
     lengths = column.value_lengths().to_numpy(zero_copy_only=False)
@@ -94,28 +104,29 @@ def compare(vectors: np.ndarray, least: np.ndarray, who: np.ndarray, place: np.n
 def meet(guests: DataFrame, nodes: DataFrame, least: DataFrame, blocks: int, k: int) -> DataFrame:
     """(a, b, score): the best pairs among vectors that meet.
 
-    `guests` (place, who, new) says where vectors meet, `nodes` (id, vector)
-    holds them, and `least` (id, least) what a score must exceed; ids without it look for nothing.
+    `guests` (place, who, new) says where vectors meet, `nodes` (id, scale, vector)
+    holds them as `rounded` gives them, and `least` (id, least) what a score must exceed; ids without it look for nothing.
     """
     blocked = guests.groupBy(F.pmod("place", F.lit(blocks)).alias("block"), F.col("who").alias("id"))
-    # In a block, 32 bits tell places apart; should two share them, their vectors only meet more others.
-    lists = blocked.agg(F.collect_list(F.shiftright("place", 32).cast("int")).alias("places"), F.collect_list("new").alias("new"))
-    sent = lists.join(nodes.select("id", F.col("vector").cast("array<float>").alias("vector")), "id").join(least, "id", "left")
+    # In a block, 31 bits tell places apart; should two share them, their vectors only meet more others.  The last bit says "new".
+    lists = blocked.agg(F.collect_list((F.shiftright("place", 33) * 2 + F.col("new").cast("int")).cast("int")).alias("places"))
+    sent = lists.join(nodes, "id").join(least, "id", "left")
 
     def make():
         def step(batch, starts):
             out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
             for start, end in zip(starts, starts[1:]):
                 block = batch.slice(start, end - start)
-                ids, places, news = (block.column(c) for c in ("id", "places", "new"))
-                who = np.repeat(np.arange(len(ids)), places.value_lengths().to_numpy())
+                ids, places = block.column("id"), block.column("places")
+                who, marked = np.repeat(np.arange(len(ids)), places.value_lengths().to_numpy()), places.flatten().to_numpy()
                 least = block.column("least").fill_null(np.inf).to_numpy()
-                a, b, score = compare(_matrix(block.column("vector")), least, who, places.flatten().to_numpy(), news.flatten().to_numpy(zero_copy_only=False), k)
+                vectors = _matrix(block.column("vector")) * block.column("scale").to_numpy()[:, None]
+                a, b, score = compare(vectors, least, who, marked >> 1, marked & 1 > 0, k)
                 out.append((ids.to_numpy()[a], ids.to_numpy()[b], score))
             return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["a", "b", "score"])
         return step
 
-    return map_groups(sent.select("block", "id", "places", "new", "vector", F.col("least").cast("float").alias("least")), "block", "a long, b long, score float", make)
+    return map_groups(sent.select("block", "id", "places", "scale", "vector", F.col("least").cast("float").alias("least")), "block", "a long, b long, score float", make)
 
 
 def places_of(links: DataFrame, visits: DataFrame | None = None) -> DataFrame:
@@ -146,7 +157,7 @@ def _merge(links: DataFrame, found: DataFrame, k: int) -> DataFrame:
 
 
 def neighbour_graph(nodes: DataFrame, k: int = LINKS) -> DataFrame:
-    """(a, b, score, new): about the `k` nearest others of each of the different vectors `nodes` (id, vector)."""
+    """(a, b, score, new): about the `k` nearest others of each of the different vectors `nodes` (id, scale, vector)."""
     total = nodes.count()
     blocks, hands = -(-total // PLACES) or 1, -(-total // HAND) or 1
     deals = nodes.select("id", F.explode(F.sequence(F.lit(1), F.lit(DEALS))).alias("deal"))
@@ -190,7 +201,8 @@ def nearest(vectors: DataFrame, wanted: Column, k: int) -> DataFrame:
     asked = queries.select("a").distinct()
 
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), "b"))
-    pool = search(neighbour_graph(nodes), nodes, asked).withColumn("place", place).where(F.col("place") <= k + SPARE)
+    small = settle(rounded(nodes), "nodes")
+    pool = search(neighbour_graph(small), small, asked).withColumn("place", place).where(F.col("place") <= k + SPARE)
     pairs = pool.select("a", "b").unionByName(asked.select("a", F.col("a").alias("b")))
     products = F.zip_with("x", "y", lambda x, y: F.coalesce(x * y, F.lit(0.0)))
     scored = (pairs.join(nodes.select(F.col("id").alias("a"), F.col("vector").alias("x")), "a").join(nodes.select(F.col("id").alias("b"), F.col("vector").alias("y")), "b")
