@@ -20,6 +20,14 @@ def _state(spark: SparkSession, root: str) -> DataFrame:
     return R.run_state(read_table(spark, root, "run_events"))
 
 
+def _metric_log(spark: SparkSession, root: str, logs: Sequence[str]) -> DataFrame:
+    """The metric log, followed by the points in catalog tables `logs` of the same form."""
+    log = read_table(spark, root, "run_metrics")
+    for name in logs:
+        log = log.unionByName(spark.table(name).select(log.columns))
+    return log
+
+
 def run_state(spark: SparkSession, root: str) -> DataFrame:
     """Current state of every created run, folded from the create/update event log."""
     use_utc(spark)
@@ -38,22 +46,31 @@ def sweep_results(spark: SparkSession, root: str, metric: str = "val_loss") -> D
     return families.sweep_results(run_families(spark, root), latest_metrics(spark, root), current_params(spark, root), metric)
 
 
-def metric_curves(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
-    """Each run's metric history as a curve of at most `points` buckets that keeps its extremes, for plotting."""
+def metric_curves(spark: SparkSession, root: str, points: int = 200, logs: Sequence[str] = ()) -> DataFrame:
+    """Each run's metric history as a curve of at most `points` buckets that keeps its extremes, for plotting.
+
+    `logs` names further metric logs, such as that of the training data, to plot beside it.
+    """
     use_utc(spark)
-    return R.metric_curves(read_table(spark, root, "run_metrics"), points)
+    return R.metric_curves(_metric_log(spark, root, logs), points)
+
 
+def latest_metrics(spark: SparkSession, root: str, logs: Sequence[str] = ()) -> DataFrame:
+    """Latest logged value per run and metric key.
 
-def latest_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Latest logged value per run and metric key."""
+    Points in the metric logs named by `logs` count too.
+    """
     use_utc(spark)
-    return R.latest_metrics(read_table(spark, root, "run_metrics"))
+    return R.latest_metrics(_metric_log(spark, root, logs))
+
 
+def metric_trend(spark: SparkSession, root: str, logs: Sequence[str] = ()) -> DataFrame:
+    """Per run and metric key: first and latest logged value and their change, to see training progress.
 
-def metric_trend(spark: SparkSession, root: str) -> DataFrame:
-    """Per run and metric key: first and latest logged value and their change, to see training progress."""
+    Points in the metric logs named by `logs` count too.
+    """
     use_utc(spark)
-    return R.metric_trend(read_table(spark, root, "run_metrics"))
+    return R.metric_trend(_metric_log(spark, root, logs))
 
 
 def current_params(spark: SparkSession, root: str) -> DataFrame:
@@ -189,10 +206,13 @@ def param_effect_summary(spark: SparkSession, root: str, param: str = "optimizer
                           read_table(spark, root, "run_params"), param, metric)
 
 
-def metric_history_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per run and metric key: counts, finite range, step range and last timestamp of the history."""
+def metric_history_stats(spark: SparkSession, root: str, logs: Sequence[str] = ()) -> DataFrame:
+    """Per run and metric key: counts, finite range, step range and last timestamp of the history.
+
+    Points in the metric logs named by `logs` count too.
+    """
     use_utc(spark)
-    return R.metric_history(read_table(spark, root, "run_metrics"))
+    return R.metric_history(_metric_log(spark, root, logs))
 
 
 def top_logging_runs(spark: SparkSession, root: str, k: int = 20) -> DataFrame:

@@ -142,3 +142,17 @@ def test_training_data_metrics_are_appended_under_new_runs(spark, root):
     assert rows == second.count() == T.training_data_metrics(spark, root).count() > 0
     assert len(runs) == 1 and spark.table(table).count() == 2 * rows
     assert read_table(spark, root, "run_metrics").where(F.col("run_id").isin(list(runs))).count() == 0
+
+
+def test_metric_queries_read_further_logs_beside_the_metric_log(spark, root):
+    table = _name("data_metrics")
+    points = rows_of_spark(T.log_training_data_metrics(spark, root, table=table))
+    run = points[0][0]
+    newest = {}
+    for _, key, value, step, _ in points:
+        newest[key] = max(newest.get(key, (-1, None)), (step, value))
+    both, alone = K.latest_metrics(spark, root, logs=[table]), K.latest_metrics(spark, root)
+    assert {r["key"]: r["value"] for r in both.where(F.col("run_id") == run).collect()} == {k: v for k, (_, v) in newest.items()}
+    assert rows_of_spark(both.where(F.col("run_id") != run)) == rows_of_spark(alone)
+    for query in (K.metric_curves, K.metric_trend, K.metric_history_stats):
+        assert {r["key"] for r in query(spark, root, logs=[table]).where(F.col("run_id") == run).collect()} == set(newest)
