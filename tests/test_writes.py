@@ -14,7 +14,8 @@ from mlyard.plans import models as M
 from mlyard.plans import registry as G
 from mlyard.plans import tracking as K
 from mlyard.plans import training as T
-from mlyard.sinks import publish_table
+from mlyard.session import warehouse_root
+from mlyard.sinks import append_rows, publish_table
 from mlyard.sources.tables import read_table
 
 
@@ -156,3 +157,12 @@ def test_metric_queries_read_further_logs_beside_the_metric_log(spark, root):
     assert rows_of_spark(both.where(F.col("run_id") != run)) == rows_of_spark(alone)
     for query in (K.metric_curves, K.metric_trend, K.metric_history_stats):
         assert {r["key"] for r in query(spark, root, logs=[table]).where(F.col("run_id") == run).collect()} == set(newest)
+
+
+def test_rows_are_appended_to_those_of_earlier_sessions(spark):
+    name = _name("records")
+    earlier = spark.createDataFrame([(1, [("auc", 0.5)])], "id int, metrics array<struct<key: string, value: double>>")
+    earlier.write.parquet(f"{warehouse_root(spark)}/{name}")  # the catalog doesn't know this folder
+    for i in (2, 3):
+        append_rows(earlier.withColumn("id", F.lit(i)), name)
+    assert sorted(r["id"] for r in spark.table(name).collect()) == [1, 2, 3]
