@@ -8,7 +8,9 @@ once few links change.  Queries then walk the graph greedily: each visits
 the best vectors that it has found so far, and meets their neighbours.
 
 Meeting places are dealt into blocks.  A vector travels once to each block, as
-small whole numbers, with the list of its places there.  Where very many vectors meet, as at one that is
+small whole numbers, with the list of its places there, so there are only as
+many blocks as memory asks for: the vectors sent grow with the table, not with
+its square.  Where very many vectors meet, as at one that is
 everybody's neighbour, they are dealt over several places, so none is dropped
 and no place grows with the table.  Equal vectors are one node of the graph.
 """
@@ -23,13 +25,14 @@ from pyspark.sql import functions as F
 from .tables import map_groups, read, settle
 
 LINKS = 32  # neighbours of each vector in the graph
-PLACES = 8192  # meeting places in a block
+PLACES = 65_536  # most meeting places in a block
+BLOCKS = 6  # blocks of a table that would fit into fewer, so that it is compared in parallel
 CROWD = 256  # vectors that name another one and meet at one place
 DEALS, HAND = 4, 512  # how often vectors are dealt at random at the start, and into groups of how many
 CHANGED = 0.2  # the rounds end when a smaller share of the links is new
 STEPS, VISITS, BEAM = 3, 200, 200  # steps of a query, places it visits in each, vectors it keeps in mind
 SPARE = 12  # found vectors whose exact score is computed beyond those asked for
-PAIRS = 2_000_000  # found pairs held before only the best are kept
+PAIRS = 2_000_000  # found pairs held before only the best are kept and set aside
 
 
 def usable(vector: str) -> Column:
@@ -69,6 +72,7 @@ def _best(a: np.ndarray, b: np.ndarray, score: np.ndarray, k: int) -> tuple[np.n
 def compare(vectors: np.ndarray, least: np.ndarray, who: np.ndarray, place: np.ndarray, new: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(a, b, score): each vector's `k` best among those that it meets and that score above its `least`.
 
+    Of very many pairs, some that are no longer among the best may come, too, and some twice.
     Vector `who[i]` (a row number) is at `place[i]`; of two vectors that meet, one at least must be `new` there.
     """
     order = np.lexsort((~new, who, place))
@@ -76,7 +80,7 @@ def compare(vectors: np.ndarray, least: np.ndarray, who: np.ndarray, place: np.n
     once = np.r_[True, (who[1:] != who[:-1]) | (place[1:] != place[:-1])][:len(who)]
     who, place, new = who[once], place[once], new[once]
     least = least.copy()
-    found, held = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))], 0
+    aside, found, held = [], [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))], 0
     starts = np.r_[np.flatnonzero(np.r_[True, place[1:] != place[:-1]]), len(place)]
     for start, end in zip(starts, starts[1:]):
         here, fresh, seen = who[start:end], who[start:end][new[start:end]], who[start:end][~new[start:end]]
@@ -97,8 +101,9 @@ def compare(vectors: np.ndarray, least: np.ndarray, who: np.ndarray, place: np.n
                 full = np.flatnonzero(np.r_[a[1:] != a[:-1], True])
                 full = full[np.diff(np.r_[-1, full]) == k]
                 least[a[full]] = np.maximum(least[a[full]], score[full])
-                found, held = [(a, b, score)], 0
-    return _best(*map(np.concatenate, zip(*found)), k)
+                aside.append((a, b, score))
+                found, held = [(a[:0], b[:0], score[:0])], 0
+    return tuple(map(np.concatenate, zip(*aside, _best(*map(np.concatenate, zip(*found)), k))))
 
 
 def meet(guests: DataFrame, nodes: DataFrame, least: DataFrame, blocks: int, k: int) -> DataFrame:
@@ -118,9 +123,10 @@ def meet(guests: DataFrame, nodes: DataFrame, least: DataFrame, blocks: int, k:
             for start, end in zip(starts, starts[1:]):
                 block = batch.slice(start, end - start)
                 ids, places = block.column("id"), block.column("places")
-                who, marked = np.repeat(np.arange(len(ids)), places.value_lengths().to_numpy()), places.flatten().to_numpy()
+                who, marked = np.repeat(np.arange(len(ids), dtype=np.int32), places.value_lengths().to_numpy()), places.flatten().to_numpy()
                 least = block.column("least").fill_null(np.inf).to_numpy()
-                vectors = _matrix(block.column("vector")) * block.column("scale").to_numpy()[:, None]
+                vectors = _matrix(block.column("vector"))
+                vectors *= block.column("scale").to_numpy()[:, None]
                 a, b, score = compare(vectors, least, who, marked >> 1, marked & 1 > 0, k)
                 out.append((ids.to_numpy()[a], ids.to_numpy()[b], score))
             return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["a", "b", "score"])
@@ -156,10 +162,15 @@ def _merge(links: DataFrame, found: DataFrame, k: int) -> DataFrame:
     return both.groupBy("a", "b").agg(F.max("score").alias("score"), F.min("new").alias("new")).withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
+def blocks_for(total: int) -> int:
+    """How many blocks the meeting places of `total` vectors are dealt into."""
+    return max(BLOCKS, -(-total // PLACES))
+
+
 def neighbour_graph(nodes: DataFrame, k: int = LINKS) -> DataFrame:
     """(a, b, score, new): about the `k` nearest others of each of the different vectors `nodes` (id, scale, vector)."""
     total = nodes.count()
-    blocks, hands = -(-total // PLACES) or 1, -(-total // HAND) or 1
+    blocks, hands = blocks_for(total), -(-total // HAND) or 1
     deals = nodes.select("id", F.explode(F.sequence(F.lit(1), F.lit(DEALS))).alias("deal"))
     dealt = deals.select(F.xxhash64("deal", F.pmod(F.xxhash64("id", "deal"), F.lit(hands))).alias("place"), F.col("id").alias("who"), F.lit(True).alias("new"))
     first = meet(dealt, nodes, nodes.select("id", F.lit(float("-inf")).alias("least")), blocks, k)
@@ -172,7 +183,7 @@ def neighbour_graph(nodes: DataFrame, k: int = LINKS) -> DataFrame:
 
 def search(graph: DataFrame, nodes: DataFrame, asked: DataFrame) -> DataFrame:
     """(a, b, score, new): the best vectors that each node of `asked` (a) finds by walking the graph from its own neighbours."""
-    blocks = -(-nodes.count() // PLACES) or 1
+    blocks = blocks_for(nodes.count())
     known = graph.withColumn("new", F.lit(False))
     pool = settle(graph.withColumn("new", F.lit(True)).join(asked, "a", "left_semi"), "found")
     for _ in range(STEPS):

@@ -217,6 +217,22 @@ def test_vectors_that_meet_are_compared_once_new():
     assert set(zip(a, b)) == {(x, y) for x, found in wanted.items() for y in sorted(found, key=found.get, reverse=True)[:3]}
 
 
+def test_no_best_pair_is_lost_when_many_are_set_aside(monkeypatch):
+    draw = np.random.default_rng(6)
+    vectors, who, place = draw.normal(size=(50, 8)).astype("f4"), draw.integers(0, 50, 300), draw.integers(0, 9, 300)
+    given = vectors, np.full(50, -np.inf, "f4"), who, place, np.full(300, True), 3
+    best = set(zip(*neighbours.compare(*given)[:2]))
+    monkeypatch.setattr(neighbours, "PAIRS", 100)
+    a, b, score = neighbours.compare(*given)
+    assert len(best) == 150 and best <= set(zip(a, b)) and np.allclose(score, (vectors[a] * vectors[b]).sum(1), atol=1e-5)
+
+
+def test_vectors_are_sent_as_often_in_larger_tables():
+    # Each vector travels to every block in which it meets others.
+    assert neighbours.blocks_for(10_000) == neighbours.blocks_for(50_000) == neighbours.blocks_for(300_000)
+    assert neighbours.blocks_for(10 ** 7) * neighbours.PLACES >= 10 ** 7
+
+
 def test_nearest_of_many_copies_and_shorter_vectors(spark):
     rows = [(i, [1.0, 0.0] if i < 600 else [0.5]) for i in range(900)] + [(900, None), (901, [0.0, 0.0]), (902, [1.0, None])]
     found = neighbours.nearest(spark.createDataFrame(rows, "id long, vector array<double>"), F.col("id").isin(0, 300, 899, 900), 3).collect()
